@@ -1,5 +1,7 @@
 """The ``name: value`` block in which a seller describes the car."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,10 +9,14 @@ from forecourt.config import DEFAULT_RULES, Rules
 from forecourt.functions.text import strip_space, title_case
 
 
+def is_attribute_slot(line_number: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a line, counted from 0, is read; the page puts a blank line before each attribute."""
+    return (line_number % 2 == 1) & (line_number < 2 * rules.attribute_slots)
+
+
 def attribute_lines(features: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """The lines that hold attributes; the page puts a blank line before each."""
-    slots = F.split(features, "\n")
-    return F.filter(slots, lambda _, at: (at % 2 == 1) & (at < 2 * rules.attribute_slots))
+    """The lines of the block that are read."""
+    return F.filter(F.split(features, "\n"), lambda _, number: is_attribute_slot(number, rules))
 
 
 def attribute_value(lines: Column, marker: str) -> Column:
@@ -33,9 +39,7 @@ def parse_cylinders(value: Column) -> Column:
 _PARSERS = {"odometer": parse_odometer, "cylinders": parse_cylinders}
 
 
-def attribute_columns(lines: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
-    """One tidy column per attribute, by name."""
-    return {
-        name: _PARSERS.get(name, title_case)(attribute_value(lines, marker))
-        for name, marker in rules.attribute_markers
-    }
+def attribute_columns(lines: Column, names: Iterable[str], rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """A tidy column for each of the named attributes."""
+    markers = dict(rules.attribute_markers)
+    return {name: _PARSERS.get(name, title_case)(attribute_value(lines, markers[name])) for name in names}

@@ -5,7 +5,8 @@ standard library, so it can be sent to executors along with them.
 """
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from functools import cached_property
 from html import unescape
 from html.entities import html5
 
@@ -42,62 +43,58 @@ class Page:
         self._texts = pieces[0::3]
         self._tags = [tag.lower() if tag else "" for tag in pieces[1::3]]
         self._bodies = pieces[2::3]
-        self._ends: list[int] = []
+        self._found: dict[tuple[str, ...], list[int]] = {}
 
-    def find(self, selector: tuple[str, ...], inside: int | None = None) -> Iterator[int]:
-        """Matching elements in document order, in the whole page or ``inside`` one element.
+    def find(self, selector: tuple[str, ...]) -> list[int]:
+        """The matching elements in document order.
 
         A one-word class matches any of an element's classes; all else must match exactly.
         """
-        tag, *test = selector
-        tags = self._tags
-        scope = range(len(tags)) if inside is None else range(inside + 1, self._end(inside))
-        return (at for at in scope if tags[at] == tag and (not test or self._has(at, *test)))
+        if selector not in self._found:
+            wanted, *test = selector
+            found = [at for at, tag in enumerate(self._tags) if tag == wanted]
+            if test:
+                found = [at for at in found if self._bodies[at] and _has(self._bodies[at], *test)]
+            self._found[selector] = found
+        return self._found[selector]
 
     def first(self, selector: tuple[str, ...], inside: int | None = None) -> int | None:
-        """The first matching element, if any."""
-        return next(self.find(selector, inside), None)
+        """The first matching element in the whole page or ``inside`` one element, if any."""
+        found = self.find(selector)
+        if inside is None:
+            return found[0] if found else None
+        after = bisect_right(found, inside)
+        return found[after] if after < len(found) and found[after] < self._ends[inside] else None
 
     def text(self, element: int | None) -> str | None:
         """All text within an element, with entities decoded and white space kept."""
         if element is None:
             return None
-        texts = self._texts[element + 1 : self._end(element) + 1]
-        return "".join([_decode(text) if "&" in text else text for text in texts])
+        texts = self._texts[element + 1 : self._ends[element] + 1]
+        joined = "".join(texts)
+        return "".join(map(_decode, texts)) if "&" in joined else joined
 
     def attribute(self, element: int | None, name: str) -> str | None:
         """The decoded value of an attribute; of two with the same name, the last."""
-        if element is None:
-            return None
-        for key, value in reversed(_ATTRIBUTE.findall(self._bodies[element])):
-            if key.lower() == name:
-                value = value[1:-1] if value.startswith(('"', "'")) else value
-                return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
-        return None
-
-    def _has(self, element: int, name: str, wanted: str) -> bool:
-        value = self.attribute(element, name) or ""
-        return value == wanted or (name == "class" and wanted in value.split())
-
-    def _end(self, element: int) -> int:
-        if not self._ends:
-            self._ends = self._match_tags()
-        return self._ends[element]
-
-    def _match_tags(self) -> list[int]:
+        return None if element is None else _attribute(self._bodies[element], name)
+
+    @cached_property
+    def _ends(self) -> list[int]:
+        """For each element, the position of the tag that ends it."""
         tags, bodies = self._tags, self._bodies
         ends = [len(tags)] * len(tags)
         unclosed: list[int] = []
         depth = dict.fromkeys(tags, 0)
         for at, tag in enumerate(tags):
-            if tag[:1] == "/":
-                name = tag[1:]
-                before = depth.get(name)
-                while before and depth[name] == before:
+            if not tag or tag in _VOID:
+                ends[at] = at
+            elif tag[0] == "/":
+                name, closed = tag[1:], None
+                while closed != name and depth.get(name):
                     start = unclosed.pop()
-                    ends[start] = at
-                    depth[tags[start]] -= 1
-            elif not tag or tag in _VOID or (bodies[at][-1:] == "/" and _closes_itself(bodies[at])):
+                    ends[start], closed = at, tags[start]
+                    depth[closed] -= 1
+            elif bodies[at] and bodies[at][-1] == "/" and _closes_itself(bodies[at]):
                 ends[at] = at
             else:
                 unclosed.append(at)
@@ -105,12 +102,29 @@ class Page:
         return ends
 
 
+def _attribute(tag_body: str, name: str) -> str | None:
+    for key, value in reversed(_ATTRIBUTE.findall(tag_body)):
+        if key.lower() == name:
+            value = value[1:-1] if value.startswith(('"', "'")) else value
+            return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
+    return None
+
+
+def _has(tag_body: str, name: str, wanted: str) -> bool:
+    if wanted not in tag_body and "&" not in tag_body:
+        return False
+    value = _attribute(tag_body, name) or ""
+    return value == wanted or (name == "class" and wanted in value.split())
+
+
 def _closes_itself(tag_body: str) -> bool:
     """A final slash closes the element unless it belongs to an unquoted value."""
     return _ATTRIBUTE.sub(" ", tag_body).endswith("/")
 
 
 def _decode(text: str) -> str:
+    if "&" not in text:
+        return text
     # Python refuses to convert very long numbers; eight digits are already beyond Unicode.
     return unescape(_OVERLONG_NUMBER.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], text))
 

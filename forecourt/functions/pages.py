@@ -51,8 +51,7 @@ def listing_fields(html: Column, rules: Rules = DEFAULT_RULES) -> Column:
     time, body, headline = rules.time_element, rules.body_element, rules.headline_element
 
     def read(page: Page) -> dict[str, str | None]:
-        groups = page.find(group)
-        naming, features = next(groups, None), next(groups, None)
+        naming, features, *_ = *page.find(group), None, None
         return {
             "title": None if naming is None else page.text(page.first(title, naming)),
             "price": page.text(page.first(price)),

@@ -1,5 +1,6 @@
 """Tidying of free text."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,8 +19,11 @@ def strip_space(text: Column) -> Column:
 
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters: ``4wd`` gives ``4Wd`` and ``mid-size`` ``Mid-Size``."""
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+
+    def capitalised(run: Column) -> Column:
+        return F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2))))
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0), capitalised), "")
 
 
 def strip_boilerplate(body: Column, rules: Rules = DEFAULT_RULES) -> Column:
@@ -30,7 +34,7 @@ def strip_boilerplate(body: Column, rules: Rules = DEFAULT_RULES) -> Column:
 
 def words(text: Column) -> Column:
     """The lower-cased words of a text, split at any Unicode white space."""
-    bare = F.translate(F.lower(text), DELETED_PUNCTUATION, "")
+    bare = F.regexp_replace(F.lower(text), f"[{re.escape(DELETED_PUNCTUATION)}]", "")
     return F.regexp_extract_all(bare, F.lit(r"(?U)\S+"), 0)
 
 

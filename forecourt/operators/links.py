@@ -1,9 +1,10 @@
 """Whether stored ads are still online, and which of them are complete enough for the dashboard."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import HTTP_OK
+from forecourt.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY
 from forecourt.functions.fields import link_label
 from forecourt.operators.history import first_listings
 from forecourt.sources.schemas import DASHBOARD_LISTING
@@ -19,11 +20,21 @@ def current_checks(checks: DataFrame) -> DataFrame:
     an earlier clear one.
     """
     latest = checks.groupBy("url").agg(
-        F.max(F.struct("checked_at", "status")).alias("latest"),
+        F.max("checked_at").alias("checked_at"),
+        F.max_by("status", _recency()).alias("status"),
         F.max(F.when(F.col("status") == HTTP_OK, F.col("checked_at"))).alias("last_active_at"),
     )
-    label = link_label(F.col("latest.status")).alias("active_links")
-    return latest.select("url", "latest.*", label, "last_active_at")
+    label = link_label(F.col("status")).alias("active_links")
+    return latest.select("url", "checked_at", "status", label, "last_active_at")
+
+
+def _recency() -> Column:
+    """One number that orders checks by time and then by status, with no answer lowest.
+
+    A struct of the two would order them alike, but make Spark sort the whole log to aggregate it.
+    """
+    micros = F.unix_micros("checked_at").cast("decimal(19,0)")
+    return micros * 2**33 + F.coalesce("status", F.lit(-(2**32)))
 
 
 def link_status(finished: DataFrame, checks: DataFrame) -> DataFrame:
@@ -44,6 +55,28 @@ def link_status(finished: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def recheck_queue(finished: DataFrame, checks: DataFrame, stale_days: int = 7) -> DataFrame:
+    """The stored urls that the link checker should visit next, each with the ``reason``.
+
+    An ad is ``never_checked``, or its latest answer was ``unclear``, or it is ``stale``: last seen
+    online more than ``stale_days`` before the newest check in the log. Ads that are gone are left be.
+    """
+    newest = checks.agg(F.max(F.unix_micros("checked_at"))).scalar()
+    is_old = newest - F.unix_micros("checked_at") > stale_days * SECONDS_PER_DAY * MICROS_PER_SECOND
+    reason = (
+        F.when(F.col("checked_at").isNull(), "never_checked")
+        .when(F.col("active_links").isNull(), "unclear")
+        .when((F.col("status") == HTTP_OK) & is_old, "stale")
+    )
+    return (
+        finished.select("url")
+        .distinct()
+        .join(current_checks(checks), "url", "left")
+        .select("url", reason.alias("reason"), "checked_at", "status")
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def checked_listings(finished: DataFrame, checks: DataFrame) -> DataFrame:
     """One row per stored url, with ``active_links`` where its latest check is clear."""
     return first_listings(finished).join(current_checks(checks).select("url", "active_links"), "url", "left")

@@ -1,5 +1,7 @@
 """From raw text to observations with a model year, a place, attributes and a mileage."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from forecourt.operators.places import with_place
 from forecourt.operators.relational import first_per_key
 from forecourt.sources.schemas import PREPARED
 
+STORED_ATTRIBUTES = ("condition", "transmission", "title_status", "odometer")
+
 
 def distinct_ads(raw: DataFrame) -> DataFrame:
     """Raw listings without their copies: one row per run and url."""
@@ -29,21 +33,21 @@ def is_usable(rules: Rules = DEFAULT_RULES) -> Column:
     return is_tracked_model(rules) & model_year(F.col("title"), rules).isNotNull()
 
 
-def with_attributes(ads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add one column for each attribute in the ``features`` block."""
+def with_attributes(ads: DataFrame, names: Iterable[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add a column for each of the named attributes of the ``features`` block."""
     return (
         ads.withColumn("_lines", attribute_lines(F.col("features"), rules))
-        .withColumns(attribute_columns(F.col("_lines"), rules))
+        .withColumns(attribute_columns(F.col("_lines"), names, rules))
         .drop("_lines")
     )
 
 
 def parse_ads(ads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``year``, the attributes and ``stated_miles``; tidy ``post_text``; complete ``odometer``.
+    """Add ``year``, the stored attributes and ``stated_miles``; tidy ``post_text``; complete ``odometer``.
 
     The text is searched for a mileage only where the seller stated none.
     """
-    stated = with_attributes(ads, rules).withColumns(
+    stated = with_attributes(ads, STORED_ATTRIBUTES, rules).withColumns(
         {
             "year": model_year(F.col("title"), rules),
             "post_text": strip_boilerplate(F.col("post_text"), rules),

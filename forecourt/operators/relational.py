@@ -36,15 +36,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows with hot keys to a ``lookup`` of unknown size that has one row per key.
+    """Join rows with hot keys to a ``lookup`` of any size that has one row per key.
 
-    Spark broadcasts the lookup only if its size is within the broadcast threshold. Beyond that,
-    adaptive execution splits the hot partitions of ``rows``, which it can only do if the lookup
-    reaches the join through a shuffle of its own. A lookup that was just grouped by the key would
-    not, so it is rebalanced first.
+    A small lookup is broadcast. A large one is shuffled, and adaptive execution splits the hot
+    partitions of ``rows``. It can only do so if the lookup reaches the join through a shuffle of its
+    own; one that was just grouped by the key would not, so it is rebalanced first.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("rebalance"), on, how)
 
 
 def hot_key_test(rows: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_KEY) -> Column:

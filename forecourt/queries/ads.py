@@ -74,7 +74,7 @@ LISTING_RELEVANCE_SQL = f"""
 def listing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's free-form attribute block as ten tidy columns."""
     names = [name for name, _ in DEFAULT_RULES.attribute_markers]
-    return preparation.with_attributes(_ads(spark, data_dir)).select("run_id", "url", *names)
+    return preparation.with_attributes(_ads(spark, data_dir), names).select("run_id", "url", *names)
 
 
 LISTING_ATTRIBUTES_SQL = f"""
@@ -94,6 +94,28 @@ LISTING_ATTRIBUTES_SQL = f"""
 """
 
 
+def attribute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that occur in attribute blocks, and how many of their lines are parsed or lost."""
+    return quality.attribute_coverage(_ads(spark, data_dir))
+
+
+ATTRIBUTE_COVERAGE_SQL = f"""
+    SELECT {_stripped_sql("string_split(line, ':')[1]")} AS name, count(*) AS lines,
+           count(*) FILTER (in_slot AND marked) AS parsed, count(*) FILTER (NOT in_slot) AS misplaced,
+           count(*) FILTER (in_slot AND NOT marked) AS unrecognised
+    FROM (
+        SELECT line, n % 2 = 0 AND n <= 22 AS in_slot,
+               regexp_matches(line, 'condition|cylinders|drive|fuel|transmission|title|odometer|color|size|type')
+                   AS marked
+        FROM (
+            SELECT unnest(pieces) AS line, generate_subscripts(pieces, 1) AS n
+            FROM (SELECT DISTINCT run_id, url, string_split(features, chr(10)) AS pieces FROM raw_listings)
+        )
+    )
+    WHERE contains(line, ':') GROUP BY ALL
+"""
+
+
 def mileage_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's cleaned body, its stated mileage, the one in its text, and the one that counts."""
     text_miles = text_mileage(F.col("post_text")).alias("text_miles")

@@ -11,7 +11,7 @@ from forecourt.operators.relational import run_ids
 from forecourt.plans import ingest, upkeep
 from forecourt.queries.ads import DOLLARS_SQL, POST_DATE_SQL, PREPARE_LISTINGS_SQL, VERDICT_SQL
 from forecourt.queries.inputs import LISTINGS_SQL, load, location
-from forecourt.reports import lifecycle
+from forecourt.reports import lifecycle, quality
 from forecourt.sources.schemas import LISTING, OBSERVATION
 from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.tables import finished_table, prep_table, seed_table
@@ -90,6 +90,22 @@ CLEAN_LISTINGS_SQL = f"""
 """
 
 
+def mileage_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model year, how many cleaned listings get an estimated mileage and how wrong it tends to be."""
+    return quality.mileage_estimate_error(cleaning.first_valid(load(spark, data_dir, "prep_history")))
+
+
+MILEAGE_ESTIMATE_ERROR_SQL = f"""
+    SELECT year, count(miles) AS known, count(*) - known AS estimated, sqrt(avg((miles - guess) ** 2)) AS rmse
+    FROM (
+        SELECT year, if(odometer_imputation = 'Actual Mileage', odometer, NULL) AS miles,
+               (sum(miles) OVER peers - miles) / nullif(count(miles) OVER peers - 1, 0) AS guess
+        FROM ({CLEAN_LISTINGS_SQL}) WINDOW peers AS (PARTITION BY year)
+    )
+    GROUP BY year
+"""
+
+
 def backfill_finished_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What curating run by run would have stored, and how its mileage estimates have drifted."""
     return upkeep.backfill_finished_history(spark, location(data_dir, "prep_history"), scratch_folder(spark, "backfill"))

@@ -23,6 +23,22 @@ LINK_STATUS_SQL = f"""
 """
 
 
+def recheck_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored urls whose link should be checked next: never checked, unclear, or stale."""
+    return links.recheck_queue(load(spark, data_dir, "finished_history"), load(spark, data_dir, "link_checks"))
+
+
+RECHECK_QUEUE_SQL = f"""
+    SELECT url, CASE
+               WHEN checks = 0 THEN 'never_checked'
+               WHEN active_links IS NULL THEN 'unclear'
+               WHEN status = 200 AND checked_at < newest - INTERVAL 168 HOURS THEN 'stale' END AS reason,
+           checked_at, status
+    FROM (SELECT *, (SELECT max(checked_at) FROM link_checks) AS newest FROM ({LINK_STATUS_SQL}))
+    WHERE reason IS NOT NULL
+"""
+
+
 def link_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check log condensed into the periods in which each ad was online or gone."""
     return uptime.link_spells(load(spark, data_dir, "link_checks"))

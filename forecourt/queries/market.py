@@ -8,7 +8,7 @@ from forecourt.operators.cleaning import clean_listings
 from forecourt.queries.ads import PREPARE_LISTINGS_SQL, prepare_listings
 from forecourt.queries.history import CLEAN_LISTINGS_SQL
 from forecourt.queries.inputs import COMPLETE_LISTINGS_SQL, LISTINGS_SQL, load_complete_listings, load_listings
-from forecourt.reports import market, sketches
+from forecourt.reports import market, quality, sketches
 from forecourt.sources.scratch import materialize
 
 _TRUE_MILEAGES_SQL = f"FROM ({LISTINGS_SQL}) WHERE odometer_imputation = 'Actual Mileage' AND odometer IS NOT NULL"
@@ -116,6 +116,26 @@ HARDTOP_PREMIUM_SQL = f"""
 """
 
 
+def hardtop_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hardtop flags rest on a whole word, and how many only on letters inside another."""
+    return quality.hardtop_evidence(load_listings(spark, data_dir))
+
+
+_HARDTOP_SQL = "hardtop|Hardtop|RF|rf|PHRT|phrt|hard top|Hard top|Hard Top"
+HARDTOP_EVIDENCE_SQL = rf"""
+    SELECT generation, if(evidence = 'none', 'No', 'Yes') AS hardtop_desc, evidence,
+           count(*) AS listings, avg(price) AS mean_price
+    FROM (
+        SELECT generation, price, CASE
+            WHEN regexp_matches(post_text, '(^|\PL)({_HARDTOP_SQL})(\PL|$)') THEN 'whole_word'
+            WHEN regexp_matches(post_text, '{_HARDTOP_SQL}') THEN 'inside_word'
+            ELSE 'none' END AS evidence
+        FROM ({LISTINGS_SQL})
+    )
+    GROUP BY generation, evidence
+"""
+
+
 def posting_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which weekdays and in which months cars are posted, and at what prices."""
     return market.posting_patterns(load_listings(spark, data_dir))

@@ -1,5 +1,6 @@
 """Where ads get lost between the crawl and the listings, and how good the rules of thumb are."""
 
+import re
 from functools import reduce
 from operator import and_
 
@@ -7,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULT_RULES, Rules
-from forecourt.functions.fields import url_host
+from forecourt.functions.attributes import is_attribute_slot
+from forecourt.functions.fields import contains_any, hardtop_flag, url_host
 from forecourt.functions.mileage import scale_mileage, text_mileage, text_mileage_rule
+from forecourt.functions.text import strip_space
 from forecourt.operators.cleaning import VALID, with_verdict
 from forecourt.operators.discovery import planned_results
 from forecourt.operators.preparation import is_tracked_model, parse_ads
@@ -104,3 +107,58 @@ def mileage_text_accuracy(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
             F.avg(error).alias("mean_error"),
         )
     )
+
+
+def attribute_coverage(ads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every ``name`` that sellers use in the attribute block, and what becomes of its ``lines``.
+
+    A line is ``misplaced`` if it is not where attributes are read, ``unrecognised`` if it is there
+    but holds no attribute's marker, and otherwise ``parsed``.
+    """
+    line, in_slot = F.col("line"), is_attribute_slot(F.col("number"), rules)
+    is_marked = contains_any(line, [marker for _, marker in rules.attribute_markers])
+    return (
+        ads.select(F.posexplode(F.split("features", "\n")).alias("number", "line"))
+        .where(line.contains(":"))
+        .groupBy(strip_space(F.substring_index(line, ":", 1)).alias("name"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(in_slot & is_marked).alias("parsed"),
+            F.count_if(~in_slot).alias("misplaced"),
+            F.count_if(in_slot & ~is_marked).alias("unrecognised"),
+        )
+    )
+
+
+def hardtop_evidence(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per generation, the listings and mean price by the ``evidence`` behind their hardtop flag.
+
+    A spelling also matches inside a word, so "perfect" sets the flag. Such listings are counted as
+    ``inside_word``, apart from those with a ``whole_word`` and those with ``none``.
+    """
+    body = F.col("post_text")
+    spellings = "|".join(map(re.escape, rules.hardtop_spellings))
+    evidence = (
+        F.when(~contains_any(body, rules.hardtop_spellings), "none")
+        .when(body.rlike(rf"(?<!\p{{L}})(?:{spellings})(?!\p{{L}})"), "whole_word")
+        .otherwise("inside_word")
+    )
+    flag = hardtop_flag(body, rules)
+    return listings.groupBy("generation", flag.alias("hardtop_desc"), evidence.alias("evidence")).agg(
+        F.count("*").alias("listings"), F.avg("price").alias("mean_price")
+    )
+
+
+def mileage_estimate_error(observations: DataFrame) -> DataFrame:
+    """Per model year, how many mileages are ``estimated`` and how far off the year's mean tends to be.
+
+    ``rmse`` is the error of guessing each ``known`` mileage as the mean of the year's other ones.
+    That guess misses by ``n / (n - 1)`` times the distance from the mean of all, so one pass will do.
+    """
+    miles = F.when(F.col("odometer") != 0, F.col("odometer"))
+    known = F.count(miles)
+    return observations.groupBy("year").agg(
+        known.alias("known"),
+        (F.count("*") - known).alias("estimated"),
+        (F.stddev_pop(miles) * F.try_divide(known, known - 1)).alias("rmse"),
+    )

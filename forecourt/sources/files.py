@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def count_files(spark: SparkSession, folder: str, suffix: str) -> int:
+    """How many entries of an existing folder have names that end in ``suffix``."""
+    file_system, pattern = _locate(spark, f"{folder}/*{suffix}")
+    return len(file_system.globStatus(pattern))
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _locate(spark, path)

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from forecourt.operators.relational import first_per_key, in_runs
 from forecourt.sources import files
-from forecourt.sources.schemas import BIGINT, check_schema, columns, required
+from forecourt.sources.schemas import BIGINT, BOOLEAN, check_schema, columns, required
 
 COMMIT_ID = "commit_id"
 DELETED = "deleted"
@@ -52,12 +52,11 @@ class Table:
     ) -> int:
         """Append the rows whose ``keys`` are not stored yet, so that a replay adds nothing.
 
-        Nulls in keys are alike. Where ``run_id`` is a key, naming the ``runs`` of the rows spares
-        reading all others.
+        Where ``run_id`` is a key, naming the ``runs`` of the rows spares reading all others.
         """
         if self.exists():
             stored = in_runs(self.read(), runs).select(*keys).distinct()
-            rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+            rows = rows.join(stored, list(keys), "left_anti")
         return self.append(rows)
 
     def exists(self) -> bool:
@@ -79,8 +78,7 @@ class Table:
 
     def live_folders(self) -> list[str]:
         """Folders of the last replacement and of the appends since, oldest first."""
-        markers = [name.split(".") for name in files.list_names(self.spark, self._marker_folder)]
-        commits = sorted((int(number), action) for number, action in markers)
+        commits = self._commits()
         start = max((number for number, action in commits if action == _REPLACE), default=0)
         return [self._folder(number) for number, _ in commits if number >= start]
 
@@ -96,6 +94,10 @@ class Table:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{COMMIT_ID}={number}"
 
+    def _commits(self) -> list[tuple[int, str]]:
+        markers = [name.split(".") for name in files.list_names(self.spark, self._marker_folder)]
+        return sorted((int(number), action) for number, action in markers)
+
     def _attempts(self) -> list[int]:
         names = [name for name in files.list_names(self.spark, self.path) if name[0] not in "_."]
         if not all(name.startswith(f"{COMMIT_ID}=") for name in names):
@@ -107,6 +109,8 @@ class Table:
         number = max(self._attempts(), default=0) + 1
         files.create_folder(self.spark, self._marker_folder)
         self._save(rows.to(self.schema.toNullable()), self._folder(number))
+        # On an object store, writing no rows may leave no folder to read.
+        files.create_folder(self.spark, self._folder(number))
         files.create_marker(self.spark, f"{self._marker_folder}/{number}.{action}")
         return number
 
@@ -135,7 +139,7 @@ class KeyedTable:
         precedence: str | None = None,
         compact_after: int = 32,
     ):
-        self.log = Table(spark, path, columns(*schema, required(DELETED, BooleanType())), partition_by)
+        self.log = Table(spark, path, columns(*schema, required(DELETED, BOOLEAN)), partition_by)
         self.keys = list(keys)
         self.precedence = precedence
         self.compact_after = compact_after

@@ -11,6 +11,8 @@ from forecourt.sources import files
 from forecourt.sources.readers import check_stored_schema
 
 FILES_PER_BATCH = 1_000
+# A replayed file smaller than this costs more to open than its own task saves.
+MIN_ROWS_PER_FILE = 1_000
 
 
 @dataclass(frozen=True)
@@ -48,9 +50,12 @@ class Feed:
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> Feed:
     """Lay out an existing table as arrivals in ``folder``, to catch a streaming job up on it.
 
-    The feed delivers them in at least ``batches`` batches, if there are as many rows.
+    The feed delivers them in ``batches`` batches, or in more if the table is large, each with
+    enough files to keep the cluster busy.
     """
-    arrivals = f"{folder}/arrivals"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(arrivals)
-    arrived = sum(name.endswith(".parquet") for name in files.list_names(rows.sparkSession, arrivals))
-    return Feed(arrivals, f"{folder}/progress", min(max(1, arrived // batches), FILES_PER_BATCH))
+    spark, arrivals = rows.sparkSession, f"{folder}/arrivals"
+    per_batch = math.ceil(rows.count() / batches)
+    per_file = min(per_batch, max(MIN_ROWS_PER_FILE, math.ceil(per_batch / spark.sparkContext.defaultParallelism)))
+    rows.write.option("maxRecordsPerFile", per_file).parquet(arrivals)
+    arrived = files.count_files(spark, arrivals, ".parquet")
+    return Feed(arrivals, f"{folder}/progress", min(math.ceil(arrived / batches), FILES_PER_BATCH))
