@@ -70,6 +70,7 @@ HELP = {
     "prep_history": "existing observations to start a new warehouse from",
     "finished_history": "existing finished listings to start a new warehouse from",
     "warehouse": "folder for the prep, finished and dashboard tables",
+    "rejects": "table for the rows that are set aside",
     "events": "table in which the links and captures seen so far are kept",
     "model": "folder of the saved price model",
     "output": "where to write the result",
