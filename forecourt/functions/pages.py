@@ -69,7 +69,9 @@ def _from_page(html: Column, read: Callable[[Page], object], result: DataType) -
 
     @F.arrow_udf(result)
     def parse_pages(pages: pa.Array) -> pa.Array:
-        values = [None if text is None else read(Page(text)) for text in pages.to_pylist()]
-        return pa.array(values, type=arrow_type)
+        # Copies of a page compress so well that one task may get millions, so each is parsed once a batch.
+        distinct = pages.dictionary_encode()
+        values = [read(Page(text)) for text in distinct.dictionary.to_pylist()]
+        return pa.array(values, type=arrow_type).take(distinct.indices)
 
     return parse_pages(html)

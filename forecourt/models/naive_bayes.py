@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from forecourt.models import holdout
 from forecourt.models.condition import label_counts
-from forecourt.operators.relational import lookup_join, small_table
+from forecourt.operators.relational import small_table
+from forecourt.operators.skew import lookup_join
 from forecourt.operators.terms import fit_vocabulary, tfidf_weights
 from forecourt.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def naive_bayes_scores(documents: DataFrame) -> DataFrame:
     totals = masses.agg(F.count("*").alias("terms"), *[F.sum(name).alias(name) for name in columns.values()]).first()
 
     evidence = (
-        lookup_join(tfidf_weights(others, vocabulary), masses, "term")
+        lookup_join(tfidf_weights(others, vocabulary), masses, ["term"])
         .groupBy("url")
         .agg(
             *[

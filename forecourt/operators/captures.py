@@ -7,7 +7,7 @@ from forecourt import config
 from forecourt.config import ACCEPTED, DEFAULT_RULES, Rules
 from forecourt.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from forecourt.operators.discovery import result_links
-from forecourt.operators.relational import lookup_join
+from forecourt.operators.skew import lookup_join
 
 # A capture later than this after a link was found is not counted as following it.
 MAX_LAG_SECONDS = 6 * SECONDS_PER_HOUR
@@ -76,9 +76,8 @@ def crawl_events(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     batches, repeated or not, can be put together and given to ``fetch_lags``.
     """
     found = result_links(pages, rules).groupBy("run_id", "url").agg(F.min("fetched_at").alias("found_at"))
-    captured = pages.where((F.col("kind") == config.LISTING_PAGE) & (F.col("status") == config.HTTP_OK)).select(
-        "run_id", "url", F.col("fetched_at").alias("captured_at")
-    )
+    good = pages.where((F.col("kind") == config.LISTING_PAGE) & (F.col("status") == config.HTTP_OK))
+    captured = good.select("run_id", "url", F.col("fetched_at").alias("captured_at")).distinct()
     return found.unionByName(captured, allowMissingColumns=True)
 
 
@@ -86,14 +85,12 @@ def fetch_lags(events: DataFrame, max_lag_seconds: int = MAX_LAG_SECONDS) -> Dat
     """Per run and found ad: ``found_at``, the first ``captured_at`` to follow, and ``lag_seconds``."""
     ad = ["run_id", "url"]
     found = events.where(F.col("found_at").isNotNull()).groupBy(ad).agg(F.min("found_at").alias("found_at"))
-    captures = events.where(F.col("captured_at").isNotNull()).select(*ad, "captured_at")
+    timed = events.select(*ad, "captured_at", F.coalesce("captured_at", "found_at").alias("event_at"))
     lag_micros = F.unix_micros("captured_at") - F.unix_micros("found_at")
-    following = lookup_join(captures, found, ad).where(lag_micros.between(0, max_lag_seconds * MICROS_PER_SECOND))
-    # Grouping by a struct gives this step its own shuffle, which leaves the join free to split a hot ad.
+    following = F.when(lag_micros.between(0, max_lag_seconds * MICROS_PER_SECOND), F.col("captured_at"))
     return (
-        following.unionByName(found, allowMissingColumns=True)
-        .groupBy(F.struct(*ad, "found_at").alias("link"))
-        .agg(F.min("captured_at").alias("captured_at"))
-        .select("link.*", "captured_at")
+        lookup_join(timed, found, ad, spread_by="event_at")
+        .groupBy(*ad, "found_at")
+        .agg(F.min(following).alias("captured_at"))
         .withColumn("lag_seconds", F.floor(lag_micros / MICROS_PER_SECOND))
     )

@@ -11,7 +11,8 @@ from forecourt.config import DEFAULT_RULES, Rules
 from forecourt.functions import fields
 from forecourt.functions.mileage import mileage_flag
 from forecourt.operators.preparation import with_calendar
-from forecourt.operators.relational import first_per_key, lookup_join
+from forecourt.operators.relational import first_per_key
+from forecourt.operators.skew import lookup_join
 from forecourt.sources.schemas import FINISHED_HISTORY, OBSERVATION
 
 VALID = "valid"

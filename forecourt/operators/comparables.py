@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from forecourt.config import ACTUAL_MILEAGE
 from forecourt.operators.relational import top_per_key
+from forecourt.operators.skew import lookup_join
+from forecourt.sources.scratch import materialize
 
 # Peers are cut into bands of this many miles, so a window never holds more points than that.
 BAND_MILES = 16_384
@@ -19,7 +21,8 @@ _POINT = [*_PEERS, "odometer"]
 
 def comparable_listings(listings: DataFrame, count: int = 5, band_miles: int = BAND_MILES) -> DataFrame:
     """The ``count`` closest peers of every listing with a true mileage; ties go to the lower url."""
-    cars = listings.where(F.col("odometer_imputation") == ACTUAL_MILEAGE).dropna(subset=_POINT)
+    measured = listings.where(F.col("odometer_imputation") == ACTUAL_MILEAGE)
+    cars = materialize(measured.select("url", "price", *_POINT).dropna(subset=_POINT), "cars")
     # One more than asked for, because a listing may find itself among its point's closest.
     points = (
         top_per_key(cars, _POINT, ["url"], count + 1)
@@ -28,7 +31,7 @@ def comparable_listings(listings: DataFrame, count: int = 5, band_miles: int = B
     )
     others = F.filter("closest", lambda car: car["comp_url"] != F.col("url"))
     return (
-        cars.join(_closest_per_point(points, count, band_miles), _POINT)
+        lookup_join(cars, _closest_per_point(points, count, band_miles), _POINT)
         .select("url", F.posexplode(F.slice(others, 1, count)).alias("position", "other"))
         .select(
             "url",

@@ -1,15 +1,15 @@
 """From a run's site directory, through its search results, to the urls of its ads.
 
-Pages are parsed where they are read; only the links found in them are shuffled.
+Pages are parsed first, so that joins and groupings carry only the links found in them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import config
 from forecourt.config import DEFAULT_RULES, Rules
 from forecourt.functions.pages import anchor_hrefs, result_hrefs
-from forecourt.operators.relational import lookup_join
+from forecourt.operators.skew import lookup_join, spread
 
 
 def answered(pages: DataFrame, kind: str) -> DataFrame:
@@ -18,15 +18,19 @@ def answered(pages: DataFrame, kind: str) -> DataFrame:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Every anchor of every capture: ``run_id``, ``fetch_id``, ``position`` and ``href``."""
-    anchors = F.posexplode(anchor_hrefs(F.col("html"))).alias("position", "href")
-    return pages.select("run_id", "fetch_id", anchors)
+    """Every anchor of every capture: ``fetch_id``, ``position`` and ``href``."""
+    return spread(pages, "fetch_id").select("fetch_id", _anchors())
+
+
+def _anchors() -> Column:
+    return F.posexplode(anchor_hrefs(F.col("html"))).alias("position", "href")
 
 
 def directory_sites(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The distinct domestic sites in each run's directory: ``run_id`` and ``site``."""
     return (
-        page_links(answered(pages, config.DIRECTORY_PAGE))
+        answered(pages, config.DIRECTORY_PAGE)
+        .select("run_id", _anchors())
         .where(F.col("position").between(*rules.site_positions) & F.col("href").isNotNull())
         .select("run_id", F.col("href").alias("site"))
         .distinct()
@@ -59,7 +63,7 @@ def search_frontier(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def result_links(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every result on every search page: ``run_id``, ``search_url``, ``fetched_at``, ``url``."""
-    return answered(pages, config.SEARCH_PAGE).select(
+    return spread(answered(pages, config.SEARCH_PAGE), "fetch_id").select(
         "run_id",
         F.col("url").alias("search_url"),
         "fetched_at",
@@ -68,10 +72,11 @@ def result_links(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def planned_results(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The results of planned searches only, repeats included: ``run_id``, ``term`` and ``url``."""
-    searches = planned_searches(pages, rules)
-    found = lookup_join(result_links(pages, rules), searches, ["run_id", "search_url"])
-    return found.select("run_id", "term", "url")
+    """Per planned search and ``url`` it found: ``run_id``, ``term`` and the number of ``links``."""
+    # A search that is polled all day shows mostly the same ads each time.
+    shown = result_links(pages, rules).groupBy("run_id", "search_url", "url").agg(F.count("*").alias("links"))
+    searches = planned_searches(pages, rules).drop("site")
+    return lookup_join(shown, searches, ["run_id", "search_url"]).select("run_id", "term", "url", "links")
 
 
 def discover_listings(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.config import ACTUAL_MILEAGE
 from forecourt.functions.fields import phone_number
-from forecourt.operators.relational import lookup_join
+from forecourt.operators.skew import lookup_join
 from forecourt.sources.scratch import materialize
 
 
@@ -20,18 +20,18 @@ def same_car_groups(listings: DataFrame) -> DataFrame:
     marked = clues.where(F.col("clue").isNotNull())
     leaders = marked.groupBy("clue").agg(F.min("url").alias("leader"))
     pointers = materialize(
-        lookup_join(marked, leaders, "clue")
+        lookup_join(marked, leaders, ["clue"])
         .groupBy("url")
         .agg(F.min("leader").alias("low"), F.max("leader").alias("high")),
         "pointers",
     )
     roots = connected_components(pointers.where(F.col("low") != F.col("high")).select("high", "low"))
-    cars = lookup_join(pointers, roots.withColumnRenamed("node", "low"), "low", "left").select(
+    cars = lookup_join(pointers, roots.withColumnRenamed("node", "low"), ["low"], "left").select(
         "url", F.coalesce("root", "low").alias("car_url")
     )
     sizes = cars.groupBy("car_url").agg(F.count("*").alias("ads"))
     alone = clues.where(F.col("clue").isNull()).select("url", F.col("url").alias("car_url"), F.lit(1).alias("ads"))
-    return alone.unionByName(lookup_join(cars, sizes, "car_url"))
+    return alone.unionByName(lookup_join(cars, sizes, ["car_url"]))
 
 
 def _clues(listings: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct(), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = materialize(_large_star(edges), "edges")
+        edges = materialize(_small_star(edges), "edges")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -64,13 +65,13 @@ def _lowest_neighbours(edges: DataFrame, named: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Let every edge skip ahead to the lowest neighbour of its lower end."""
-    ahead = lookup_join(edges, _lowest_neighbours(edges, "low"), "low", "left")
-    return ahead.select("high", F.coalesce("lowest", "low").alias("low"))
+    ahead = lookup_join(edges, _lowest_neighbours(edges, "low"), ["low"], "left", spread_by="high")
+    return ahead.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the lowest of them."""
-    tied = lookup_join(edges, _lowest_neighbours(edges, "high"), "high", "left")
+    tied = lookup_join(edges, _lowest_neighbours(edges, "high"), ["high"], spread_by="low")
     source = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return tied.select(source.alias("high"), F.col("lowest").alias("low")).distinct()
 

@@ -7,6 +7,7 @@ from forecourt.config import DEFAULT_RULES, LISTING_PAGE, Rules
 from forecourt.functions.pages import listing_fields
 from forecourt.operators.discovery import answered, discover_listings
 from forecourt.operators.relational import first_per_key
+from forecourt.operators.skew import spread
 
 
 def extract_listings(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -16,7 +17,7 @@ def extract_listings(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     six short texts instead of whole pages.
     """
     parsed = (
-        answered(pages, LISTING_PAGE)
+        spread(answered(pages, LISTING_PAGE), "fetch_id")
         .withColumn("fields", listing_fields(F.col("html"), rules))
         .select("fetch_id", "run_id", "url", "fields.*")
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.fields import url_host
-from forecourt.operators.relational import first_per_key, lookup_join
+from forecourt.operators.relational import first_per_key
+from forecourt.operators.skew import lookup_join
 
 
 def host_places(sheet: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def host_places(sheet: DataFrame) -> DataFrame:
 def with_place(ads: DataFrame, sheet: DataFrame) -> DataFrame:
     """Add the ``location`` and ``state`` of each ad's host; null where the sheet lacks it."""
     places = host_places(sheet).select(F.col("url_string").alias("host"), "location", "state")
-    return lookup_join(ads.withColumn("host", url_host(F.col("url"))), places, "host", "left").drop("host")
+    return lookup_join(ads.withColumn("host", url_host(F.col("url"))), places, ["host"], "left").drop("host")
 
 
 def audited_places(sheet: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""General steps that stay safe when one key holds a large share of the rows."""
+"""General steps: the first rows of each key, results that must be small, and choosing runs."""
 
 from collections.abc import Iterable, Sequence
 
@@ -10,9 +10,6 @@ from pyspark.sql.types import StructType
 
 # A run is one crawl. An hourly crawl would take over a century to reach this many.
 MAX_RUNS = 1_000_000
-# A key with more rows than this is split over several tasks.
-MAX_ROWS_PER_KEY = 100_000
-MAX_HOT_KEYS = 1_000
 
 
 class TooManyRowsError(ValueError):
@@ -36,33 +33,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows with hot keys to a ``lookup`` of any size that has one row per key.
-
-    A small lookup is broadcast. A large one is shuffled, and adaptive execution splits the hot
-    partitions of ``rows``. It can only do so if the lookup reaches the join through a shuffle of its
-    own; one that was just grouped by the key would not, so it is rebalanced first.
-    """
-    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("rebalance"), on, how)
-
-
-def hot_key_test(rows: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_KEY) -> Column:
-    """A test that is true at least for every value of ``key`` with more than ``max_rows`` rows.
-
-    If there are too many such values to list, it is true for all.
-    """
-    hot = rows.groupBy(key).count().where(F.col("count") > max_rows).limit(MAX_HOT_KEYS + 1).collect()
-    if len(hot) > MAX_HOT_KEYS:
-        return F.lit(True)
-    return F.col(key).isin([row[key] for row in hot]) if hot else F.lit(False)
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a result that must be small; an error, never a part, if it is not."""
     found = rows.limit(limit + 1).collect()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.config import HTTP_NOT_FOUND, HTTP_OK
 from forecourt.functions.dates import period_number, utc_date
 from forecourt.functions.fields import link_label
-from forecourt.operators.relational import MAX_ROWS_PER_KEY, hot_key_test
+from forecourt.operators.skew import MAX_ROWS_PER_KEY, hot_key_test
 
 SLICE_SECONDS = 600
 

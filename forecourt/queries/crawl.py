@@ -31,7 +31,7 @@ LOAD_PAGE_CAPTURES_SQL = """
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of every captured page, numbered in document order."""
-    return discovery.page_links(load(spark, data_dir, "fetched_pages")).drop("run_id")
+    return discovery.page_links(load(spark, data_dir, "fetched_pages"))
 
 
 def search_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

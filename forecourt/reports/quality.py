@@ -15,7 +15,8 @@ from forecourt.functions.text import strip_space
 from forecourt.operators.cleaning import VALID, with_verdict
 from forecourt.operators.discovery import planned_results
 from forecourt.operators.preparation import is_tracked_model, parse_ads
-from forecourt.operators.relational import first_per_key, lookup_join
+from forecourt.operators.relational import first_per_key
+from forecourt.operators.skew import lookup_join, spread
 from forecourt.sources.schemas import PAGE_FIELDS
 
 
@@ -26,7 +27,8 @@ def ingest_funnel(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .when(F.col("year").isNull(), "no_year")
         .otherwise(F.col("verdict"))
     )
-    judged = with_verdict(parse_ads(raw, rules), rules).select("run_id", "url", verdict.alias("verdict")).distinct()
+    parsed = parse_ads(spread(raw, "url"), rules)
+    judged = with_verdict(parsed, rules).select("run_id", "url", verdict.alias("verdict")).distinct()
     is_valid = F.col("verdict") == VALID
     first_valid_run = F.min(F.when(is_valid, F.col("run_id"))).over(Window.partitionBy("url"))
     outcome = F.when(~is_valid, F.col("verdict")).when(F.col("run_id") > first_valid_run, "seen_before").otherwise("kept")
@@ -61,18 +63,17 @@ def unmatched_hosts(raw: DataFrame, sheet: DataFrame) -> DataFrame:
     )
     unmatched = hosts.join(sheet.select(F.col("url_string").alias("host")).distinct(), "host", "left_anti")
     near = sheet.groupBy(loosely(F.col("url_string"))).agg(F.min("sheet_row").alias("near_sheet_row"))
-    return lookup_join(unmatched.select("*", loosely(F.col("host"))), near, "loose_host", "left").drop("loose_host")
+    loosened = unmatched.select("*", loosely(F.col("host")))
+    return lookup_join(loosened, near, ["loose_host"], "left", spread_by="host").drop("loose_host")
 
 
 def search_term_yield(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per run and search term: its ``links``, their distinct ``urls``, and those only it found."""
+    by_term = [F.sum(F.when(F.col("term") == term, F.col("links")).otherwise(0)) for term in rules.keywords]
     per_url = (
         planned_results(pages, rules)
         .groupBy("run_id", "url")
-        .agg(
-            F.array(*[F.count_if(F.col("term") == term) for term in rules.keywords]).alias("by_term"),
-            F.count("*").alias("by_any"),
-        )
+        .agg(F.array(*by_term).alias("by_term"), F.sum("links").alias("by_any"))
     )
 
     def term_yield(position: int, term: str) -> Column:
@@ -93,7 +94,7 @@ def mileage_text_accuracy(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
     Each ad counts once, with its first stated mileage. A guess is ``close`` within 5%.
     """
-    stated = parse_ads(raw, rules).where(F.col("stated_miles") > 0)
+    stated = parse_ads(spread(raw, "url"), rules).where(F.col("stated_miles") > 0)
     body, error = F.col("post_text"), F.col("error")
     guess = scale_mileage(text_mileage(body, rules), rules)
     return (

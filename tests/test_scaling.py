@@ -1,94 +1,65 @@
-"""The plans do what large inputs need: prune, reduce before shuffling, and split hot keys."""
+"""The plans do what large inputs need: prune, reduce before shuffling, and spread hot keys."""
 
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import captures, comparables, discovery, duplicates, places, terms
-from forecourt.operators.relational import TooManyRowsError, collect_bounded, lookup_join
+from forecourt.operators import skew
+from forecourt.operators.relational import TooManyRowsError, collect_bounded
 from forecourt.queries import ads, crawl, dashboard, history, market
-from tests.support import (
-    ad_url,
-    directory_html,
-    frame,
-    listing,
-    page,
-    place,
-    plan_of,
-    raw_ad,
-    rows_of,
-    search_html,
-    settings,
-)
-
-# Makes some thousand rows look to Spark like more than can be broadcast or given to one task.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "500b",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500b",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "100b",
-}
-COPIES = 20_000
-
-
-def many(spark, table, row, **changes):
-    """Copies of a row spread over several tasks; ``changes`` may use their number, ``id``."""
-    types = dict(frame(spark, table, []).dtypes)
-    values = {name: F.lit(value) for name, value in row.items()} | changes
-    return spark.range(COPIES, numPartitions=8).select([values[name].cast(types[name]).alias(name) for name in types])
-
+from forecourt.queries.catalog import all_queries
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
-def assert_splits_hot_key(result, row_count):
-    assert len(rows_of(result)) == row_count
-    assert "skew=true" in plan_of(result) and "BroadcastExchange" not in plan_of(result)
+BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture
-def huge(spark):
-    with settings(spark, AS_IF_HUGE):
-        yield spark
-
-
-def test_a_lookup_grouped_by_the_join_key(huge):
-    rows = huge.range(COPIES, numPartitions=8).withColumn("key", F.col("id") % 1_000 == 0)
-    assert_splits_hot_key(lookup_join(rows, rows.groupBy("key").count(), "key"), COPIES)
-
-
-def test_one_host_with_all_the_ads(huge):
-    hot = many(huge, "raw_listings", raw_ad(""), url=F.format_string(ad_url("%d"), "id"))
-    assert_splits_hot_key(places.with_place(hot, frame(huge, "city_lookup", [place(1, "north.example.org")])), COPIES)
-
-
-def test_one_search_polled_all_day(huge):
-    directory = frame(huge, "fetched_pages", [page(-1, "directory", "sites", directory_html("a/", "b/"))])
-    url = F.concat(F.when(F.col("id") == 0, "b").otherwise("a"), F.lit("/search/cto?query=mx5"))
-    polls = many(huge, "fetched_pages", page(0, "search", "", ""), url=url, html=F.format_string(search_html("%d"), "id"))
-    assert_splits_hot_key(discovery.discover_listings(directory.union(polls)), COPIES)
-
-
-def test_one_ad_captured_all_day(huge):
-    found = frame(huge, "fetched_pages", [page(-1, "search", "s", search_html("a"))])
-    times = F.timestamp_seconds(F.col("id") + found.first().fetched_at.timestamp())
-    polls = many(huge, "fetched_pages", page(0, "listing", "", ""), fetched_at=times, url=F.when(F.col("id") > 0, "a"))
-    assert_splits_hot_key(captures.fetch_lags(captures.crawl_events(found.union(polls))), 1)
-
-
-def test_one_term_in_every_text(huge):
-    word = F.when(F.col("id") == 0, "rare").otherwise("miles")
-    documents = huge.range(COPIES).select(F.col("id").cast("string").alias("url"), F.array(word).alias("terms"))
-    assert_splits_hot_key(terms.tfidf_weights(documents, terms.fit_vocabulary(documents, COPIES)), COPIES)
-
-
-def test_one_mileage_on_every_car(huge):
-    cars = many(huge, "finished_history", listing(""), url=F.col("id"), odometer=F.least(F.col("id"), F.lit(3)))
-    assert_splits_hot_key(comparables.comparable_listings(cars), 5 * COPIES)
-
-
-def test_one_phone_number_on_every_ad(huge):
-    # The phone number is made up.
-    cars = many(huge, "finished_history", listing("", post_text="555-010-0000"), url=F.col("id"))
-    assert_splits_hot_key(duplicates.same_car_groups(cars), COPIES)
+def lopsided(spark):
+    """Rows of which a third have the key 0 and a few have none."""
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 100 != 1, F.col("id") % 5_000)
+    return spark.range(30_000).select(F.col("id").cast("string").alias("url"), key.alias("key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_large_lookup_is_joined_evenly_and_completely(spark, lopsided, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 100)
+    lookup = spark.range(4_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with settings(spark, {BROADCAST_THRESHOLD: "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = skew.lookup_join(lopsided, lookup, ["key"], how)
+        assert_same_rows(joined, lopsided.join(lookup, "key", how))
+        sizes = [row["count"] for row in joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    assert max(sizes) < 1.5 * sum(sizes) / 8
+
+
+def test_a_small_summary_of_a_large_table_is_measured_and_broadcast(spark, lopsided):
+    summary = lopsided.where("key < 10").groupBy("key").agg(F.min("url").alias("first"))
+    with settings(spark, {BROADCAST_THRESHOLD: "20k"}):
+        assert not skew.fits_broadcast(summary)
+        plan = plan_of(skew.lookup_join(lopsided, summary, ["key"]))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "search_term_yield",
+        "prepare_listings",
+        "unmatched_hosts",
+        "backfill_finished_history",
+        "condition_naive_bayes",
+        "price_features",
+        "comparable_listings",
+        "same_car_groups",
+        "stream_fetch_lag",
+    ],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, small_dir, monkeypatch, name):
+    query = all_queries()[name]
+    expected = rows_of(query(spark, small_dir))
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 1)
+    with settings(spark, {BROADCAST_THRESHOLD: "-1"}):
+        assert_same_rows(query(spark, small_dir), expected)
 
 
 def test_what_must_be_small_is_refused_rather_than_cut(spark):

@@ -5,7 +5,7 @@ from itertools import groupby
 
 import pytest
 
-from forecourt.operators import relational, uptime
+from forecourt.operators import skew, uptime
 from tests.support import assert_same_rows, check, frame
 
 
@@ -64,5 +64,5 @@ def test_final_states(spark, checks, spells, max_checks):
 
 
 def test_more_busy_ads_than_can_be_listed(spark, checks, spells, monkeypatch):
-    monkeypatch.setattr(relational, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     assert_same_rows(uptime.link_spells(frame(spark, "link_checks", checks), max_checks=100), spells)
