@@ -10,11 +10,13 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from forecourt.config import Rules
 from forecourt.plans import curate, ingest, loading, refresh, score, upkeep
 from forecourt.queries.catalog import all_queries
 from forecourt.session import build_session
+from forecourt.sources.store import Table
 from forecourt.streaming import listings, pages, scoring
 
 
@@ -30,6 +32,14 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
         result.show(truncate=40)
 
 
+def list_folders(spark: SparkSession, table: str) -> None:
+    """Print which folders of a table are live, and which are obsolete and may be deleted."""
+    stored = Table(spark, table, StructType())
+    for state, folders in (("live", stored.live_folders()), ("obsolete", stored.obsolete_folders())):
+        for folder in folders:
+            print(state, folder)
+
+
 JOBS: dict[str, Callable] = {
     "refresh": refresh.full_refresh,
     "ingest": ingest.ingest_pages,
@@ -40,6 +50,8 @@ JOBS: dict[str, Callable] = {
     "queue-missing": loading.queue_missing_pages,
     "extract": ingest.extract_raw_listings,
     "ingest-raw": ingest.ingest_raw_listings,
+    "import-prep": upkeep.import_prep_history,
+    "import-finished": upkeep.import_finished_history,
     "validate": upkeep.validate_prep_history,
     "compact": upkeep.compact_finished_history,
     "backfill": upkeep.backfill_finished_history,
@@ -56,6 +68,7 @@ JOBS: dict[str, Callable] = {
     "stream-odometer-means": listings.odometer_means,
     "stream-price-scoring": scoring.price_scoring,
     "query": run_query,
+    "folders": list_folders,
 }
 
 HELP = {
@@ -67,11 +80,13 @@ HELP = {
     "stop_words": "table of words that the text model ignores",
     "prep": "table of observations",
     "finished": "table of finished listings",
-    "prep_history": "existing observations to start a new warehouse from",
-    "finished_history": "existing finished listings to start a new warehouse from",
+    "prep_history": "existing observations from which a new table is started",
+    "finished_history": "existing finished listings from which a new table is started",
     "warehouse": "folder for the prep, finished and dashboard tables",
     "rejects": "table for the rows that are set aside",
     "events": "table in which the links and captures seen so far are kept",
+    "metrics": "table to which the model's held-out scores are added",
+    "table": "a table that one of the jobs wrote",
     "model": "folder of the saved price model",
     "output": "where to write the result",
     "runs": "ids of the runs to process (default: all)",

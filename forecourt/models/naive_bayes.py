@@ -59,7 +59,8 @@ def naive_bayes_scores(documents: DataFrame) -> DataFrame:
         )
         for label, name in columns.items()
     ]
-    return _with_probability(others.select("url").join(evidence, "url", "left").select("url", F.inline(F.array(*scores))))
+    everyone = others.select("url").join(evidence, "url", "left")
+    return _with_probability(everyone.select("url", F.inline(F.array(*scores))))
 
 
 def _with_probability(scores: DataFrame) -> DataFrame:

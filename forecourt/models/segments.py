@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.models.holdout import SEED
-from forecourt.models.training import cached, training_layout
+from forecourt.models.training import training_layout
+from forecourt.sources.scratch import checkpoint, materialize
 
 DIMENSIONS = ("year", "odometer", "price")
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 25_000
 MAX_STARTS = 10
 
 
@@ -18,7 +19,7 @@ def market_segments(listings: DataFrame, segments: int = 6) -> DataFrame:
 
     Each dimension is standardised first, so that miles do not drown out years.
     """
-    cars = listings.select("url", *DIMENSIONS).dropna()
+    cars = materialize(listings.select("url", *DIMENSIONS).dropna(), "cars")
     moments = cars.agg(
         F.count("*").alias("cars"),
         *[F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("sd")).alias(name) for name in DIMENSIONS],
@@ -30,9 +31,9 @@ def market_segments(listings: DataFrame, segments: int = 6) -> DataFrame:
         for name in DIMENSIONS
     ]
     points = cars.withColumn("features", array_to_vector(F.array(*scores)))
-    with cached(training_layout(points, moments.cars, MIN_ROWS_PER_TASK).select("features")) as training:
-        wanted = cars.select(*DIMENSIONS).distinct().limit(segments)
-        model = _fit_without_empty_clusters(training, segments, wanted)
+    training = checkpoint(training_layout(points, moments.cars, MIN_ROWS_PER_TASK).select("features"))
+    varying = sum(moments[name].sd > 0 for name in DIMENSIONS)
+    model = _fit_best(training, segments, spread=moments.cars * varying)
 
     centres = model.clusterCenters()
     by_price = sorted(range(len(centres)), key=lambda cluster: centres[cluster][DIMENSIONS.index("price")])
@@ -40,11 +41,14 @@ def market_segments(listings: DataFrame, segments: int = 6) -> DataFrame:
     return model.transform(points).select(*cars.columns, segment.alias("segment"))
 
 
-def _fit_without_empty_clusters(training: DataFrame, segments: int, distinct: DataFrame) -> KMeansModel:
-    """Start again, with a wider search for centres, while the data could fill more clusters."""
+def _fit_best(training: DataFrame, segments: int, spread: float) -> KMeansModel:
+    """Start again, searching wider for centres, while clusters stay empty or explain too little."""
+    fits = []
     for attempt in range(MAX_STARTS):
-        model = KMeans(k=segments, seed=SEED + attempt, initSteps=2 + 4 * attempt, maxIter=100, tol=0.005).fit(training)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == segments or filled == distinct.count():
+        model = KMeans(k=segments, seed=SEED + attempt, initSteps=2 + 4 * attempt, maxIter=100, tol=0.001).fit(training)
+        filled, cost = sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+        fits.append((-filled, cost, attempt, model))
+        is_full = filled == segments or filled == training.distinct().limit(segments).count()
+        if is_full and cost <= spread / 2:
             break
-    return model
+    return min(fits)[-1]

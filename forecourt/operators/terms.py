@@ -23,7 +23,8 @@ def with_clean_post(listings: DataFrame, stop_words: DataFrame, max_inline: int
 
 def _drop_words_by_join(listings: DataFrame, stop_words: DataFrame) -> DataFrame:
     used = listings.select("url", F.explode(F.array_distinct("_words")).alias("word"))
-    found = lookup_join(used, stop_words, ["word"], "left_semi").groupBy("url").agg(F.collect_list("word").alias("_stop"))
+    unwanted = lookup_join(used, stop_words, ["word"], "left_semi")
+    found = unwanted.groupBy("url").agg(F.collect_list("word").alias("_stop"))
     kept = F.filter("_words", lambda word: ~F.array_contains("_stop", word).eqNullSafe(True))
     return listings.join(found, "url", "left").withColumn("_words", kept).drop("_stop")
 
@@ -66,4 +67,5 @@ def tfidf_weights(documents: DataFrame, vocabulary: DataFrame, *carried: str) ->
     counts = term_counts(documents.repartition("url"), *carried)
     raw = F.col("occurrences") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("url")))
-    return lookup_join(counts, vocabulary, ["term"]).select("url", *carried, "term", "df", (raw / length).alias("weight"))
+    known = lookup_join(counts, vocabulary, ["term"])
+    return known.select("url", *carried, "term", "df", (raw / length).alias("weight"))

@@ -30,7 +30,8 @@ def curate_history(
     adds nothing. Returns one row per stored url; ``is_new`` marks those that this call added.
     """
     cleaned = clean_listings(read_prep(spark, prep), rules)
-    documents = materialize(condition.as_documents(cleaned, read_table(spark, stop_words, schemas.STOP_WORDS)), "cleaned")
+    stop_list = read_table(spark, stop_words, schemas.STOP_WORDS)
+    documents = materialize(condition.as_documents(cleaned, stop_list), "cleaned")
     model = condition.fit_condition_model(documents, classifier)
 
     table = finished_table(spark, finished)

@@ -11,9 +11,9 @@ from forecourt.models.price import DEFAULT_FOREST, ForestSettings
 from forecourt.plans.curate import curate_history
 from forecourt.plans.ingest import ingest_pages, ingest_raw_listings
 from forecourt.plans.score import price_dashboard
+from forecourt.plans.upkeep import import_finished_history, import_prep_history
 from forecourt.sources import files, schemas
 from forecourt.sources.store import Table
-from forecourt.sources.tables import finished_table, prep_table, seed_table
 
 log = logging.getLogger(__name__)
 
@@ -36,18 +36,18 @@ def full_refresh(
 ) -> DataFrame:
     """Ingest, curate and score, and return the new dashboard.
 
-    The ``warehouse`` folder holds the tables ``prep``, ``finished`` and ``dashboard``. The first two
-    start as copies of ``prep_history`` and ``finished_history`` where those are given. Listings at
-    ``raw`` are ingested before the pages, and so rank before them within a run.
+    The ``warehouse`` folder holds the tables ``prep``, ``finished``, ``dashboard`` and ``metrics``.
+    The first two start as copies of ``prep_history`` and ``finished_history`` where those are given.
+    Listings at ``raw`` are ingested before the pages, and so rank before them within a run.
 
     Every stage can be repeated without harm, so a stopped refresh is resumed by starting it again.
     With a ``label``, such as the date, stages completed under that label are skipped as well.
     """
     prep, finished, dashboard = (f"{warehouse}/{name}" for name in ("prep", "finished", "dashboard"))
     if prep_history:
-        seed_table(prep_table(spark, prep), prep_history)
+        import_prep_history(spark, prep_history, prep)
     if finished_history:
-        seed_table(finished_table(spark, finished), finished_history)
+        import_finished_history(spark, finished_history, finished)
 
     def ingest() -> None:
         if raw:
@@ -58,7 +58,7 @@ def full_refresh(
         curate_history(spark, prep, stop_words, finished, rules, classifier)
 
     def score() -> None:
-        price_dashboard(spark, finished, checks, dashboard, forest)
+        price_dashboard(spark, finished, checks, dashboard, f"{warehouse}/metrics", forest)
 
     for stage in (ingest, curate, score):
         marker = f"{warehouse}/progress/{label}/{stage.__name__}"

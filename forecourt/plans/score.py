@@ -3,8 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.models.price import DEFAULT_FOREST, MODEL_COLUMNS, ForestSettings, fit_price_model, holdout_score, is_saved
+from forecourt.models import price
+from forecourt.models.price import DEFAULT_FOREST, ForestSettings
 from forecourt.operators.links import dashboard_listings
 from forecourt.sources import schemas
 from forecourt.sources.csv import CsvTable
@@ -23,18 +25,26 @@ def read_dashboard_listings(spark: SparkSession, finished: str, checks: str) ->
 
 
 def price_dashboard(
-    spark: SparkSession, finished: str, checks: str, output: str, forest: ForestSettings = DEFAULT_FOREST
+    spark: SparkSession,
+    finished: str,
+    checks: str,
+    output: str,
+    metrics: str | None = None,
+    forest: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
     """Train the price model, score every complete listing, and replace the dashboard table.
 
-    Logs the number of listings and the held-out R squared, and returns the new table.
+    Logs the number of listings and the held-out R squared, adds them to the table ``metrics`` if one
+    is named, and returns the new dashboard.
     """
     listings = materialize(read_dashboard_listings(spark, finished, checks), "listings")
     table = Table(spark, output, schemas.DASHBOARD)
-    table.replace(fit_price_model(listings, forest).predict(listings))
+    commit = table.replace(price.fit_price_model(listings, forest).predict(listings))
     dashboard = table.read()
-    score = holdout_score(dashboard).first()
-    log.info("dashboard has %d listings; held-out R squared is %s", score.listing_count, score.r2)
+    score = price.holdout_score(dashboard)
+    log.info("dashboard has %d listings; held-out R squared is %s", *score.select("listing_count", "r2").first())
+    if metrics:
+        Table(spark, metrics, schemas.MODEL_SCORE).append(score.withColumn("dashboard_commit", F.lit(commit)))
     return dashboard
 
 
@@ -42,11 +52,11 @@ def save_price_model(
     spark: SparkSession, finished: str, checks: str, model: str, forest: ForestSettings = DEFAULT_FOREST
 ) -> None:
     """Train the dashboard's price model and save it at ``model``, unless one is already there."""
-    if is_saved(spark, model):
+    if price.is_saved(spark, model):
         log.info("keeping the price model at %s", model)
         return
-    listings = materialize(read_dashboard_listings(spark, finished, checks).select(*MODEL_COLUMNS), "listings")
-    fit_price_model(listings, forest).save(spark, model)
+    listings = materialize(read_dashboard_listings(spark, finished, checks).select(*price.MODEL_COLUMNS), "listings")
+    price.fit_price_model(listings, forest).save(spark, model)
 
 
 def export_dashboard_csv(spark: SparkSession, finished: str, checks: str, output: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that audit and tidy the history tables, and keep the tables derived from them."""
+"""Jobs that import, audit and tidy the history tables, and keep the tables derived from them."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,7 @@ from forecourt.sources.readers import read_table
 from forecourt.sources.schemas import BIGINT, INT, RUN_ID, RUN_LIST, TEXT, URL, columns, optional, required
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import KeyedTable, Table
-from forecourt.sources.tables import BY_RUN, read_prep
+from forecourt.sources.tables import BY_RUN, finished_table, prep_table, read_prep
 
 VALIDATED = columns(*schemas.PREP_HISTORY, optional("dollars", BIGINT), required("verdict", TEXT))
 COMPACTED = columns(*schemas.FINISHED_HISTORY, required("stored_rows", BIGINT), required("versions", BIGINT))
@@ -43,6 +43,21 @@ VERSIONS = columns(
 )
 
 
+def import_prep_history(spark: SparkSession, prep_history: str, prep: str) -> None:
+    """Start the prep table as a copy of existing observations, unless it has been started."""
+    _start_from(prep_history, prep_table(spark, prep))
+
+
+def import_finished_history(spark: SparkSession, finished_history: str, finished: str) -> None:
+    """Start the finished table as a copy of existing listings, unless it has been started."""
+    _start_from(finished_history, finished_table(spark, finished))
+
+
+def _start_from(source: str, table: Table) -> None:
+    if not table.exists():
+        table.append(read_table(table.spark, source, table.schema))
+
+
 def validate_prep_history(spark: SparkSession, prep: str, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store every observation, unchanged, under its verdict, and return them all.
 

@@ -14,7 +14,6 @@ from forecourt.queries.inputs import LISTINGS_SQL, load, location
 from forecourt.reports import lifecycle, quality
 from forecourt.sources.schemas import LISTING, OBSERVATION
 from forecourt.sources.scratch import scratch_folder
-from forecourt.sources.tables import finished_table, prep_table, seed_table
 
 _OBSERVED = ", ".join(OBSERVATION.names)
 PLAUSIBLE_OBSERVATIONS_SQL = f"""
@@ -34,7 +33,7 @@ def _run_batches(rows: DataFrame, batches: int = 3) -> list[tuple[int, ...]]:
 def append_prep_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw listings to a copy of the prep history, and list its distinct observations."""
     prep = scratch_folder(spark, "prep")
-    seed_table(prep_table(spark, prep), location(data_dir, "prep_history"))
+    upkeep.import_prep_history(spark, location(data_dir, "prep_history"), prep)
     raw, lookup = location(data_dir, "raw_listings"), location(data_dir, "city_lookup")
     return history.distinct_observations(ingest.ingest_raw_listings(spark, raw, lookup, prep))
 
@@ -108,7 +107,8 @@ MILEAGE_ESTIMATE_ERROR_SQL = f"""
 
 def backfill_finished_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What curating run by run would have stored, and how its mileage estimates have drifted."""
-    return upkeep.backfill_finished_history(spark, location(data_dir, "prep_history"), scratch_folder(spark, "backfill"))
+    output = scratch_folder(spark, "backfill")
+    return upkeep.backfill_finished_history(spark, location(data_dir, "prep_history"), output)
 
 
 BACKFILL_FINISHED_HISTORY_SQL = f"""
@@ -125,7 +125,7 @@ BACKFILL_FINISHED_HISTORY_SQL = f"""
 def compact_finished_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite a copy of the finished history, which repeats its ads every run, as one row per url."""
     finished = scratch_folder(spark, "finished")
-    seed_table(finished_table(spark, finished), location(data_dir, "finished_history"))
+    upkeep.import_finished_history(spark, location(data_dir, "finished_history"), finished)
     return upkeep.compact_finished_history(spark, finished)
 
 

@@ -199,7 +199,7 @@ def regional_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's place among six market segments by year, mileage and price."""
-    return segments.market_segments(materialize(load_listings(spark, data_dir).select("url", *segments.DIMENSIONS), "cars"))
+    return segments.market_segments(load_listings(spark, data_dir))
 
 
 def trimmed_year_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +208,7 @@ def trimmed_year_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's five closest peers by mileage, by which a buyer can judge its price."""
+    """Every listing's five closest peers by mileage, with which a buyer can compare its price."""
     return comparables.comparable_listings(load_listings(spark, data_dir))
 
 

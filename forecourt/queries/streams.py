@@ -93,4 +93,5 @@ def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the price model once, then price arriving listings with it."""
     model = scratch_folder(spark, "model")
     save_price_model(spark, location(data_dir, "finished_history"), location(data_dir, "link_checks"), model)
-    return scoring.price_scoring(spark, _feed(spark, data_dir, "finished_history"), model, scratch_folder(spark, "scores"))
+    feed = _feed(spark, data_dir, "finished_history")
+    return scoring.price_scoring(spark, feed, model, scratch_folder(spark, "scores"))

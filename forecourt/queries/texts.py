@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.models import condition, holdout
 from forecourt.models.naive_bayes import naive_bayes_scores
 from forecourt.operators import cleaning, terms
-from forecourt.plans import curate
+from forecourt.plans import curate, upkeep
 from forecourt.queries.inputs import LISTINGS_SQL, load, load_listings, location
 from forecourt.reports import sketches
 from forecourt.sources.scratch import materialize, scratch_folder
-from forecourt.sources.tables import finished_table, seed_table
 
 log = logging.getLogger(__name__)
 
@@ -150,5 +149,5 @@ def impute_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and complete the prep history, and add its new urls to a copy of the finished one."""
     finished = scratch_folder(spark, "finished")
-    seed_table(finished_table(spark, finished), location(data_dir, "finished_history"))
+    upkeep.import_finished_history(spark, location(data_dir, "finished_history"), finished)
     return curate.curate_history(spark, location(data_dir, "prep_history"), location(data_dir, "stop_words"), finished)

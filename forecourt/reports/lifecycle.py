@@ -26,13 +26,14 @@ def run_churn(observations: DataFrame) -> DataFrame:
         .groupBy("run_id", "last_seen")
         .agg(F.count("*").alias("urls"))
     )
+    was_in_previous = F.col("last_seen") == F.col("previous_run_id")
     runs = (
         moves.join(order, "run_id")
         .groupBy("run_id", "previous_run_id")
         .agg(
             F.sum("urls").alias("listings"),
             F.sum(F.when(F.col("last_seen").isNull(), F.col("urls")).otherwise(0)).alias("new_urls"),
-            F.sum(F.when(F.col("last_seen") == F.col("previous_run_id"), F.col("urls")).otherwise(0)).alias("continued"),
+            F.sum(F.when(was_in_previous, F.col("urls")).otherwise(0)).alias("continued"),
         )
     )
     previous = runs.select(F.col("run_id").alias("previous_run_id"), F.col("listings").alias("previous_listings"))

@@ -31,7 +31,8 @@ def ingest_funnel(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     judged = with_verdict(parsed, rules).select("run_id", "url", verdict.alias("verdict")).distinct()
     is_valid = F.col("verdict") == VALID
     first_valid_run = F.min(F.when(is_valid, F.col("run_id"))).over(Window.partitionBy("url"))
-    outcome = F.when(~is_valid, F.col("verdict")).when(F.col("run_id") > first_valid_run, "seen_before").otherwise("kept")
+    is_repeat = F.col("run_id") > first_valid_run
+    outcome = F.when(~is_valid, F.col("verdict")).when(is_repeat, "seen_before").otherwise("kept")
     return (
         judged.withColumn("outcome", outcome)
         .groupBy("run_id", "outcome")
@@ -96,10 +97,10 @@ def mileage_text_accuracy(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """
     stated = parse_ads(spread(raw, "url"), rules).where(F.col("stated_miles") > 0)
     body, error = F.col("post_text"), F.col("error")
-    guess = scale_mileage(text_mileage(body, rules), rules)
+    miss = F.abs(scale_mileage(text_mileage(body, rules), rules) - F.col("odometer"))
     return (
         first_per_key(stated, ["url"], ["run_id"])
-        .select(text_mileage_rule(body, rules).alias("rule"), "odometer", F.abs(guess - F.col("odometer")).alias("error"))
+        .select(text_mileage_rule(body, rules).alias("rule"), "odometer", miss.alias("error"))
         .groupBy("rule")
         .agg(
             F.count("*").alias("ads"),

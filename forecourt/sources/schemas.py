@@ -81,6 +81,7 @@ OBSERVATION = columns(
     required("odometer", BIGINT),
 )
 PREPARED = columns(RUN_ID, *OBSERVATION)
+# ``row_id`` orders the rows that were stored together.
 PREP_HISTORY = columns(required("row_id", BIGINT), *PREPARED)
 
 # An ad after curation.
@@ -108,6 +109,12 @@ FINISHED_HISTORY = columns(RUN_ID, *LISTING)
 DASHBOARD_LISTING = columns(*LISTING, optional("active_links", TEXT))
 DASHBOARD = columns(*DASHBOARD_LISTING, optional("predicted_price", DOUBLE))
 
+# How good the price model behind one version of the dashboard was.
+MODEL_SCORE = columns(
+    *[required(name, BIGINT) for name in ("dashboard_commit", "listing_count", "train_count", "test_count")],
+    *[optional(name, DOUBLE) for name in ("test_variance", "baseline_rmse", "rmse", "r2")],
+)
+
 LINK_CHECKS = columns(URL, required("checked_at", INSTANT), optional("status", INT))
 
 CITY_LOOKUP = columns(

@@ -40,3 +40,11 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(spark, purpose)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut the lineage of ``frame`` in shared storage, keeping its partitions and their order."""
+    spark = frame.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    return frame.checkpoint()

@@ -69,8 +69,11 @@ class Table:
 
     def read_with_commits(self) -> DataFrame:
         """The table with ``commit_id``, which rises from write to write."""
+        return self.read_folders(self.live_folders())
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows of some of the table's writes, with their ``commit_id``."""
         schema = columns(*self.schema, required(COMMIT_ID, BIGINT))
-        folders = self.live_folders()
         if not folders:
             nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nothing).limit(0)
@@ -162,8 +165,9 @@ class KeyedTable:
         self.log.replace(winners if self.precedence else winners.where(~F.col(DELETED)))
 
     def _winners(self) -> DataFrame:
-        rows = self.log.read_with_commits()
-        if len(self.log.live_folders()) > 1:
+        folders = self.log.live_folders()
+        rows = self.log.read_folders(folders)
+        if len(folders) > 1:
             preferred = [F.col(self.precedence)] if self.precedence else []
             rows = first_per_key(rows, self.keys, [*preferred, F.col(COMMIT_ID).desc()])
         return rows.drop(COMMIT_ID)

@@ -55,9 +55,3 @@ def read_prep(spark: SparkSession, path: str) -> DataFrame:
         return streamed_prep_table(spark, path).read().withColumnRenamed("fetch_id", "row_id")
     check_stored_schema(spark, path, schemas.PREP_HISTORY)
     return prep_table(spark, path).read_with_commits()
-
-
-def seed_table(table: Table, source: str) -> None:
-    """Start ``table`` as a copy of an existing history. Does nothing once the table exists."""
-    if not table.exists():
-        table.append(read_table(table.spark, source, table.schema))

@@ -28,7 +28,9 @@ CRAWL_EVENTS = columns(RUN_ID, URL, optional("found_at", INSTANT), optional("cap
 FETCH_LAGS = columns(*CRAWL_EVENTS, optional("lag_seconds", BIGINT))
 
 
-def incremental_ingest(spark: SparkSession, feed: Feed, lookup: str, prep: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def incremental_ingest(
+    spark: SparkSession, feed: Feed, lookup: str, prep: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Fold arriving listing pages into a prep table with one row per run and url, and return it.
 
     The capture with the lowest ``fetch_id`` decides, whenever it arrives. One that yields no

@@ -19,14 +19,11 @@ def price_scoring(spark: SparkSession, feed: Feed, model: str, output: str) -> D
 
     An older row that arrives later replaces the score, or withdraws it if that row lacks a feature.
     """
-    saved = PriceModel.load(spark, model)
     table = KeyedTable(spark, output, SCORES, ["url"])
+    oldest = first_so_far(feed.read(spark, schemas.FINISHED_HISTORY), ["run_id"], ["price", *FEATURES])
     lacks_feature = F.greatest(*[F.col(name).isNull() for name in FEATURES])
-
-    def store(changed: DataFrame) -> None:
-        # Filling the gaps lets one pass over the batch yield both scores and withdrawals.
-        scorable = changed.withColumn("withdrawn", lacks_feature).fillna(0, list(NUMBERS))
-        table.upsert(saved.predict(scorable), delete_where=F.col("withdrawn"))
-
-    feed.drain(first_so_far(feed.read(spark, schemas.FINISHED_HISTORY), ["run_id"], ["price", *FEATURES]), store)
+    # Filling the gaps lets one pass over a batch yield both scores and withdrawals.
+    scorable = oldest.withColumn("withdrawn", lacks_feature).fillna(0, list(NUMBERS))
+    scored = PriceModel.load(spark, model).predict(scorable)
+    feed.drain(scored, lambda changed: table.upsert(changed, delete_where=F.col("withdrawn")))
     return table.read()

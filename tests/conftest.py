@@ -16,7 +16,6 @@ from tests.support import read_rows, write_folder
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -32,18 +32,18 @@ TEXTS = [
     "one\r\ntwo\n\nthree\r",
     "\ttabbed\t",
     "# not a comment",
-    "été naïve Straße ПРОБЕГ 状態は良好 🚗🚗 ée",
+    "été\u00a0naïve\u2003Straße ПРОБЕГ 状態は良好 🚗🚗 e\u0301e",
     "It. it IT'S (a) a/b x_y 7 42",
     "long " * 6_000 + "123456 miles, hardtop, 555-000-1111",
 ]
 PRICES = [None, "", " $6,500 ", "$6,500\n", "$ 6,500", "$6 500", "$12.50", "$-2,500", "6500", "$" + "9" * 22, "$٦٥٠٠"]
 TITLES = [None, "", "0 mx5", "19 MX5", "20 mx5", "0001999miata", " 1999 miata", "2147483647 mx5", "2147483648 mx5"]
-TIMES = [None, "", " ", "2021-02-30T10:00", "2020-02-29", "2021-3-7 08:00", "2021-03-28  04:13", "2021-03-28\t 04:13 "]
+TIMES = [None, "", " ", "2021-02-30T10:00", "2020-02-29", "2021-3-7 08:00", "2021-03-28  04:13", "03/28\t 04:13\u00a0"]
 FEATURES = [
     None,
     "",
     "\ncondition\n",
-    "\ncondition:\n\ncylinders: other\n\ndrive: 4wd\n\nsize: mid-size \n\npaint color: ÉCRU o'neil",
+    "\ncondition:\n\ncylinders: other\n\ndrive: 4wd\n\nsize: mid-size\u00a0\n\npaint color: ÉCRU o'neil",
     "\nodometer: -999999999999999\n",
     "\nodometer: +85\n",
     "\nodometer: 1234567890123456\n",

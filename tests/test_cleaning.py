@@ -11,7 +11,7 @@ def cleaned(spark, rows, *names):
 def test_unknown_mileage_gets_the_truncated_mean_of_its_year(spark):
     miles = {1995: [100_000, 100_003, 0], 1996: [-1, -2, 0], 1997: [0], 1998: [2**63 - 1, 2**63 - 2, 0]}
     cars = [(year, odometer) for year, readings in miles.items() for odometer in readings]
-    rows = [observation(n, f"{year}/{odometer}", year=year, odometer=odometer) for n, (year, odometer) in enumerate(cars)]
+    rows = [observation(n, f"{year}/{shown}", year=year, odometer=shown) for n, (year, shown) in enumerate(cars)]
     found = cleaned(spark, rows, "odometer", "odometer_imputation")
     assert [found[f"{year}/0"][0] for year in miles] == [100_001, -1, None, 2**63 - 2]
     assert {url for url, (_, flag) in found.items() if flag == "Estimated Mileage"} == {f"{year}/0" for year in miles}
@@ -67,7 +67,8 @@ def test_only_complete_listings_with_a_clear_latest_check_reach_the_dashboard(sp
     stored = [listing(url, run_id=2) for url in answers] + [listing("placeless", state=None, location=None)]
     probes = [check(url, status, microseconds=time) for url, each in answers.items() for time, status in each]
     tables = frame(spark, "finished_history", stored), frame(spark, "link_checks", probes)
-    assert by_url(links.dashboard_listings(*tables), "active_links") == {"online": "Active Link", "gone": "Inactive Link"}
+    labels = by_url(links.dashboard_listings(*tables), "active_links")
+    assert labels == {"online": "Active Link", "gone": "Inactive Link"}
     assert by_url(links.incomplete_listings(*tables), "missing") == {
         "blocked": "active_links",
         "silent": "active_links",

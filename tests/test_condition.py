@@ -1,6 +1,7 @@
 """The classifier that reads a car's condition from its text. The short ads are made up."""
 
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 from pyspark.ml.feature import HashingTF
@@ -18,7 +19,8 @@ from tests.support import assert_same_rows, by_url, plan_of, rows_of, run_sql
 
 @pytest.fixture(scope="module")
 def documents(spark, odd_dir):
-    return materialize(condition.as_documents(load_listings(spark, odd_dir), load(spark, odd_dir, "stop_words")), "test")
+    stop_words = load(spark, odd_dir, "stop_words")
+    return materialize(condition.as_documents(load_listings(spark, odd_dir), stop_words), "test")
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,7 @@ def model(documents):
 
 def gain_over_commonest_label(documents, model):
     rows = rows_of(condition.holdout_predictions(documents, model))
-    return sum((row["predicted"] == row["condition"]) - (model.commonest == row["condition"]) for row in rows) / len(rows)
+    return fmean((row["predicted"] == row["condition"]) - (model.commonest == row["condition"]) for row in rows)
 
 
 def test_beats_the_commonest_label_without_running_python(documents, model):

@@ -90,7 +90,7 @@ TEXT_CASES = {
             "\nCondition: good\n": None,
             "\ncondition: good: mostly\n": "Good",
             "\ncondition: good\n\nair conditioning: yes\n": "Goodair Conditioning",
-            "\ncondition: \t\n": "",
+            "\ncondition:\u00a0\t\n": "",
             "\ncondition\n": None,
             "\nx\n" * 10 + "\ncondition: good\n": "Good",
             "\nx\n" * 11 + "\ncondition: good\n": None,
@@ -104,8 +104,8 @@ TEXT_CASES = {
     ),
     "title case": (text.title_case, {"4wd": "4Wd", "mid-SIZE": "Mid-Size", "écru o'neil": "Écru O'Neil", "": ""}),
     "boilerplate": (text.strip_boilerplate, {"\nQR Code Link\n to This Post\na\nb\r": "ab\r", None: ""}),
-    "words": (text.words, {" A/B (It.) [x|y]@{z},; ": ["ab", "it.", "xyz"], "": []}),
-    "terms": (text.terms, {"été a b_c 12 x-ray ée": ["été", "b_c", "12", "ray"]}),
+    "words": (text.words, {" A/B\u00a0(It.) [x|y]@{z},; ": ["ab", "it.", "xyz"], "": []}),
+    "terms": (text.terms, {"été a b_c 12 x-ray e\u0301e": ["été", "b_c", "12", "ray"]}),
     "post date": (
         dates.post_date,
         {
@@ -135,6 +135,18 @@ def test_expression(spark, name):
     assert dict(given.select("value", function(F.col("value"))).collect()) == expected
 
 
+def test_very_long_texts_are_read_to_the_end(spark):
+    word, digits = "a\U0001d4b6" * 100_000, "1" * 200_000
+    given = small_table(spark, [[f" {word} ", digits, " " * 200_000 + "85k"]], "word string, digits string, far string")
+    found = given.select(
+        text.terms(F.col("word")),
+        text.title_case(text.strip_space(F.col("word"))),
+        mileage.mileage_candidates(F.col("digits"))["k_suffix"],
+        mileage.text_mileage(F.col("far")),
+    )
+    assert found.first() == ([word], word.capitalize(), None, 85_000)
+
+
 def test_rules_can_describe_another_model(spark, tmp_path):
     path = tmp_path / "rules.json"
     path.write_text('{"keywords": ["spider"], "generations": [["early", 1966, 1985]], "century_pivot": 30}')

@@ -12,9 +12,9 @@ from forecourt.plans import curate, ingest, loading, refresh, upkeep
 from forecourt.queries import ads, dashboard, history
 from forecourt.queries.inputs import LISTINGS_SQL, location
 from forecourt.sources import files
-from forecourt.sources.schemas import DASHBOARD, SchemaError
+from forecourt.sources.schemas import DASHBOARD, MODEL_SCORE, SchemaError
 from forecourt.sources.store import Table
-from forecourt.sources.tables import finished_table, prep_table, seed_table
+from forecourt.sources.tables import finished_table, prep_table
 from tests import plain_html
 from tests.support import (
     ad_url,
@@ -96,8 +96,9 @@ def test_ingest_run_by_run_with_a_stop_and_a_replay(spark, small_dir, tmp_path,
 
 
 def test_ingest_refuses_the_wrong_input(spark, small_dir, tmp_path):
+    not_pages, lookup = location(small_dir, "raw_listings"), location(small_dir, "city_lookup")
     with pytest.raises(SchemaError, match="html should be string but is missing"):
-        ingest.ingest_pages(spark, location(small_dir, "raw_listings"), location(small_dir, "city_lookup"), str(tmp_path))
+        ingest.ingest_pages(spark, not_pages, lookup, str(tmp_path))
 
 
 def test_loading_captures_again_or_in_parts(spark, tmp_path):
@@ -121,7 +122,8 @@ def test_one_page_through_the_command_line(spark, tmp_path):
     url = ad_url(1)
     data = write_folder(tmp_path / "data", fetched_pages=crawl_of(url), link_checks=[check(url, 200)])
     sheet = tmp_path / "sheet.csv"
-    sheet.write_text("sheet_row,url_string,location,state\n1,north.example.org,Town,NA\n2,north.example.org,,\n3,,x,y\n")
+    lines = ["sheet_row,url_string,location,state", "1,north.example.org,Town,NA", "2,north.example.org,,", "3,,x,y"]
+    sheet.write_text("\n".join(lines))
     captures, places, rejects, prep, finished, board = (str(tmp_path / f"table-{number}") for number in range(6))
     for command in [
         ["load-captures", "--pages", location(data, "fetched_pages"), "--output", captures],
@@ -169,7 +171,7 @@ def test_every_job_explains_its_options(job, capsys):
 
 def test_curating_adds_new_urls_once_and_never_changes_stored_ones(spark, small_dir, tmp_path):
     table = finished_table(spark, str(tmp_path))
-    seed_table(table, location(small_dir, "finished_history"))
+    upkeep.import_finished_history(spark, location(small_dir, "finished_history"), table.path)
     paths = location(small_dir, "prep_history"), location(small_dir, "stop_words"), table.path
     first = rows_of(curate.curate_history(spark, *paths, classifier=QUICK["classifier"]))
     assert_same_rows(without_guesses(first), without_guesses(run_sql(MERGED_SQL, small_dir)))
@@ -187,8 +189,8 @@ def test_refresh_resumes_after_a_stop_in_every_stage(spark, small_dir, tmp_path,
     def run(label):
         return refresh.full_refresh(spark, **refresh_inputs(small_dir), warehouse=str(tmp_path), label=label, **QUICK)
 
-    seed_table(prep_table(spark, str(tmp_path / "prep")), location(small_dir, "prep_history"))
-    seed_table(finished_table(spark, str(tmp_path / "finished")), location(small_dir, "finished_history"))
+    upkeep.import_prep_history(spark, location(small_dir, "prep_history"), str(tmp_path / "prep"))
+    upkeep.import_finished_history(spark, location(small_dir, "finished_history"), str(tmp_path / "finished"))
     for table in ("prep", "finished", "dashboard"):
         stop_before_commit(monkeypatch, table)
         with pytest.raises(InterruptedError):
@@ -198,7 +200,8 @@ def test_refresh_resumes_after_a_stop_in_every_stage(spark, small_dir, tmp_path,
     assert sorted(tmp_path.glob("[pf]*/commit_id=*")) == writes
 
     from_pages = plain_html.discovered_raw_listings(read_rows(small_dir, "fetched_pages"))
-    new = run_sql(ads.PREPARE_LISTINGS_SQL, small_dir) + run_sql(ads.PREPARE_LISTINGS_SQL, small_dir, raw_listings=from_pages)
+    new = run_sql(ads.PREPARE_LISTINGS_SQL, small_dir)
+    new += run_sql(ads.PREPARE_LISTINGS_SQL, small_dir, raw_listings=from_pages)
     prep = read_rows(small_dir, "prep_history") + [row | {"row_id": 10**9 + n} for n, row in enumerate(new)]
     merged = [
         row | {"condition": row["condition"] or "?"} if row["is_new"] else row
@@ -207,6 +210,8 @@ def test_refresh_resumes_after_a_stop_in_every_stage(spark, small_dir, tmp_path,
     expected = run_sql(dashboard.DASHBOARD_LISTINGS_SQL, small_dir, finished_history=merged)
     assert_same_rows(without_guesses(resumed), without_guesses(expected))
     assert_same_rows(run(None), resumed)
+    scores = Table(spark, str(tmp_path / "metrics"), MODEL_SCORE).read()
+    assert [row.listing_count for row in scores.collect()] == [len(resumed)] * 2
 
 
 def test_within_a_run_stored_rows_rank_before_raw_listings_and_those_before_pages(spark, tmp_path):
@@ -225,7 +230,7 @@ def test_within_a_run_stored_rows_rank_before_raw_listings_and_those_before_page
 
 def test_compaction_survives_a_stop_and_changes_no_listing(spark, small_dir, tmp_path, monkeypatch):
     table = finished_table(spark, str(tmp_path / "finished"))
-    seed_table(table, location(small_dir, "finished_history"))
+    upkeep.import_finished_history(spark, location(small_dir, "finished_history"), table.path)
     stop_before_commit(monkeypatch, "finished")
     with pytest.raises(InterruptedError):
         upkeep.compact_finished_history(spark, table.path)

@@ -43,7 +43,7 @@ def test_hrefs(html, expected):
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
-        ("<p> a <b>b</b><br>\n&lt;c&gt;&nbsp;</p>after", [" a b\n<c> "]),
+        ("<p> a <b>b</b><br>\n&lt;c&gt;&nbsp;</p>after", [" a b\n<c>\u00a0"]),
         ("<div><p>open</div>after", ["open"]),
         ("<p>one<p>two", ["onetwo", "two"]),
         ("<p>a</b></br>b</p>", ["ab"]),
@@ -51,7 +51,7 @@ def test_hrefs(html, expected):
         ("<p>a<!-- no --><script>no</script><style>no</style>b</p>", ["ab"]),
         ("<p>1 < 2 <3 &amp;amp; &<b></b>amp;</p>", ["1 < 2 <3 &amp; &amp;"]),
         ("<p>a<![if x]><?php ?>b<span", ["ab"]),
-        ("<p>&#" + "0" * 5_000 + "65;&#" + "9" * 5_000 + ";</p>", ["A�"]),
+        ("<p>&#" + "0" * 5_000 + "65;&#" + "9" * 5_000 + ";</p>", ["A\ufffd"]),
     ],
 )
 def test_text(html, expected):
@@ -65,7 +65,9 @@ def test_one_word_matches_any_class_but_two_words_must_be_exact():
     assert texts(html, "i", "id", "a") == []
 
 
-@pytest.mark.parametrize("piece", ["<a ", '<a x="', "<!--", "<script>", "<script ", "</b>", "<h2>", "<h2></b>", "<", "&#"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", '<a x="', "<!--", "<script>", "<script ", "</b>", "<h2>", "<h2></b>", "<", "&#"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     page = Page("<p>" + piece * 100_000)

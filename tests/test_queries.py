@@ -1,5 +1,7 @@
 """What holds for every query: it equals its SQL, has a plan that scales, and copes with no input."""
 
+import re
+
 import pytest
 
 from forecourt.queries.catalog import all_queries, sql_of
@@ -7,7 +9,8 @@ from tests.support import assert_same_rows, plan_of, rows_of, run_sql, settings
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# All pairs, Python row by row, and anything but partial aggregates gathered in one task.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Exchange SinglePartition.*\n(?!.*partial_)")
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -16,7 +19,7 @@ def test_query_equals_its_sql(spark, odd_dir, name):
     expected = run_sql(sql_of(QUERIES[name]), odd_dir)
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+    assert not UNSCALABLE.search(plan_of(result))
 
 
 @pytest.mark.parametrize("name", ["time_on_market", "daily_active_inventory", "stream_fetch_health", "clean_listings"])

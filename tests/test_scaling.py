@@ -1,6 +1,7 @@
 """The plans do what large inputs need: prune, reduce before shuffling, and spread hot keys."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def test_a_large_lookup_is_joined_evenly_and_completely(spark, lopsided, monkeyp
     with settings(spark, {BROADCAST_THRESHOLD: "-1", "spark.sql.adaptive.enabled": "false"}):
         joined = skew.lookup_join(lopsided, lookup, ["key"], how)
         assert_same_rows(joined, lopsided.join(lookup, "key", how))
-        sizes = [row["count"] for row in joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+        sizes = Counter(joined.select(F.spark_partition_id()).collect()).values()
     assert max(sizes) < 1.5 * sum(sizes) / 8
 
 

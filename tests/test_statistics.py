@@ -1,6 +1,5 @@
 """Fits and sketches, against exact computations in memory."""
 
-import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from statistics import fmean, mean, pvariance
