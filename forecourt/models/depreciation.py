@@ -1,9 +1,12 @@
 """What a model year and a thousand miles are worth, from moments gathered in one pass."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import ACTUAL_MILEAGE
+from forecourt.functions.aggregates import variance
 
 BASE_YEAR = 2000
 # Year and mileage count as one variable when less than this share of their spread is independent.
@@ -16,32 +19,24 @@ def depreciation_fit(listings: DataFrame) -> DataFrame:
     The ``intercept`` is the price of an unused car of the base year. All coefficients are null
     where the listings cannot tell year and mileage apart.
     """
-    cars = (
-        listings.where(F.col("odometer_imputation") == ACTUAL_MILEAGE)
-        .dropna(subset=["odometer", "generation"])
-        .select(
-            "generation",
-            (F.col("year").cast("double") - BASE_YEAR).alias("y"),
-            (F.col("odometer") / 1000).alias("m"),
-            F.col("price").alias("p"),
-        )
-    )
-    pairs = ("yy", "mm", "pp", "ym", "yp", "mp")
-    moments = cars.groupBy("generation").agg(
+    cars = listings.where(F.col("odometer_imputation") == ACTUAL_MILEAGE).dropna(subset=["odometer", "generation"])
+    variables = {
+        "year": F.col("year").cast("double") - BASE_YEAR,
+        "miles": F.col("odometer") / 1000,
+        "price": F.col("price"),
+    }
+    mean = {name: F.avg(value) for name, value in variables.items()}
+    spread = {name: variance(value) for name, value in variables.items()}
+    year_miles, year_price, miles_price = (F.covar_pop(*pair) for pair in combinations(variables.values(), 2))
+
+    determinant = spread["year"] * spread["miles"] - year_miles**2
+    if_unique = F.when(determinant > COLLINEAR_BELOW * spread["year"] * spread["miles"], determinant)
+    per_year = (year_price * spread["miles"] - miles_price * year_miles) / if_unique
+    per_miles = (miles_price * spread["year"] - year_price * year_miles) / if_unique
+    return cars.groupBy("generation").agg(
         F.count("*").alias("listings"),
-        *[F.avg(name).alias(name) for name in "ymp"],
-        *[F.covar_pop(*pair).alias(pair) for pair in pairs],
-    )
-    yy, mm, pp, ym, yp, mp = map(F.col, pairs)
-    determinant = yy * mm - ym * ym
-    is_unique = determinant > COLLINEAR_BELOW * yy * mm
-    per_year = F.when(is_unique, F.try_divide(yp * mm - mp * ym, determinant))
-    per_miles = F.when(is_unique, F.try_divide(mp * yy - yp * ym, determinant))
-    return moments.select(
-        "generation",
-        "listings",
-        (F.col("p") - per_year * F.col("y") - per_miles * F.col("m")).alias("intercept"),
+        (mean["price"] - per_year * mean["year"] - per_miles * mean["miles"]).alias("intercept"),
         per_year.alias("per_year"),
         per_miles.alias("per_1000_miles"),
-        F.try_divide(per_year * yp + per_miles * mp, pp).alias("r2"),
+        F.try_divide(per_year * year_price + per_miles * miles_price, spread["price"]).alias("r2"),
     )

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.aggregates import variance
 from forecourt.models.holdout import SEED
 from forecourt.models.training import training_layout
 from forecourt.sources.scratch import checkpoint, materialize
@@ -22,7 +23,7 @@ def market_segments(listings: DataFrame, segments: int = 6) -> DataFrame:
     cars = materialize(listings.select("url", *DIMENSIONS).dropna(), "cars")
     moments = cars.agg(
         F.count("*").alias("cars"),
-        *[F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("sd")).alias(name) for name in DIMENSIONS],
+        *[F.struct(F.avg(name).alias("mean"), F.sqrt(variance(name)).alias("sd")).alias(name) for name in DIMENSIONS],
     ).first()
     if moments.cars == 0:
         return cars.withColumn("segment", F.lit(0))

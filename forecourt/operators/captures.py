@@ -20,37 +20,33 @@ def html_bytes() -> Column:
     return F.sum(F.coalesce(F.octet_length("html"), F.lit(0))).alias("html_bytes")
 
 
-def judge_captures(pages: DataFrame, stored: DataFrame) -> DataFrame:
+def vet_captures(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """The captures that are not ``stored`` yet, each with its ``html_digest`` and a ``verdict``.
 
     Of equal pages for one url in one run, the one accepted earlier stays accepted; failing that,
-    the lowest ``fetch_id`` is. That is decided on digests, and the pages are joined to the outcome
-    by their unique id, so any number of copies spreads evenly.
+    the lowest ``fetch_id`` is. That is decided on digests, and only the ids of the repeats are
+    joined back to the pages, so any number of copies spreads evenly.
     """
     digested = pages.withColumn("html_digest", F.unhex(F.sha2("html", 256)))
     originals = (
         digested.groupBy(_CONTENT)
         .agg(F.min("fetch_id").alias("fetch_id"))
         .join(stored.where(F.col("verdict") == ACCEPTED).select(_CONTENT), _CONTENT, "left_anti")
-        .select("fetch_id", F.lit(True).alias("is_original"))
     )
+    repeats = pages.join(originals, "fetch_id", "left_anti").select("fetch_id", F.lit(True).alias("is_repeat"))
     verdict = (
         F.when(~F.col("kind").isin(*config.PAGE_KINDS), "bad_kind")
         .when(F.col("html").isNull(), "no_response")
-        .when(F.col("is_original").isNull(), "repeat")
+        .when(F.col("is_repeat"), "repeat")
         .otherwise(ACCEPTED)
     )
-    return (
-        digested.join(stored.select("fetch_id"), "fetch_id", "left_anti")
-        .join(originals, "fetch_id", "left")
-        .withColumn("verdict", verdict)
-        .drop("is_original")
-    )
+    new = digested.join(stored.select("fetch_id"), "fetch_id", "left_anti")
+    return lookup_join(new, repeats, ["fetch_id"], "left").withColumn("verdict", verdict).drop("is_repeat")
 
 
-def capture_ledger(judged: DataFrame) -> DataFrame:
+def capture_ledger(vetted: DataFrame) -> DataFrame:
     """The ``captures``, distinct ``urls`` and ``html_bytes`` of each run, kind and verdict."""
-    return judged.groupBy("run_id", "kind", "verdict").agg(
+    return vetted.groupBy("run_id", "kind", "verdict").agg(
         F.count("*").alias("captures"), F.count_distinct("url").alias("urls"), html_bytes()
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULT_RULES, PAGE_KINDS, Rules
 from forecourt.operators import captures, discovery, places
-from forecourt.operators.relational import in_runs
+from forecourt.operators.relational import in_runs, run_ids
 from forecourt.sources import schemas
 from forecourt.sources.csv import read_csv
 from forecourt.sources.readers import read_table
@@ -34,9 +34,11 @@ def load_page_captures(spark: SparkSession, pages: str, output: str) -> DataFram
     appear together. Captures that are already stored are skipped.
     """
     table = capture_table(spark, output)
-    judged = captures.judge_captures(read_table(spark, pages, schemas.FETCHED_PAGES), table.read())
+    arrived = read_table(spark, pages, schemas.FETCHED_PAGES)
+    same_runs = in_runs(table.read(), run_ids(arrived) if table.exists() else None)
+    vetted = captures.vet_captures(arrived, same_runs)
     folder_kind = F.when(F.col("kind").isin(*PAGE_KINDS), F.col("kind")).otherwise("other")
-    filed = judged.withColumns({"given_kind": F.col("kind"), "kind": folder_kind})
+    filed = vetted.withColumns({"given_kind": F.col("kind"), "kind": folder_kind})
     # Without this every task would write a small file to every folder. Large folders are split.
     table.append(filed.hint("rebalance", *table.partition_by))
     return captures.capture_ledger(table.read().withColumn("kind", F.col("given_kind")))

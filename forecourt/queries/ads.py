@@ -209,7 +209,7 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_FUNNEL_SQL = f"""
-    WITH judged AS (
+    WITH vetted AS (
         SELECT run_id, url, CASE
             WHEN NOT ({_names_model_sql("title")} OR {_names_model_sql("url")}) THEN 'other_model'
             WHEN year IS NULL THEN 'no_year'
@@ -221,7 +221,7 @@ INGEST_FUNNEL_SQL = f"""
             WHEN verdict <> 'valid' THEN verdict
             WHEN run_id > min(run_id) OVER (PARTITION BY url, verdict) THEN 'seen_before'
             ELSE 'kept' END AS outcome
-        FROM judged
+        FROM vetted
     )
     SELECT run_id, outcome, count(*) AS ads, count(*) / sum(count(*)) OVER (PARTITION BY run_id) AS share
     FROM outcomes GROUP BY run_id, outcome

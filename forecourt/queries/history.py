@@ -47,8 +47,8 @@ APPEND_PREP_HISTORY_SQL = f"""
 
 def validate_prep_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each observation's price, year, posting time and condition, and quarantine failures."""
-    judged = upkeep.validate_prep_history(spark, location(data_dir, "prep_history"), scratch_folder(spark, "validated"))
-    return judged.select("row_id", "url", F.col("dollars").alias("price"), "verdict")
+    vetted = upkeep.validate_prep_history(spark, location(data_dir, "prep_history"), scratch_folder(spark, "validated"))
+    return vetted.select("row_id", "url", F.col("dollars").alias("price"), "verdict")
 
 
 VALIDATE_PREP_HISTORY_SQL = f"SELECT row_id, url, {DOLLARS_SQL} AS price, {VERDICT_SQL} AS verdict FROM prep_history"

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import ACTUAL_MILEAGE, ESTIMATED_MILEAGE, NO, YES
+from forecourt.functions.aggregates import variance
 
 DASHBOARD_FILTERS = ("generation", "state", "condition", "transmission", "active_links")
 
@@ -58,7 +59,7 @@ def market_cube(listings: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS)
 def price_correlations(listings: DataFrame) -> DataFrame:
     """Pearson correlations of price, year and mileage, per generation and (null) over all."""
     correlations = [
-        F.try_divide(F.covar_pop(one, other), F.stddev_pop(one) * F.stddev_pop(other)).alias(f"{one}_{other}")
+        F.try_divide(F.covar_pop(one, other), F.sqrt(variance(one) * variance(other))).alias(f"{one}_{other}")
         for one, other in combinations(("price", "year", "odometer"), 2)
     ]
     return listings.dropna(subset=["odometer", "generation"]).rollup("generation").agg(_listings(), *correlations)

@@ -28,13 +28,13 @@ def ingest_funnel(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .otherwise(F.col("verdict"))
     )
     parsed = parse_ads(spread(raw, "url"), rules)
-    judged = with_verdict(parsed, rules).select("run_id", "url", verdict.alias("verdict")).distinct()
+    vetted = with_verdict(parsed, rules).select("run_id", "url", verdict.alias("verdict")).distinct()
     is_valid = F.col("verdict") == VALID
     first_valid_run = F.min(F.when(is_valid, F.col("run_id"))).over(Window.partitionBy("url"))
     is_repeat = F.col("run_id") > first_valid_run
     outcome = F.when(~is_valid, F.col("verdict")).when(is_repeat, "seen_before").otherwise("kept")
     return (
-        judged.withColumn("outcome", outcome)
+        vetted.withColumn("outcome", outcome)
         .groupBy("run_id", "outcome")
         .agg(F.count("*").alias("ads"))
         .withColumn("share", F.col("ads") / F.sum("ads").over(Window.partitionBy("run_id")))

@@ -12,7 +12,7 @@ from forecourt.sources.store import DELETED, KeyedTable, Table, is_table
 BY_RUN = ("run_id",)
 
 # ``kind`` names a folder, so an unknown one is filed as "other" and kept in ``given_kind``.
-JUDGED_CAPTURES = columns(
+VETTED_CAPTURES = columns(
     *schemas.FETCHED_PAGES, required("given_kind", TEXT), optional("html_digest", BYTES), required("verdict", TEXT)
 )
 STREAMED_PREP = columns(required("fetch_id", BIGINT), *schemas.PREPARED)
@@ -20,7 +20,7 @@ STREAMED_PREP = columns(required("fetch_id", BIGINT), *schemas.PREPARED)
 
 def capture_table(spark: SparkSession, path: str) -> Table:
     """Every loaded capture, by verdict, run and kind."""
-    return Table(spark, path, JUDGED_CAPTURES, ("verdict", "run_id", "kind"))
+    return Table(spark, path, VETTED_CAPTURES, ("verdict", "run_id", "kind"))
 
 
 def prep_table(spark: SparkSession, path: str) -> Table:
@@ -42,7 +42,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """All captures in the crawler's own files, or the accepted ones in a capture table."""
     if not is_table(spark, path):
         return read_table(spark, path, schemas.FETCHED_PAGES)
-    accepted = read_table(spark, path, JUDGED_CAPTURES).where(F.col("verdict") == ACCEPTED)
+    accepted = read_table(spark, path, VETTED_CAPTURES).where(F.col("verdict") == ACCEPTED)
     return accepted.select(schemas.FETCHED_PAGES.names)
 
 

@@ -250,9 +250,9 @@ def test_backfill_can_be_continued_with_later_runs(spark, small_dir, tmp_path):
 
 
 def test_validation_stores_every_row_unchanged_under_its_verdict(spark, odd_dir, tmp_path):
-    judged = upkeep.validate_prep_history(spark, location(odd_dir, "prep_history"), str(tmp_path))
-    assert_same_rows(judged.drop("dollars", "verdict"), read_rows(odd_dir, "prep_history"))
-    assert {"verdict=valid", "verdict=no_price"} <= {Path(path).parent.name for path in judged.inputFiles()}
+    vetted = upkeep.validate_prep_history(spark, location(odd_dir, "prep_history"), str(tmp_path))
+    assert_same_rows(vetted.drop("dollars", "verdict"), read_rows(odd_dir, "prep_history"))
+    assert {"verdict=valid", "verdict=no_price"} <= {Path(path).parent.name for path in vetted.inputFiles()}
 
 
 @pytest.mark.parametrize(

@@ -15,6 +15,7 @@ from forecourt.models.trimming import trimmed_year_mileage
 from forecourt.queries import links, market, texts
 from forecourt.queries.inputs import LISTINGS_SQL
 from forecourt.reports import sketches
+from forecourt.reports.market import price_correlations
 from tests.support import START, assert_same_rows, by_url, frame, listing, rows_of, run_sql
 
 
@@ -100,6 +101,22 @@ def test_depreciation_recovers_a_plane_and_declines_where_there_are_many(spark):
     assert set(fits.values()) == {(None, None, None, None)}
 
 
+def test_a_constant_stays_constant_when_its_rows_span_many_tasks(spark):
+    group = F.pmod(F.xxhash64("id"), F.lit(300))
+    cars = spark.range(60_000, numPartitions=7).select(
+        group.cast("string").alias("generation"),
+        (1_999 + group).cast("int").alias("year"),
+        F.col("id").alias("odometer"),
+        (F.col("id") % 977).alias("price"),
+        F.lit("Actual Mileage").alias("odometer_imputation"),
+    )
+    correlations = price_correlations(cars).where("generation IS NOT NULL").collect()
+    assert {(row.price_year, row.year_odometer) for row in correlations} == {(None, None)}
+    assert {row.per_year for row in depreciation_fit(cars).collect()} == {None}
+    one_price = cars.withColumns({"price": F.col("year"), "year": F.col("price")})
+    assert {row.r2 for row in depreciation_fit(one_price).collect()} == {None}
+
+
 def test_segments_are_tight_and_settled(spark, odd_dir, listings):
     rows = rows_of(market.market_segments(spark, odd_dir))
     assert sorted(row["url"] for row in rows) == sorted(row["url"] for row in listings if row["odometer"] is not None)
