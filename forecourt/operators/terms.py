@@ -51,14 +51,15 @@ def term_counts(documents: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def fit_vocabulary(training: DataFrame, documents: int) -> DataFrame:
-    """Each ``term`` of the ``training`` documents, with its frequency ``df`` and smoothed ``idf``."""
-    return (
-        term_occurrences(training.select(F.array_distinct("terms").alias("terms")))
-        .groupBy("term")
-        .agg(F.count("*").alias("df"))
-        .withColumn("idf", F.log((1 + documents) / (1 + F.col("df"))) + 1)
-    )
+def document_frequencies(documents: DataFrame) -> DataFrame:
+    """Each ``term`` with ``df``, the number of documents that hold it."""
+    once_each = documents.select(F.array_distinct("terms").alias("terms"))
+    return term_occurrences(once_each).groupBy("term").agg(F.count("*").alias("df"))
+
+
+def fit_vocabulary(training: DataFrame, size: int) -> DataFrame:
+    """Each ``term`` of the ``size`` training documents, with its frequency ``df`` and smoothed ``idf``."""
+    return document_frequencies(training).withColumn("idf", F.log((1 + size) / (1 + F.col("df"))) + 1)
 
 
 def tfidf_weights(documents: DataFrame, vocabulary: DataFrame, *carried: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -24,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def count_files(spark: SparkSession, folder: str, suffix: str) -> int:
     """How many entries of an existing folder have names that end in ``suffix``."""
     file_system, pattern = _locate(spark, f"{folder}/*{suffix}")

@@ -17,6 +17,8 @@ from forecourt.sources.schemas import BIGINT, BOOLEAN, check_schema, columns, re
 
 COMMIT_ID = "commit_id"
 DELETED = "deleted"
+# A table that is appended to often is considered for rewriting after every so many appends.
+COMPACT_AFTER = 32
 
 _MARKERS = "_commits"
 _APPEND = "append"
@@ -31,9 +33,7 @@ def is_table(spark: SparkSession, path: str) -> bool:
 class Table:
     """A table that is appended to or replaced as a whole. It is created by its first write."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -47,9 +47,7 @@ class Table:
         """Make ``rows`` the table's only content and return the id of the commit."""
         return self._commit(rows, _REPLACE)
 
-    def insert_missing(
-        self, rows: DataFrame, keys: Sequence[str], runs: Sequence[int] | None = None
-    ) -> int:
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], runs: Sequence[int] | None = None) -> int:
         """Append the rows whose ``keys`` are not stored yet, so that a replay adds nothing.
 
         Where ``run_id`` is a key, naming the ``runs`` of the rows spares reading all others.
@@ -85,6 +83,18 @@ class Table:
         start = max((number for number, action in commits if action == _REPLACE), default=0)
         return [self._folder(number) for number, _ in commits if number >= start]
 
+    def is_fragmented(self, after: int = COMPACT_AFTER) -> bool:
+        """Whether another ``after`` appends are complete and all together outweigh the write before them.
+
+        Rewriting only then means that a table has doubled since it was last rewritten, so all
+        rewrites together cost no more than twice what was appended.
+        """
+        folders = self.live_folders()
+        if len(folders) <= 1 or (len(folders) - 1) % after:
+            return False
+        first, *appended = (files.total_bytes(self.spark, folder) for folder in folders)
+        return sum(appended) >= first
+
     def obsolete_folders(self) -> list[str]:
         """Replaced and unfinished writes, which may be deleted while no job uses the table."""
         live = set(self.live_folders())
@@ -128,8 +138,8 @@ class KeyedTable:
     """A table with one row per key, for which an upsert costs only as much as its own rows.
 
     Upserts are appended and reading picks each key's winner: the row with the lowest
-    ``precedence`` value if that column is named, and otherwise the one written last. After
-    ``compact_after`` upserts the winners are rewritten, which keeps reading cheap.
+    ``precedence`` value if that column is named, and otherwise the one written last. Once the
+    table is fragmented the winners are rewritten, which keeps reading cheap.
     """
 
     def __init__(
@@ -140,7 +150,7 @@ class KeyedTable:
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
         precedence: str | None = None,
-        compact_after: int = 32,
+        compact_after: int = COMPACT_AFTER,
     ):
         self.log = Table(spark, path, columns(*schema, required(DELETED, BOOLEAN)), partition_by)
         self.keys = list(keys)
@@ -151,7 +161,7 @@ class KeyedTable:
         """Insert or update ``rows``, one per key; those matching ``delete_where`` withdraw theirs."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self.log.append(rows.withColumn(DELETED, deleted))
-        if len(self.log.live_folders()) > self.compact_after:
+        if self.log.is_fragmented(self.compact_after):
             self.compact()
 
     def read(self) -> DataFrame:

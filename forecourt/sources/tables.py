@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.config import ACCEPTED
 from forecourt.sources import schemas
-from forecourt.sources.readers import check_stored_schema, read_table, stored_schema
+from forecourt.sources.readers import read_table, stored_schema
 from forecourt.sources.schemas import BIGINT, BYTES, TEXT, columns, optional, required
 from forecourt.sources.store import DELETED, KeyedTable, Table, is_table
 
@@ -50,8 +50,8 @@ def read_prep(spark: SparkSession, path: str) -> DataFrame:
     """The observations in plain files or either prep table, with the columns that order them."""
     if not is_table(spark, path):
         return read_table(spark, path, schemas.PREP_HISTORY)
-    found = stored_schema(spark, path)
-    if found is not None and DELETED in found.names:
+    found = stored_schema(spark, path) or schemas.PREP_HISTORY
+    if DELETED in found.names:
         return streamed_prep_table(spark, path).read().withColumnRenamed("fetch_id", "row_id")
-    check_stored_schema(spark, path, schemas.PREP_HISTORY)
+    schemas.check_schema(found, schemas.PREP_HISTORY, path)
     return prep_table(spark, path).read_with_commits()

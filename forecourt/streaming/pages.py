@@ -71,6 +71,8 @@ def fetch_lag(spark: SparkSession, feed: Feed, events: str, output: str, rules:
         touched = so_far.where(F.col(COMMIT_ID) == commit).select(table.keys)
         lags = captures.fetch_lags(in_runs(so_far, run_ids(touched)))
         table.upsert(lags.join(touched.distinct(), table.keys))
+        if seen.is_fragmented():
+            seen.replace(seen.read().distinct())
 
     feed.drain(feed.read(spark, schemas.FETCHED_PAGES), store)
     return table.read()
