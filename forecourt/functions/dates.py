@@ -32,11 +32,6 @@ def month_name(date: Column) -> Column:
     return F.date_format(date, "MMMM")
 
 
-def period_number(instant: Column, seconds: int) -> Column:
-    """Which period of the given length, counted from the Unix epoch, holds ``instant``."""
-    return F.floor(F.unix_seconds(instant) / seconds)
-
-
 def utc_date(instant: Column) -> Column:
     """The date of ``instant`` in UTC."""
-    return F.date_from_unix_date(period_number(instant, SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from forecourt.models import holdout
 from forecourt.models.condition import label_counts
 from forecourt.operators.relational import small_table
-from forecourt.operators.skew import lookup_join
 from forecourt.operators.terms import fit_vocabulary, tfidf_weights
 from forecourt.sources.scratch import materialize
 
@@ -26,43 +25,33 @@ def naive_bayes_scores(documents: DataFrame) -> DataFrame:
     if not counts:
         return small_table(documents.sparkSession, [], _SCORES)
     trained_on = sum(counts.values())
-    columns = {label: f"label_{number}" for number, label in enumerate(counts)}
+    model = materialize(_term_masses(training, list(counts), trained_on), "naive-bayes")
+    masses = [F.col("masses")[number] for number in range(len(counts))]
+    smoothed_totals = model.agg(*[F.sum(mass + 1) for mass in masses]).first()
 
-    vocabulary = materialize(fit_vocabulary(training, trained_on), "vocabulary")
-    masses = materialize(
-        tfidf_weights(training, vocabulary, "condition")
-        .groupBy("term")
-        .agg(
-            *[
-                F.sum(F.when(F.col("condition") == label, F.col("weight")).otherwise(0.0)).alias(name)
-                for label, name in columns.items()
-            ]
-        ),
-        "term-masses",
-    )
-    totals = masses.agg(F.count("*").alias("terms"), *[F.sum(name).alias(name) for name in columns.values()]).first()
-
-    evidence = (
-        lookup_join(tfidf_weights(others, vocabulary), masses, ["term"])
-        .groupBy("url")
-        .agg(
-            *[
-                F.sum(F.col("weight") * F.log((F.col(name) + 1) / (F.lit(totals[name]) + totals.terms))).alias(name)
-                for name in columns.values()
-            ]
-        )
-    )
+    log_likelihoods = [
+        F.sum(F.col("weight") * F.log((mass + 1) / F.lit(total)))
+        for mass, total in zip(masses, smoothed_totals, strict=True)
+    ]
+    evidence = tfidf_weights(others, model).groupBy("url").agg(F.array(*log_likelihoods).alias("evidence"))
     scores = [
         F.struct(
             F.lit(label).alias("label"),
-            (F.coalesce(name, F.lit(0.0)) + math.log(counts[label] / trained_on)).alias("log_score"),
+            (F.coalesce(F.col("evidence")[number], F.lit(0.0)) + math.log(count / trained_on)).alias("log_score"),
         )
-        for label, name in columns.items()
+        for number, (label, count) in enumerate(counts.items())
     ]
     everyone = others.select("url").join(evidence, "url", "left")
     return _with_probability(everyone.select("url", F.inline(F.array(*scores))))
 
 
+def _term_masses(training: DataFrame, labels: list[str], size: int) -> DataFrame:
+    """Each ``term`` with its ``idf`` and its ``masses``: per label, the sum of its weights."""
+    masses = [F.sum(F.when(F.col("condition") == label, F.col("weight")).otherwise(0.0)) for label in labels]
+    weights = tfidf_weights(training, fit_vocabulary(training, size), "condition")
+    return weights.groupBy("term", "idf").agg(F.array(*masses).alias("masses"))
+
+
 def _with_probability(scores: DataFrame) -> DataFrame:
     # Measured from the best score, the exponentials cannot all underflow.
     per_url = Window.partitionBy("url")

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.operators.relational import collect_bounded, small_table
@@ -27,64 +27,79 @@ def regional_price_index(listings: DataFrame, penalty: float = 10.0) -> DataFram
 
     The ``penalty`` pulls levels with few listings toward 1.
     """
-    cells = materialize(_cells(listings), "price-cells")
+    cells = _cells(listings)
+    levels = _control_levels(cells)
+    cells = cells.withColumn("slots", _slots(levels))
+    locations = _locations(cells)
+    effects = _control_effects(cells, locations, len(levels), penalty)
+
+    controls = [(*level, effect) for level, effect in zip(levels, effects, strict=True)]
+    return (
+        _location_effects(locations, effects, penalty)
+        .unionByName(small_table(listings.sparkSession, controls, _EFFECTS))
+        .select("factor", "level", "listings", F.exp("effect").alias("price_index"))
+    )
+
+
+def _cells(listings: DataFrame) -> DataFrame:
+    """Per combination of levels: its ``listings``, and the ``excess`` of their log prices over the mean."""
+    cells = materialize(
+        listings.where(F.col("price") > 0)
+        .dropna(subset=["location", *CONTROLS])
+        .groupBy("location", *[F.col(name).cast("string").alias(name) for name in CONTROLS])
+        .agg(F.count("*").alias("listings"), F.sum(F.log("price")).alias("log_prices")),
+        "price-cells",
+    )
     mean = cells.agg(F.sum("log_prices") / F.sum("listings")).first()[0] or 0.0
-    cells = cells.withColumn("excess", F.col("log_prices") - mean * F.col("listings"))
-    sums = [F.sum("listings").alias("listings"), F.sum("excess").alias("excess")]
+    return cells.withColumn("excess", F.col("log_prices") - mean * F.col("listings"))
+
 
+def _pooled(cells: DataFrame, *keys: str) -> DataFrame:
+    return cells.groupBy(*keys).agg(F.sum("listings").alias("listings"), F.sum("excess").alias("excess"))
+
+
+def _control_levels(cells: DataFrame) -> list[Row]:
+    """Factor, level and listings of every control level. Its place in this list is its slot."""
     by_level = cells.unpivot(["listings"], list(CONTROLS), "factor", "level").groupBy("factor", "level")
-    levels = sorted(collect_bounded(by_level.agg(sums[0]), MAX_CONTROL_LEVELS, "control levels"))
+    return sorted(collect_bounded(by_level.sum("listings"), MAX_CONTROL_LEVELS, "control levels"))
+
+
+def _slots(levels: list[Row]) -> Column:
+    """The slots of a cell's control levels."""
     names = F.lit([f"{row.factor}={row.level}" for row in levels]).cast("array<string>")
-    slots = [F.array_position(names, F.concat(F.lit(f"{name}="), name)) - 1 for name in CONTROLS]
-    cells = cells.withColumn("slots", F.array(*slots))
-
-    combinations = cells.groupBy("slots").agg(*sums)
-    # A location's mix says how many of its listings have each control level.
-    locations = (
-        cells.withColumn("slot", F.explode_outer("slots"))
-        .groupBy("location", "slot")
-        .agg(*sums)
-        .groupBy("location")
-        .agg(
-            F.collect_list(F.struct("slot", "listings")).alias("mix"),
-            F.expr(f"sum(listings) div {len(CONTROLS)}").alias("listings"),
-            (F.sum("excess") / len(CONTROLS)).alias("excess"),
-        )
+    return F.array(*[F.array_position(names, F.concat(F.lit(f"{name}="), name)) - 1 for name in CONTROLS])
+
+
+def _locations(cells: DataFrame) -> DataFrame:
+    """Each location's ``listings`` and ``excess``, and its ``mix``: the listings in each slot."""
+    by_slot = _pooled(cells.withColumn("slot", F.explode_outer("slots")), "location", "slot")
+    return by_slot.groupBy("location").agg(
+        F.collect_list(F.struct("slot", "listings")).alias("mix"),
+        F.expr(f"sum(listings) div {len(CONTROLS)}").alias("listings"),
+        (F.sum("excess") / len(CONTROLS)).alias("excess"),
     )
-    effects = _control_effects(combinations, locations, len(levels), penalty)
 
-    by_slot = F.lit(effects).cast("array<double>")
+
+def _location_effects(locations: DataFrame, control_effects: list[float], penalty: float) -> DataFrame:
+    """A location's effect is the part of its excess that its mix of cars does not explain."""
+    by_slot = F.lit(control_effects).cast("array<double>")
     explained = F.aggregate(
         "mix", F.lit(0.0), lambda total, part: total + part["listings"] * F.get(by_slot, part["slot"].cast("int"))
     )
-    location_effects = locations.select(
+    return locations.select(
         F.lit("location").alias("factor"),
         F.col("location").alias("level"),
         "listings",
         ((F.col("excess") - explained) / (F.col("listings") + penalty)).alias("effect"),
     )
-    controls = [(*row, effect) for row, effect in zip(levels, effects, strict=True)]
-    return location_effects.unionByName(small_table(listings.sparkSession, controls, _EFFECTS)).select(
-        "factor", "level", "listings", F.exp("effect").alias("price_index")
-    )
-
-
-def _cells(listings: DataFrame) -> DataFrame:
-    """The number of listings and their summed log price for each combination of levels."""
-    return (
-        listings.where(F.col("price") > 0)
-        .dropna(subset=["location", *CONTROLS])
-        .groupBy("location", *[F.col(name).cast("string").alias(name) for name in CONTROLS])
-        .agg(F.count("*").alias("listings"), F.sum(F.log("price")).alias("log_prices"))
-    )
 
 
-def _control_effects(combinations: DataFrame, locations: DataFrame, size: int, penalty: float) -> list[float]:
+def _control_effects(cells: DataFrame, locations: DataFrame, size: int, penalty: float) -> list[float]:
     """Solve the normal equations of the control levels, less what the locations take over.
 
     Both parts are sums over sparse vectors ``x``: of ``weight * x x'`` and of ``target * x``.
     """
-    own = combinations.select(
+    own = _pooled(cells, "slots").select(
         "slots",
         F.array_repeat(F.lit(1).cast("long"), len(CONTROLS)).alias("values"),
         F.col("listings").cast("double").alias("weight"),

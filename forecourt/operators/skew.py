@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ MAX_ROWS_PER_KEY = 50_000
 # Any key but the hottest so many holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
+SLICES = 2_048
 # Less input than this is quicker to work through in one task than to shuffle.
 MIN_BYTES_TO_SPREAD = 500_000
 
@@ -22,14 +24,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of a modest input in few files, ahead of costly work on each row.
 
     Such files are often one row group each, which one task must read. Larger inputs are left alone.
+    Naming a ``unique_key`` saves the sort that Spark needs to deal rows out repeatably.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_modest = MIN_BYTES_TO_SPREAD < estimated_bytes(rows) < cores * _sql_settings(rows).filesMaxPartitionBytes()
-    return rows.repartition(cores, by) if is_modest and 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *unique_key) if is_modest and 0 < len(rows.inputFiles()) < cores else rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -56,7 +59,7 @@ def lookup_join(
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
     """Deal each hot key's rows into piles, and copy only that key's lookup row to every pile."""
     piles = F.least(F.ceil(F.col("count") / MAX_ROWS_PER_KEY), F.lit(MAX_SALTS))
-    hottest = _hot_keys(rows, keys, MAX_ROWS_PER_KEY, MAX_HOT_KEYS).select(*keys, piles.alias("_piles"))
+    hottest = _hot_keys(rows, keys, MAX_HOT_KEYS).select(*keys, piles.alias("_piles"))
     # Stored, so that both sides see the same list. It has at most MAX_HOT_KEYS rows.
     hot = F.broadcast(materialize(hottest, "hot-keys"))
     count = F.coalesce("_piles", F.lit(1))
@@ -65,20 +68,29 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     return dealt.drop("_piles").join(copied.drop("_piles"), [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_test(rows: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_KEY) -> Column:
-    """A test that is true at least for every value of ``key`` with more than ``max_rows`` rows.
+def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that one task can take, and those of hot keys if there are any.
 
-    If there are too many such values to list, it is true for all.
+    If there are too many hot keys to list, all keys are treated as hot.
     """
-    hot = [row[key] for row in _hot_keys(rows, [key], max_rows, MAX_HOT_KEYS + 1).collect()]
-    if len(hot) > MAX_HOT_KEYS:
-        return F.lit(True)
-    return F.col(key).isin(hot) if hot else F.lit(False)
+    hot = [row[key] for row in _hot_keys(rows, [key], MAX_HOT_KEYS + 1).collect()]
+    if not hot:
+        return rows, None
+    is_hot = F.col(key).isin(hot) if len(hot) <= MAX_HOT_KEYS else F.lit(True)
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def with_slice(rows: DataFrame, position: Column) -> DataFrame:
+    """Add ``slice``, which cuts the range of a number into stretches with about equally many rows."""
+    cutter = QuantileDiscretizer(numBuckets=SLICES, relativeError=0.2 / SLICES, inputCol="_position", outputCol="slice")
+    placed = rows.withColumn("_position", position)
+    return cutter.fit(placed).transform(placed).withColumn("slice", F.col("slice").cast("int")).drop("_position")
 
 
 def _sql_settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], max_rows: int, limit: int) -> DataFrame:
-    return rows.groupBy(keys).count().where(F.col("count") > max_rows).orderBy(F.col("count").desc()).limit(limit)
+def _hot_keys(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    hot = rows.groupBy(keys).count().where(F.col("count") > MAX_ROWS_PER_KEY)
+    return hot.orderBy(F.col("count").desc()).limit(limit)

@@ -63,10 +63,12 @@ def fit_vocabulary(training: DataFrame, size: int) -> DataFrame:
 
 
 def tfidf_weights(documents: DataFrame, vocabulary: DataFrame, *carried: str) -> DataFrame:
-    """The ``weight`` of each known term in each document, scaled to unit length per document."""
+    """The term counts that ``vocabulary`` knows, with its columns and a ``weight``.
+
+    The weights of one document have unit length.
+    """
     # With a broadcast vocabulary, one shuffle of whole documents serves counting and scaling.
     counts = term_counts(documents.repartition("url"), *carried)
     raw = F.col("occurrences") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("url")))
-    known = lookup_join(counts, vocabulary, ["term"])
-    return known.select("url", *carried, "term", "df", (raw / length).alias("weight"))
+    return lookup_join(counts, vocabulary, ["term"]).withColumn("weight", raw / length)

@@ -1,21 +1,20 @@
 """When each ad was online, according to the log of link checks.
 
 Following an ad through time takes a window over its checks, and an ad that serves as a health
-probe can own a third of the log. Such ads are cut into slices of time first. Each slice is
-condensed by itself, and only a row or two per slice meet in one task.
+probe can own a third of the log. Such ads are first cut into slices of time that hold equally many
+checks. Each is condensed by itself, and only a row or two per slice meet in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import HTTP_NOT_FOUND, HTTP_OK
-from forecourt.functions.dates import period_number, utc_date
+from forecourt.functions.dates import utc_date
 from forecourt.functions.fields import link_label
-from forecourt.operators.skew import MAX_ROWS_PER_KEY, hot_key_test
-
-SLICE_SECONDS = 600
+from forecourt.operators.skew import split_hot_keys, with_slice
+from forecourt.sources.scratch import materialize
 
 
 def decisive(checks: DataFrame) -> DataFrame:
@@ -23,26 +22,25 @@ def decisive(checks: DataFrame) -> DataFrame:
     return checks.where(F.col("status").isin(HTTP_OK, HTTP_NOT_FOUND))
 
 
-def link_spells(checks: DataFrame, max_checks: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def link_spells(checks: DataFrame) -> DataFrame:
     """Each ad's unbroken periods of being online or gone, numbered from 1.
 
-    ``ended_at`` is the start of the next spell. Ads with more than ``max_checks`` are sliced.
+    ``ended_at`` is the start of the next spell.
     """
-    ordinary, sliced = _split_by_load(checks, max_checks)
-    spells = _spells(ordinary, ["url"]).unionByName(_stitch(_spells(sliced, ["url", "slice"])))
     label = link_label(F.col("status")).alias("active_links")
+    spells = _per_ad(checks, _spells, _stitch)
     return spells.select("url", "spell", label, "first_checked", "last_checked", "ended_at", "checks")
 
 
-def final_states(checks: DataFrame, max_checks: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def final_states(checks: DataFrame) -> DataFrame:
     """Whether each ad is ``gone`` for good, and ``end_at``: since when, or when it was last seen."""
-    ordinary, sliced = _split_by_load(checks, max_checks)
-    moments = [
-        F.when(F.col("status") == HTTP_OK, F.col("checked_at")).alias("online_at"),
-        F.when(F.col("status") == HTTP_NOT_FOUND, F.col("checked_at")).alias("gone_at"),
-    ]
-    per_slice = _ending(sliced.select("url", "slice", *moments), ["url", "slice"]).drop("slice")
-    return _ending(ordinary.select("url", *moments), ["url"]).unionByName(_ending(per_slice, ["url"])).select(
+
+    def of_checks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        online_at = F.when(F.col("status") == HTTP_OK, F.col("checked_at"))
+        gone_at = F.when(F.col("status") == HTTP_NOT_FOUND, F.col("checked_at"))
+        return _ending(rows.withColumns({"online_at": online_at, "gone_at": gone_at}), keys)
+
+    return _per_ad(checks, of_checks, lambda slices: _ending(slices, ["url"])).select(
         "url",
         F.col("gone_at").isNotNull().alias("gone"),
         F.coalesce("gone_at", "online_at").alias("end_at"),
@@ -66,18 +64,26 @@ def online_periods(checks: DataFrame, trusted_days: int) -> DataFrame:
     return daily.withColumn("days", F.least(until_next, F.lit(trusted_days))).where("online").drop("online")
 
 
-def _split_by_load(checks: DataFrame, max_checks: int) -> tuple[DataFrame, DataFrame]:
-    """One decisive check per url and instant: for ordinary ads, and for hot ones with a ``slice``."""
+def _per_ad(
+    checks: DataFrame,
+    condense: Callable[[DataFrame, Sequence[str]], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``condense`` the checks of each ad; those of a hot ad per slice, and then ``combine`` the slices.
+
+    Only one decisive check per ad and instant counts, and "gone" wins a tie.
+    """
 
     def per_instant(rows: DataFrame) -> DataFrame:
         return rows.groupBy("url", "checked_at").agg(F.max("status").alias("status"))
 
-    counted = decisive(checks)
-    is_hot = hot_key_test(counted, "url", max_checks)
-    # One shuffle by url serves this grouping and every later step on ordinary ads.
-    ordinary = per_instant(counted.where(~is_hot).repartition("url"))
-    hot = per_instant(counted.where(is_hot))
-    return ordinary, hot.withColumn("slice", period_number(F.col("checked_at"), SLICE_SECONDS))
+    ordinary, hot = split_hot_keys(decisive(checks), "url")
+    # One shuffle by url serves every step on ordinary ads.
+    result = condense(per_instant(ordinary.repartition("url")), ["url"])
+    if hot is None:
+        return result
+    sliced = with_slice(materialize(per_instant(hot), "hot-checks"), F.unix_micros("checked_at"))
+    return result.unionByName(combine(materialize(condense(sliced, ["url", "slice"]), "slices")))
 
 
 def _spells(checks: DataFrame, keys: Sequence[str]) -> DataFrame:

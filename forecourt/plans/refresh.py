@@ -25,6 +25,7 @@ def full_refresh(
     checks: str,
     stop_words: str,
     warehouse: str,
+    *,
     raw: str | None = None,
     prep_history: str | None = None,
     finished_history: str | None = None,

@@ -72,7 +72,8 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's terms weighted by TF-IDF, fitted on the training listings only."""
     documents = materialize(_documents(spark, data_dir), "documents")
     training = holdout.in_role(documents, holdout.TRAIN)
-    return terms.tfidf_weights(documents, terms.fit_vocabulary(training, training.count()))
+    vocabulary = terms.fit_vocabulary(training, training.count())
+    return terms.tfidf_weights(documents, vocabulary).select("url", "term", "df", "weight")
 
 
 TFIDF_WEIGHTS_SQL = f"""

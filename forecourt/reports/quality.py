@@ -27,7 +27,7 @@ def ingest_funnel(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .when(F.col("year").isNull(), "no_year")
         .otherwise(F.col("verdict"))
     )
-    parsed = parse_ads(spread(raw, "url"), rules)
+    parsed = parse_ads(spread(raw), rules)
     vetted = with_verdict(parsed, rules).select("run_id", "url", verdict.alias("verdict")).distinct()
     is_valid = F.col("verdict") == VALID
     first_valid_run = F.min(F.when(is_valid, F.col("run_id"))).over(Window.partitionBy("url"))
@@ -95,7 +95,7 @@ def mileage_text_accuracy(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
     Each ad counts once, with its first stated mileage. A guess is ``close`` within 5%.
     """
-    stated = parse_ads(spread(raw, "url"), rules).where(F.col("stated_miles") > 0)
+    stated = parse_ads(spread(raw), rules).where(F.col("stated_miles") > 0)
     body, error = F.col("post_text"), F.col("error")
     miss = F.abs(scale_mileage(text_mileage(body, rules), rules) - F.col("odometer"))
     return (

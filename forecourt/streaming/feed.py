@@ -50,7 +50,7 @@ class Feed:
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> Feed:
     """Lay out an existing table as arrivals in ``folder``, to catch a streaming job up on it.
 
-    The feed delivers them in ``batches`` batches, or in more if the table is large, each with
+    The feed delivers them in about ``batches`` batches, or more if the table is large, each with
     enough files to keep the cluster busy.
     """
     spark, arrivals = rows.sparkSession, f"{folder}/arrivals"

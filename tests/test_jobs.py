@@ -13,8 +13,9 @@ from forecourt.queries import ads, dashboard, history
 from forecourt.queries.inputs import LISTINGS_SQL, location
 from forecourt.sources import files
 from forecourt.sources.schemas import DASHBOARD, MODEL_SCORE, SchemaError
-from forecourt.sources.store import Table
+from forecourt.sources.store import KeyedTable, Table
 from forecourt.sources.tables import finished_table, prep_table
+from forecourt.streaming.listings import PRICE_DROPS
 from tests import plain_html
 from tests.support import (
     ad_url,
@@ -162,6 +163,25 @@ def test_one_page_through_the_command_line(spark, tmp_path):
     ]
 
 
+def test_a_stream_with_its_own_rules_through_the_command_line(spark, tmp_path, capsys):
+    for run_id, price in enumerate(["$900", "$500"]):
+        write_file(tmp_path / "in" / f"{run_id}.parquet", "raw_listings", [raw_ad("a", run_id=run_id, price=price)])
+    (tmp_path / "rules").write_text('{"price_bounds": [100, 1000]}')
+    paths = {"folder": "in", "checkpoint": "progress", "rules": "rules", "output": "drops"}
+    options = [f"--{name}={tmp_path / path}" for name, path in paths.items()]
+    cli.main(["stream-price-drops", *options, "--files-per-batch=1", "--percent=40"])
+    assert KeyedTable(spark, str(tmp_path / "drops"), PRICE_DROPS, ["url"]).read().collect() == [("a", 0, 900, 1, 500)]
+    cli.main(["folders", "--table", str(tmp_path / "drops")])
+    assert capsys.readouterr().out.splitlines() == [f"live {tmp_path}/drops/commit_id={number}" for number in (1, 2)]
+
+
+def test_a_query_through_the_command_line(spark, small_dir, tmp_path):
+    cli.main(["query", "--name", "run_churn", "--data-dir", small_dir, "--output", str(tmp_path / "churn")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "churn")), run_sql(history.RUN_CHURN_SQL, small_dir))
+    with pytest.raises(SystemExit, match="choose from: .*run_churn"):
+        cli.main(["query", "--name", "churn", "--data-dir", small_dir])
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_its_options(job, capsys):
     with pytest.raises(SystemExit) as stop:

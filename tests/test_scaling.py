@@ -10,7 +10,7 @@ from forecourt.operators import skew
 from forecourt.operators.relational import TooManyRowsError, collect_bounded
 from forecourt.queries import ads, crawl, dashboard, history, market
 from forecourt.queries.catalog import all_queries
-from tests.support import assert_same_rows, plan_of, rows_of, settings
+from tests.support import assert_same_rows, plan_of, raw_ad, rows_of, settings, write_file
 
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -41,6 +41,13 @@ def test_a_small_summary_of_a_large_table_is_measured_and_broadcast(spark, lopsi
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_one_file_of_copies_is_spread_over_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_BYTES_TO_SPREAD", 0)
+    cores = spark.sparkContext.defaultParallelism
+    copies = spark.read.parquet(write_file(tmp_path / "ads.parquet", "raw_listings", [raw_ad("a")] * 100 * cores))
+    assert list(Counter(skew.spread(copies).select(F.spark_partition_id()).collect()).values()) == [100] * cores
+
+
 @pytest.mark.parametrize(
     "name",
     [

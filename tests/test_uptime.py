@@ -47,22 +47,35 @@ def spells(checks):
     return found
 
 
-@pytest.mark.parametrize("max_checks", [0, 100, 10_000])
-def test_spells(spark, checks, spells, max_checks):
-    assert_same_rows(uptime.link_spells(frame(spark, "link_checks", checks), max_checks), spells)
+LIMITS = {
+    "no ad is hot": {},
+    "some are hot": {"MAX_ROWS_PER_KEY": 100, "SLICES": 40},
+    "all are hot, in few slices": {"MAX_ROWS_PER_KEY": 0, "SLICES": 5},
+    "more slices than checks": {"MAX_ROWS_PER_KEY": 0},
+    "too many are hot to list": {"MAX_ROWS_PER_KEY": 100, "MAX_HOT_KEYS": 1, "SLICES": 100},
+}
 
 
-@pytest.mark.parametrize("max_checks", [0, 100, 10_000])
-def test_final_states(spark, checks, spells, max_checks):
+@pytest.fixture(params=LIMITS, autouse=True)
+def limits(request, monkeypatch):
+    for name, value in LIMITS[request.param].items():
+        monkeypatch.setattr(skew, name, value)
+
+
+def test_spells(spark, checks, spells):
+    assert_same_rows(uptime.link_spells(frame(spark, "link_checks", checks)), spells)
+
+
+def test_final_states(spark, checks, spells):
     expected = [
         {"url": last["url"], "gone": gone, "end_at": last["first_checked" if gone else "last_checked"]}
         for last in spells
         if last["ended_at"] is None
         for gone in [last["active_links"] == "Inactive Link"]
     ]
-    assert_same_rows(uptime.final_states(frame(spark, "link_checks", checks), max_checks), expected)
+    assert_same_rows(uptime.final_states(frame(spark, "link_checks", checks)), expected)
 
 
-def test_more_busy_ads_than_can_be_listed(spark, checks, spells, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    assert_same_rows(uptime.link_spells(frame(spark, "link_checks", checks), max_checks=100), spells)
+def test_many_copies_of_one_check(spark):
+    found = uptime.link_spells(frame(spark, "link_checks", [check("probe", 200)] * 500))
+    assert found.select("spell", "checks", "ended_at").collect() == [(1, 1, None)]
