@@ -13,7 +13,7 @@ from forecourt.sources.csv import read_csv
 from forecourt.sources.readers import read_table
 from forecourt.sources.schemas import BIGINT, BOOLEAN, INT, TEXT, columns, optional, required
 from forecourt.sources.store import Table
-from forecourt.sources.tables import BY_RUN, capture_table, read_pages
+from forecourt.sources.tables import BY_RUN, capture_table
 
 PLACES = columns(
     required("url_string", TEXT),
@@ -61,5 +61,7 @@ def queue_missing_pages(
 ) -> DataFrame:
     """Replace the queue of discovered ads that the crawler has yet to capture, and return it."""
     table = Table(spark, output, REFETCH_QUEUE, BY_RUN)
-    table.replace(discovery.missing_pages(in_runs(read_pages(spark, pages), runs), rules))
+    # Quarantined captures were attempts too, so all are read.
+    requests = in_runs(read_table(spark, pages, schemas.FETCHED_PAGES), runs)
+    table.replace(discovery.missing_pages(requests, rules))
     return table.read()

@@ -13,7 +13,7 @@ from forecourt.operators.places import with_place
 from forecourt.operators.preparation import is_usable, parse_ads
 from forecourt.operators.relational import in_runs, run_ids
 from forecourt.sources import schemas
-from forecourt.sources.readers import read_table
+from forecourt.sources.readers import check_stored_schema, read_table
 from forecourt.sources.schemas import BIGINT, INSTANT, RUN_ID, TEXT, URL, columns, optional, required
 from forecourt.sources.store import COMMIT_ID, KeyedTable, Table
 from forecourt.sources.tables import BY_RUN, streamed_prep_table
@@ -35,9 +35,11 @@ def incremental_ingest(
 
     The capture with the lowest ``fetch_id`` decides, whenever it arrives. One that yields no
     observation is stored as a withdrawal, so that it still outranks later captures. The table is the
-    only state, and a batch never reads it.
+    only state, and a batch never reads it. Curation can read it, but batch ingestion cannot share it.
     """
     table = streamed_prep_table(spark, prep)
+    if table.log.exists():
+        check_stored_schema(spark, prep, table.log.schema)
     sheet = read_table(spark, lookup, schemas.CITY_LOOKUP)
 
     def store(pages: DataFrame) -> None:

@@ -119,6 +119,14 @@ def test_loading_captures_again_or_in_parts(spark, tmp_path):
     ]
 
 
+def test_the_queue_counts_quarantined_captures_as_attempts(spark, tmp_path):
+    failures = [page(20 + number, "listing", ad_url(1), None, status=None) for number in range(2)]
+    arrived = write_file(tmp_path / "pages.parquet", "fetched_pages", crawl_of(ad_url(1))[:2] + failures)
+    loading.load_page_captures(spark, arrived, str(tmp_path / "captures"))
+    queue = loading.queue_missing_pages(spark, str(tmp_path / "captures"), str(tmp_path / "queue"))
+    assert queue.collect() == [(1, ad_url(1), 2, None)]
+
+
 def test_one_page_through_the_command_line(spark, tmp_path):
     url = ad_url(1)
     data = write_folder(tmp_path / "data", fetched_pages=crawl_of(url), link_checks=[check(url, 200)])

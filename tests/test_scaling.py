@@ -70,6 +70,17 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, small_dir, mo
         assert_same_rows(query(spark, small_dir), expected)
 
 
+@pytest.mark.parametrize("query", [market.same_car_groups, market.market_segments])
+def test_an_iterative_result_needs_nothing_that_an_executor_held(spark, small_dir, query):
+    result = query(spark, small_dir)
+    before = rows_of(result)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    assert_same_rows(result, before)
+
+
 def test_what_must_be_small_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "labels")) == 3
     with pytest.raises(TooManyRowsError, match="at most 3 labels"):

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt.models.price import ForestSettings, fit_forest
+from forecourt.plans.upkeep import import_prep_history
 from forecourt.queries import streams
-from forecourt.queries.inputs import load
+from forecourt.queries.inputs import load, location
 from forecourt.sources import files, schemas
 from forecourt.sources.tables import read_prep
 from forecourt.streaming import listings, pages, scoring
@@ -88,6 +89,12 @@ def test_the_lowest_capture_decides_even_if_it_is_late_or_yields_nothing(spark,
     assert by_url(read_prep(spark, output), "price") == {"a": "$2,000"}
 
 
+def test_a_table_of_batch_ingestion_is_refused(spark, small_dir, feed, output):
+    import_prep_history(spark, location(small_dir, "prep_history"), output)
+    with pytest.raises(schemas.SchemaError, match="fetch_id"):
+        pages.incremental_ingest(spark, feed, location(small_dir, "city_lookup"), output)
+
+
 def test_a_late_search_page_changes_which_capture_counts(spark, feed, deliver, output, tmp_path):
     url = ad_url(1)
 
