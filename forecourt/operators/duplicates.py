@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.config import ACTUAL_MILEAGE
 from forecourt.functions.fields import phone_number
 from forecourt.operators.skew import lookup_join
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, release
 
 
 def same_car_groups(listings: DataFrame) -> DataFrame:
@@ -18,13 +18,15 @@ def same_car_groups(listings: DataFrame) -> DataFrame:
     """
     clues = materialize(_clues(listings), "clues")
     marked = clues.where(F.col("clue").isNotNull())
-    leaders = marked.groupBy("clue").agg(F.min("url").alias("leader"))
+    leaders = marked.groupBy("clue").agg(F.min("url").alias("leader"), F.count("*").alias("count"))
+    leaders = materialize(leaders, "leaders")
     pointers = materialize(
-        lookup_join(marked, leaders, ["clue"])
+        lookup_join(marked, leaders, ["clue"], counts=leaders)
         .groupBy("url")
         .agg(F.min("leader").alias("low"), F.max("leader").alias("high")),
         "pointers",
     )
+    release(leaders)
     roots = connected_components(pointers.where(F.col("low") != F.col("high")).select("high", "low"))
     cars = lookup_join(pointers, roots.withColumnRenamed("node", "low"), ["low"], "left").select(
         "url", F.coalesce("root", "low").alias("car_url")
@@ -54,26 +56,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct(), "edges")
     while not _are_stars(edges):
-        edges = materialize(_large_star(edges), "edges")
-        edges = materialize(_small_star(edges), "edges")
+        for rewire in (_large_star, _small_star):
+            lowest = materialize(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")), "lowest")
+            rewired = materialize(rewire(edges, lowest), "edges")
+            release(edges, lowest)
+            edges = rewired
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _lowest_neighbours(edges: DataFrame, named: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(named)).agg(F.min("low").alias("lowest"))
+def _with_lowest(edges: DataFrame, lowest: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` neighbour of one ``end`` of each edge; null if it has no lower one."""
+    ends = edges.withColumn("node", F.col(end))
+    return lookup_join(ends, lowest, ["node"], "left", F.struct("high", "low"), ends.groupBy("node").count())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Let every edge skip ahead to the lowest neighbour of its lower end."""
-    ahead = lookup_join(edges, _lowest_neighbours(edges, "low"), ["low"], "left", spread_by="high")
-    return ahead.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    return _with_lowest(edges, lowest, "low").select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the lowest of them."""
-    tied = lookup_join(edges, _lowest_neighbours(edges, "high"), ["high"], spread_by="low")
     source = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return tied.select(source.alias("high"), F.col("lowest").alias("low")).distinct()
+    return _with_lowest(edges, lowest, "high").select(source.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import is_materialized, materialize
 
 # A key with more rows than this is hot, and is spread over several tasks.
 MAX_ROWS_PER_KEY = 50_000
@@ -41,27 +41,42 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "url"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Column | str = "url",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` of any size that has one row per key.
+    """Join ``rows``, which are computed once, to a ``lookup`` of any size that has one row per key.
 
     A lookup within the broadcast threshold is broadcast, and ``rows`` stay where they are. Spark
     takes a summary of a large table to be large, so one that seems too big is stored and measured.
     If it really is, the join is salted; ``spread_by`` must differ among the rows of a hot key.
+
+    Hot keys are taken from ``counts``, the ``count`` of rows for each key. Without it, ``rows`` are
+    stored and counted.
     """
-    if not fits_broadcast(lookup):
+    if not fits_broadcast(lookup) and not is_materialized(lookup):
         lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how, spread_by)
+    if counts is None:
+        rows = rows if is_materialized(rows) else materialize(rows, "rows")
+        counts = rows.groupBy(*keys).count()
+    return _salted_join(rows, lookup, list(keys), how, spread_by, counts)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Column | str, counts: DataFrame
+) -> DataFrame:
     """Deal each hot key's rows into piles, and copy only that key's lookup row to every pile."""
     piles = F.least(F.ceil(F.col("count") / MAX_ROWS_PER_KEY), F.lit(MAX_SALTS))
-    hottest = _hot_keys(rows, keys, MAX_HOT_KEYS).select(*keys, piles.alias("_piles"))
-    # Stored, so that both sides see the same list. It has at most MAX_HOT_KEYS rows.
-    hot = F.broadcast(materialize(hottest, "hot-keys"))
+    # Fetched, so that both sides see the same list. It has at most MAX_HOT_KEYS rows.
+    hottest = _hot_keys(counts, MAX_HOT_KEYS).select(*keys, piles.alias("_piles")).toArrow()
+    if not hottest.num_rows:
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hottest))
     count = F.coalesce("_piles", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), count))
     copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
@@ -73,7 +88,7 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | No
 
     If there are too many hot keys to list, all keys are treated as hot.
     """
-    hot = [row[key] for row in _hot_keys(rows, [key], MAX_HOT_KEYS + 1).collect()]
+    hot = [row[key] for row in _hot_keys(rows.groupBy(key).count(), MAX_HOT_KEYS + 1).collect()]
     if not hot:
         return rows, None
     is_hot = F.col(key).isin(hot) if len(hot) <= MAX_HOT_KEYS else F.lit(True)
@@ -91,6 +106,5 @@ def _sql_settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    hot = rows.groupBy(keys).count().where(F.col("count") > MAX_ROWS_PER_KEY)
-    return hot.orderBy(F.col("count").desc()).limit(limit)
+def _hot_keys(counts: DataFrame, limit: int) -> DataFrame:
+    return counts.where(F.col("count") > MAX_ROWS_PER_KEY).orderBy(F.col("count").desc()).limit(limit)

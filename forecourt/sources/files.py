@@ -5,6 +5,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has created. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -53,7 +56,25 @@ def create_marker(spark: SparkSession, path: str) -> None:
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent``; it is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    create_folder(spark, path)
+    create_own_folder(spark, path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return path
+
+
+def create_own_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that ``remove_own_folder`` may remove again. Fails if the path is taken."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    create_folder(spark, path)
+    _own_folders.add(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process created it, and tell whether it did."""
+    if path not in _own_folders:
+        return False
+    _own_folders.remove(path)
+    file_system, location = _locate(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    return file_system.delete(location, True)

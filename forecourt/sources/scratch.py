@@ -2,6 +2,7 @@
 
 import tempfile
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from forecourt.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -20,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return f"file:{Path(tempfile.gettempdir()).as_posix()}"
 
@@ -37,9 +40,23 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     and tells Spark the true size, on which it bases the choice to broadcast.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, purpose)
+    frame.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def is_materialized(frame: DataFrame) -> bool:
+    """Whether ``frame`` is a result of ``materialize``, and so cheap to read again."""
+    return frame in _folders
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files behind results of ``materialize`` that nothing will read again."""
+    for frame in frames:
+        if is_materialized(frame):
+            files.remove_own_folder(frame.sparkSession, _folders.pop(frame))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
