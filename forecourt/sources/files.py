@@ -56,17 +56,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent``; it is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    create_own_folder(spark, path)
+    claim_folder(spark, path)
+    create_folder(spark, path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return path
 
 
-def create_own_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that ``remove_own_folder`` may remove again. Fails if the path is taken."""
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Note that this process is about to create a folder, and so may remove it. Fails if the path is taken."""
     if exists(spark, path):
         raise FileExistsError(path)
-    create_folder(spark, path)
     _own_folders.add(path)
 
 
@@ -78,3 +78,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     file_system.cancelDeleteOnExit(location)
     return file_system.delete(location, True)
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into ``folder``, keeping its name and content."""
+    create_folder(spark, folder)
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"cannot move {path} into {folder}")

@@ -1,6 +1,9 @@
 """Intermediate results in storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -11,6 +14,7 @@ from forecourt.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +48,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     frame.write.parquet(f"{folder}/rows")
     stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
     _folders[stored] = folder
+    _temporary.get([]).append(stored)
     return stored
 
 
@@ -59,6 +64,17 @@ def release(*frames: DataFrame) -> None:
             files.remove_own_folder(frame.sparkSession, _folders.pop(frame))
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Release all that is materialized within, for a step whose own result is written elsewhere."""
+    token = _temporary.set([])
+    try:
+        yield
+    finally:
+        release(*_temporary.get())
+        _temporary.reset(token)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage of ``frame`` in shared storage, keeping its partitions and their order."""
     spark = frame.sparkSession

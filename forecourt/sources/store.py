@@ -1,8 +1,9 @@
 """Parquet tables whose writes appear whole or not at all.
 
 Every write goes to a new folder, ``commit_id=N``, and counts only once a marker file for it is in
-``_commits``. Nothing is overwritten or removed, so a job can stop at any point, can replace the
-table it is reading, and never disturbs other readers. A table has one writer at a time.
+``_commits``. A job can thus stop at any point, and can replace the table it is reading. After each
+write the table's folder shows only live rows, so any tool can read it as plain files. A table has one
+writer at a time.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ DELETED = "deleted"
 COMPACT_AFTER = 32
 
 _MARKERS = "_commits"
+_SUPERSEDED = "_superseded"
 _APPEND = "append"
 _REPLACE = "replace"
 
@@ -62,7 +64,7 @@ class Table:
         return bool(self.live_folders())
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the result."""
+        """The table as it is now; later appends do not change the result."""
         return self.read_with_commits().drop(COMMIT_ID)
 
     def read_with_commits(self) -> DataFrame:
@@ -96,10 +98,20 @@ class Table:
         return sum(appended) >= first
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced and unfinished writes, which may be deleted while no job uses the table."""
+        """Replaced and unfinished writes that are still stored, which may be deleted while no job writes."""
+        aside = f"{self.path}/{_SUPERSEDED}"
+        return [*(f"{aside}/{name}" for name in sorted(files.list_names(self.spark, aside))), *self._dead_folders()]
+
+    def _dead_folders(self) -> list[str]:
         live = set(self.live_folders())
         return [folder for folder in map(self._folder, self._attempts()) if folder not in live]
 
+    def _retire_dead_folders(self) -> None:
+        """Remove those that this process wrote. Others are kept, in a folder that readers skip."""
+        for folder in self._dead_folders():
+            if not files.remove_own_folder(self.spark, folder):
+                files.move_into(self.spark, folder, f"{self.path}/{_SUPERSEDED}")
+
     @property
     def _marker_folder(self) -> str:
         return f"{self.path}/{_MARKERS}"
@@ -121,10 +133,12 @@ class Table:
         check_schema(rows.schema, self.schema, f"rows for {self.path}")
         number = max(self._attempts(), default=0) + 1
         files.create_folder(self.spark, self._marker_folder)
+        files.claim_folder(self.spark, self._folder(number))
         self._save(rows.to(self.schema.toNullable()), self._folder(number))
         # On an object store, writing no rows may leave no folder to read.
         files.create_folder(self.spark, self._folder(number))
         files.create_marker(self.spark, f"{self._marker_folder}/{number}.{action}")
+        self._retire_dead_folders()
         return number
 
     def _save(self, rows: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
 """Row builders and comparisons. Every ad, url and phone number in the tests is made up."""
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -25,6 +26,10 @@ def ad_url(number: int | str, host: str = "north.example.org") -> str:
     return f"https://{host}/cto/d/car/{number}.html"
 
 
+def is_held_out(url: str) -> bool:
+    return int(hashlib.md5(f"42:{url}".encode()).hexdigest()[:8], 16) % 100 < 20
+
+
 def page(fetch_id: int, kind: str, url: str, html: str | None, **changes: object) -> dict:
     row = {"fetch_id": fetch_id, "run_id": 1, "kind": kind, "url": url, "fetched_at": START, "status": 200}
     return row | {"html": html} | changes
