@@ -41,7 +41,7 @@ def vet_captures(pages: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     new = digested.join(stored.select("fetch_id"), "fetch_id", "left_anti")
-    return lookup_join(new, repeats, ["fetch_id"], "left").withColumn("verdict", verdict).drop("is_repeat")
+    return new.join(repeats, "fetch_id", "left").withColumn("verdict", verdict).drop("is_repeat")
 
 
 def capture_ledger(vetted: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.plans.score import save_price_model
 from forecourt.queries.ads import DOLLARS_SQL, VERDICT_SQL
 from forecourt.queries.history import PLAUSIBLE_OBSERVATIONS_SQL
-from forecourt.queries.inputs import CURRENT_CHECKS_SQL, load, location
+from forecourt.queries.inputs import CURRENT_CHECKS_SQL, TABLES, location
 from forecourt.sources.scratch import scratch_folder
 from forecourt.streaming import listings, pages, scoring
-from forecourt.streaming.feed import Feed, replay
+from forecourt.streaming.feed import Feed, catch_up
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    return replay(load(spark, data_dir, table), scratch_folder(spark, "feed"))
+    return catch_up(spark, location(data_dir, table), TABLES[table], scratch_folder(spark, "feed"))
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.sources import files
-from forecourt.sources.readers import check_stored_schema
+from forecourt.sources.readers import check_stored_schema, read_table
+from forecourt.sources.scratch import temporary_results
 
 FILES_PER_BATCH = 1_000
 # A replayed file smaller than this costs more to open than its own task saves.
@@ -34,9 +35,14 @@ class Feed:
         The next call continues from there. A batch that was cut short is passed again, so storing
         it twice must do no harm.
         """
+
+        def store_batch(batch: DataFrame, _: int) -> None:
+            with temporary_results():
+                store(batch)
+
         query = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, _: store(batch))
+            .foreachBatch(store_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
@@ -47,6 +53,17 @@ class Feed:
             query.stop()
 
 
+def catch_up(spark: SparkSession, table: str, schema: StructType, folder: str, batches: int = 3) -> Feed:
+    """A feed of an existing ``table`` that keeps its progress in ``folder``.
+
+    A folder of several files is streamed where it lies. Anything else is first laid out by ``replay``.
+    """
+    stored = files.count_files(spark, table, ".parquet")
+    if stored < 2:
+        return replay(read_table(spark, table, schema), folder, batches)
+    return Feed(table, f"{folder}/progress", min(math.ceil(stored / batches), FILES_PER_BATCH))
+
+
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> Feed:
     """Lay out an existing table as arrivals in ``folder``, to catch a streaming job up on it.
 

@@ -12,9 +12,11 @@ from forecourt.operators.extraction import extract_listings
 from forecourt.operators.places import with_place
 from forecourt.operators.preparation import is_usable, parse_ads
 from forecourt.operators.relational import in_runs, run_ids
+from forecourt.operators.skew import lookup_join
 from forecourt.sources import schemas
 from forecourt.sources.readers import check_stored_schema, read_table
 from forecourt.sources.schemas import BIGINT, INSTANT, RUN_ID, TEXT, URL, columns, optional, required
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import COMMIT_ID, KeyedTable, Table
 from forecourt.sources.tables import BY_RUN, streamed_prep_table
 from forecourt.streaming.feed import Feed
@@ -62,7 +64,7 @@ def fetch_lag(spark: SparkSession, feed: Feed, events: str, output: str, rules:
 
     A late search page can move ``found_at`` back and so make an earlier capture count. All links and
     captures are therefore kept in the table ``events``, and each batch works out the ads it touches
-    again, reading only their runs.
+    again, from their own events alone.
     """
     seen = Table(spark, events, CRAWL_EVENTS, BY_RUN)
     table = KeyedTable(spark, output, FETCH_LAGS, ["run_id", "url"])
@@ -70,9 +72,10 @@ def fetch_lag(spark: SparkSession, feed: Feed, events: str, output: str, rules:
     def store(pages: DataFrame) -> None:
         commit = seen.append(captures.crawl_events(pages, rules))
         so_far = seen.read_with_commits()
-        touched = so_far.where(F.col(COMMIT_ID) == commit).select(table.keys)
-        lags = captures.fetch_lags(in_runs(so_far, run_ids(touched)))
-        table.upsert(lags.join(touched.distinct(), table.keys))
+        touched = materialize(so_far.where(F.col(COMMIT_ID) == commit).select(table.keys).distinct(), "touched")
+        of_runs, moment = in_runs(so_far, run_ids(touched)), F.coalesce("captured_at", "found_at")
+        own = lookup_join(of_runs, touched, table.keys, "left_semi", moment, of_runs.groupBy(table.keys).count())
+        table.upsert(captures.fetch_lags(materialize(own, "events")))
         if seen.is_fragmented():
             seen.replace(seen.read().distinct())
 

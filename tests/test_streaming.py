@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt.models.price import ForestSettings, fit_forest
+from forecourt.operators import captures
 from forecourt.plans.upkeep import import_prep_history
 from forecourt.queries import streams
 from forecourt.queries.inputs import load, location
 from forecourt.sources import files, schemas
 from forecourt.sources.tables import read_prep
 from forecourt.streaming import listings, pages, scoring
-from forecourt.streaming.feed import Feed, replay
+from forecourt.streaming.feed import Feed, catch_up, replay
 from tests.support import (
     ad_url,
     assert_same_rows,
@@ -111,6 +112,22 @@ def test_a_late_search_page_changes_which_capture_counts(spark, feed, deliver, o
     assert arrive(search(hours=0)) == {url: None}
 
 
+def test_a_batch_aggregates_only_the_events_of_its_own_ads(spark, feed, deliver, output, tmp_path, monkeypatch):
+    fetch_lags, sizes = captures.fetch_lags, []
+    monkeypatch.setattr(captures, "fetch_lags", lambda events: sizes.append(events.count()) or fetch_lags(events))
+    for url in map(ad_url, range(10)):
+        deliver("fetched_pages", [page(1, "search", "anywhere", search_html(url)), page(2, "listing", url, "")])
+    assert pages.fetch_lag(spark, feed, str(tmp_path / "events"), output).count() == 10
+    assert sizes == [2] * 10
+
+
+def test_a_folder_of_several_files_is_streamed_where_it_lies(spark, feed, deliver, output):
+    for run_id in range(6):
+        deliver("raw_listings", [raw_ad("a", run_id=run_id)])
+    assert catch_up(spark, feed.folder, schemas.RAW_LISTINGS, output) == Feed(feed.folder, f"{output}/progress", 2)
+    assert not Path(output).exists()
+
+
 def test_an_ad_joins_and_leaves_the_watch_list(spark, feed, deliver, output):
     def arrive(*sightings):
         deliver("raw_listings", [raw_ad("a", run_id=run_id, price=price) for run_id, price in sightings])
