@@ -1,55 +1,53 @@
 """Multinomial naive Bayes over TF-IDF weights, a second opinion on a car's condition.
 
-The model is a table with a row per term, so its vocabulary can be of any size.
+The model is a table with a row per term, which lists only the labels that the term was seen with.
 """
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.models import holdout
-from forecourt.models.condition import label_counts
-from forecourt.operators.relational import small_table
 from forecourt.operators.terms import fit_vocabulary, tfidf_weights
 from forecourt.sources.scratch import materialize
 
-_SCORES = "url string, label string, log_score double, probability double"
-
 
 def naive_bayes_scores(documents: DataFrame) -> DataFrame:
     """The ``log_score`` and ``probability`` of every ``label`` for each document not trained on."""
-    training = holdout.in_role(documents, holdout.TRAIN)
+    training = holdout.in_role(documents, holdout.TRAIN).withColumnRenamed("condition", "label")
     others = holdout.in_role(documents, holdout.TEST, holdout.PREDICT)
-    counts = label_counts(training)
-    if not counts:
-        return small_table(documents.sparkSession, [], _SCORES)
-    trained_on = sum(counts.values())
-    model = materialize(_term_masses(training, list(counts), trained_on), "naive-bayes")
-    masses = [F.col("masses")[number] for number in range(len(counts))]
-    smoothed_totals = model.agg(*[F.sum(mass + 1) for mass in masses]).first()
-
-    log_likelihoods = [
-        F.sum(F.col("weight") * F.log((mass + 1) / F.lit(total)))
-        for mass, total in zip(masses, smoothed_totals, strict=True)
-    ]
-    evidence = tfidf_weights(others, model).groupBy("url").agg(F.array(*log_likelihoods).alias("evidence"))
-    scores = [
-        F.struct(
-            F.lit(label).alias("label"),
-            (F.coalesce(F.col("evidence")[number], F.lit(0.0)) + math.log(count / trained_on)).alias("log_score"),
-        )
-        for number, (label, count) in enumerate(counts.items())
-    ]
-    everyone = others.select("url").join(evidence, "url", "left")
-    return _with_probability(everyone.select("url", F.inline(F.array(*scores))))
-
-
-def _term_masses(training: DataFrame, labels: list[str], size: int) -> DataFrame:
-    """Each ``term`` with its ``idf`` and its ``masses``: per label, the sum of its weights."""
-    masses = [F.sum(F.when(F.col("condition") == label, F.col("weight")).otherwise(0.0)) for label in labels]
-    weights = tfidf_weights(training, fit_vocabulary(training, size), "condition")
-    return weights.groupBy("term", "idf").agg(F.array(*masses).alias("masses"))
+    trained_on = training.count()
+    model = materialize(_term_masses(training, trained_on), "naive-bayes")
+
+    # Every known term has a first label, where its weight is counted toward the text's total.
+    weighted = tfidf_weights(others, model).select("url", "weight", F.posexplode("masses").alias("place", "seen"))
+    gains = weighted.groupBy("url", "seen.label").agg(
+        F.sum(F.col("weight") * F.log1p("seen.mass")).alias("gain"),
+        F.sum(F.when(F.col("place") == 0, F.col("weight"))).alias("weight"),
+    )
+    evidence = gains.groupBy("url").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "gain"))).alias("gains"), F.sum("weight").alias("weight")
+    )
+    # The result has a row per document and label, so the list of labels is small beside it.
+    labels = _label_totals(training, model, trained_on).agg(F.collect_list(F.struct("*"))).scalar()
+    everyone = others.select("url").join(evidence, "url", "left").withColumn("labels", labels)
+    likelihood = F.coalesce(F.try_element_at("gains", "label"), F.lit(0.0)) - F.col("weight") * F.log("total")
+    score = (F.log("prior") + F.coalesce(likelihood, F.lit(0.0))).alias("log_score")
+    return _with_probability(everyone.select("*", F.inline("labels")).select("url", "label", score))
+
+
+def _term_masses(training: DataFrame, size: int) -> DataFrame:
+    """Each ``term`` with its ``idf`` and its ``masses``: per ``label``, the sum of its weights."""
+    weights = tfidf_weights(training, fit_vocabulary(training, size), "label")
+    masses = weights.groupBy("term", "idf", "label").agg(F.sum("weight").alias("mass"))
+    return masses.groupBy("term", "idf").agg(F.collect_list(F.struct("label", "mass")).alias("masses"))
+
+
+def _label_totals(training: DataFrame, model: DataFrame, size: int) -> DataFrame:
+    """Each ``label`` with its ``prior``, and the ``total`` of its masses once 1 is added for every term."""
+    masses = model.select(F.inline("masses")).groupBy("label").agg(F.sum("mass").alias("mass"))
+    total = F.coalesce("mass", F.lit(0.0)) + model.count()
+    counted = training.groupBy("label").count().join(masses, "label", "left")
+    return counted.select("label", (F.col("count") / size).alias("prior"), total.alias("total"))
 
 
 def _with_probability(scores: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 This is a ridge regression of log price on four factors. No listing has two locations, so those
 can be eliminated from the normal equations one by one, on the executors, however many there are.
 What remains is a small system over the levels of the other three factors, which is solved exactly.
+
+Garbled text can give those factors more levels than a small system holds. The rarest then stay in a
+table, and their effects and the exact solution for all others are improved in turn until they settle.
 """
 
 from collections.abc import Iterator
@@ -12,13 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.operators.relational import collect_bounded, small_table
-from forecourt.sources.scratch import materialize
+from forecourt.operators.relational import small_table
+from forecourt.operators.skew import lookup_join
+from forecourt.sources.scratch import materialize, release
 
 CONTROLS = ("year", "condition", "title_status")
 # Together the control factors have a few dozen levels; the system to solve is that many squared.
-MAX_CONTROL_LEVELS = 2_000
+DENSE_LEVELS = 1_000
+TOLERANCE = 1e-10
 
+_CELL = ["location", *CONTROLS]
+_LEVEL = ["factor", "level"]
 _EFFECTS = "factor string, level string, listings bigint, effect double"
 
 
@@ -29,16 +36,58 @@ def regional_price_index(listings: DataFrame, penalty: float = 10.0) -> DataFram
     """
     cells = _cells(listings)
     levels = _control_levels(cells)
-    cells = cells.withColumn("slots", _slots(levels))
-    locations = _locations(cells)
-    effects = _control_effects(cells, locations, len(levels), penalty)
+    rest = cells = cells.withColumn("slots", _slots(levels))
+    rare = _rare_levels(cells, len(levels)).groupBy(_LEVEL).agg(F.sum("listings").alias("listings"))
+    rare, step = rare.withColumn("effect", F.lit(0.0)), float(len(levels) == DENSE_LEVELS)
+    while True:
+        locations = _locations(rest)
+        effects = _control_effects(rest, locations, len(levels), penalty)
+        of_locations = _location_effects(locations, [*effects, 0.0], penalty)
+        if step < TOLERANCE:
+            break
+        improved = _improve_rare_effects(rare, _residuals(rest, of_locations, [*effects, 0.0]), len(levels), penalty)
+        release(rare, rest)
+        rare, rest = improved, _without_rare_effects(cells, improved, len(levels))
+        step = rare.agg(F.max(F.abs("step"))).first()[0] or 0.0
 
     controls = [(*level, effect) for level, effect in zip(levels, effects, strict=True)]
-    return (
-        _location_effects(locations, effects, penalty)
-        .unionByName(small_table(listings.sparkSession, controls, _EFFECTS))
-        .select("factor", "level", "listings", F.exp("effect").alias("price_index"))
-    )
+    of_controls = small_table(listings.sparkSession, controls, _EFFECTS)
+    everything = of_locations.unionByName(of_controls).unionByName(rare.select(of_controls.columns))
+    return everything.select("factor", "level", "listings", F.exp("effect").alias("price_index"))
+
+
+def _rare_levels(cells: DataFrame, spare_slot: int) -> DataFrame:
+    """Each cell once for each ``factor`` whose ``level`` is rare, and how many ``rare_levels`` it has."""
+    named = [
+        F.when(F.col("slots")[place] == spare_slot, F.struct(F.lit(name).alias("factor"), F.col(name).alias("level")))
+        for place, name in enumerate(CONTROLS)
+    ]
+    own = F.array_compact(F.array(*named))
+    return cells.select("*", F.size(own).alias("rare_levels"), F.inline(own))
+
+
+def _residuals(cells: DataFrame, of_locations: DataFrame, by_slot: list[float]) -> DataFrame:
+    """Take the effects of location and slots out of each cell's ``excess``."""
+    by_location = of_locations.select(F.col("level").alias("location"), "effect")
+    located = lookup_join(cells, by_location, ["location"], spread_by=F.struct(*CONTROLS))
+    fitted = F.aggregate("slots", "effect", lambda total, slot: total + F.get(F.lit(by_slot), slot.cast("int")))
+    return located.withColumn("excess", F.col("excess") - F.col("listings") * fitted).drop("effect")
+
+
+def _improve_rare_effects(rare: DataFrame, residuals: DataFrame, spare_slot: int, penalty: float) -> DataFrame:
+    """Move every rare effect one ``step``, shortened where levels share a cell so that they cannot overshoot."""
+    weight = F.sum(F.col("listings") * F.col("rare_levels")).alias("weight")
+    sums = _rare_levels(residuals, spare_slot).groupBy(_LEVEL).agg(F.sum("excess").alias("excess"), weight)
+    step = (F.col("excess") - penalty * F.col("effect")) / (F.col("weight") + penalty)
+    moved = rare.join(sums, _LEVEL).withColumns({"step": step, "effect": F.col("effect") + step})
+    return materialize(moved.drop("excess", "weight"), "rare-levels")
+
+
+def _without_rare_effects(cells: DataFrame, rare: DataFrame, spare_slot: int) -> DataFrame:
+    own = lookup_join(_rare_levels(cells, spare_slot), rare.select(*_LEVEL, "effect"), _LEVEL, spread_by="location")
+    offsets = own.groupBy(_CELL).agg(F.sum(F.col("listings") * F.col("effect")).alias("offset"))
+    rest = F.col("excess") - F.coalesce("offset", F.lit(0.0))
+    return materialize(cells.join(offsets, _CELL, "left").withColumn("excess", rest).drop("offset"), "price-cells")
 
 
 def _cells(listings: DataFrame) -> DataFrame:
@@ -59,15 +108,16 @@ def _pooled(cells: DataFrame, *keys: str) -> DataFrame:
 
 
 def _control_levels(cells: DataFrame) -> list[Row]:
-    """Factor, level and listings of every control level. Its place in this list is its slot."""
-    by_level = cells.unpivot(["listings"], list(CONTROLS), "factor", "level").groupBy("factor", "level")
-    return sorted(collect_bounded(by_level.sum("listings"), MAX_CONTROL_LEVELS, "control levels"))
+    """Factor, level and listings of the commonest control levels. A level's place in this list is its slot."""
+    by_level = cells.unpivot(["listings"], list(CONTROLS), *_LEVEL).groupBy(_LEVEL)
+    return by_level.agg(F.sum("listings").alias("total")).orderBy(F.desc("total"), *_LEVEL).limit(DENSE_LEVELS).collect()
 
 
 def _slots(levels: list[Row]) -> Column:
-    """The slots of a cell's control levels."""
+    """The slots of a cell's control levels. Rare levels share a spare one after the last."""
     names = F.lit([f"{row.factor}={row.level}" for row in levels]).cast("array<string>")
-    return F.array(*[F.array_position(names, F.concat(F.lit(f"{name}="), name)) - 1 for name in CONTROLS])
+    places = [F.array_position(names, F.concat(F.lit(f"{name}="), name)) for name in CONTROLS]
+    return F.array(*[F.pmod(place - 1, F.lit(len(levels) + 1)) for place in places])
 
 
 def _locations(cells: DataFrame) -> DataFrame:
@@ -109,9 +159,9 @@ def _control_effects(cells: DataFrame, locations: DataFrame, size: int, penalty:
     taken_over = locations.select("mix.slot", "mix.listings", shrinkage, shrinkage * F.col("excess"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size + 1))
+        total = np.zeros((size + 1, size + 2))
         for batch in batches:
-            vectors = np.zeros((batch.num_rows, size))
+            vectors = np.zeros((batch.num_rows, size + 1))
             vectors[batch["slots"].value_parent_indices(), batch["slots"].flatten()] = batch["values"].flatten()
             total[:, :-1] += (vectors.T * batch["weight"].to_numpy()) @ vectors
             total[:, -1] += vectors.T @ batch["target"].to_numpy()
@@ -120,6 +170,6 @@ def _control_effects(cells: DataFrame, locations: DataFrame, size: int, penalty:
 
     summed = own.union(taken_over).mapInArrow(add_up, "entry bigint, value double").groupBy("entry").sum("value")
     entries, values = (column.to_numpy() for column in summed.toArrow().columns)
-    system = np.zeros((size, size + 1))
+    system = np.zeros((size + 1, size + 2))
     system.flat[entries] = values
-    return np.linalg.solve(system[:, :-1] + penalty * np.eye(size), system[:, -1]).tolist()
+    return np.linalg.solve(system[:size, :size] + penalty * np.eye(size), system[:size, -1]).tolist()

@@ -1,5 +1,7 @@
 """Market segments: k-means clusters of listings by year, mileage and price."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ from forecourt.models.holdout import SEED
 from forecourt.models.training import training_layout
 from forecourt.sources.scratch import checkpoint, materialize
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = ("year", "odometer", "price")
 MIN_ROWS_PER_TASK = 25_000
 MAX_STARTS = 10
@@ -52,4 +56,6 @@ def _fit_best(training: DataFrame, segments: int, spread: float) -> KMeansModel:
         is_full = filled == segments or filled == training.distinct().limit(segments).count()
         if is_full and cost <= spread / 2:
             break
+    else:
+        log.warning("none of %d starts filled all segments and explained half the spread; using the best", MAX_STARTS)
     return min(fits)[-1]

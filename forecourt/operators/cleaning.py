@@ -79,10 +79,10 @@ def first_valid(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return first_per_key(valid(observations, rules), ["url"], arrival_order(observations))
 
 
-def mileage_readings(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def mileage_readings(observations: DataFrame, rules: Rules = DEFAULT_RULES, *carried: str) -> DataFrame:
     """Run, year and odometer of plausible observations, and a ``digest`` that their repeats share."""
     digest = fields.fingerprint(*OBSERVATION.names).alias("digest")
-    return plausible(observations, rules).select("run_id", "year", "odometer", digest)
+    return plausible(observations, rules).select("run_id", "year", "odometer", digest, *carried)
 
 
 def mileage_totals(readings: DataFrame, *keys: str) -> DataFrame:
@@ -110,10 +110,14 @@ def filled_odometer(mean: str) -> Column:
     return F.when(F.col("odometer") != 0, F.col("odometer")).otherwise(F.col(mean))
 
 
-def clean_listings(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One valid row per url, with mileage filled, the date named and categories recoded."""
+def clean_listings(observations: DataFrame, rules: Rules = DEFAULT_RULES, means: DataFrame | None = None) -> DataFrame:
+    """One valid row per url, with mileage filled, the date named and categories recoded.
+
+    Mileage comes from ``means``, by default the ``mean_odometer_by_year`` of these observations.
+    """
+    means = mean_odometer_by_year(observations, rules) if means is None else means
     # At most one row per year within the year bounds, however large the history.
-    means = F.broadcast(mean_odometer_by_year(observations, rules).select("year", "mean_odometer"))
+    means = F.broadcast(means.select("year", "mean_odometer"))
     listings = with_calendar(first_valid(observations, rules)).join(means, "year", "left")
     return listings.withColumns(
         {
@@ -127,6 +131,11 @@ def clean_listings(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     ).select(CLEANED_COLUMNS)
 
 
+def with_hardtop(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``hardtop_desc``, whether the seller's text mentions a hardtop."""
+    return listings.withColumn("hardtop_desc", fields.hardtop_flag(F.col("post_text"), rules))
+
+
 def running_mean_odometer(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per year and run with a new reading: ``mean_odometer`` as known then, and ``latest_mean``."""
     first_readings = (

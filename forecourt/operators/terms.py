@@ -71,4 +71,7 @@ def tfidf_weights(documents: DataFrame, vocabulary: DataFrame, *carried: str) ->
     counts = term_counts(documents.repartition("url"), *carried)
     raw = F.col("occurrences") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("url")))
-    return lookup_join(counts, vocabulary, ["term"]).withColumn("weight", raw / length)
+    # A term's idf tells its share of the documents, so hot terms are known without counting them again.
+    holders = F.exp(1 - F.col("idf")) * documents.select(F.count("*")).scalar()
+    expected = vocabulary.select("term", holders.alias("count"))
+    return lookup_join(counts, vocabulary, ["term"], counts=expected).withColumn("weight", raw / length)

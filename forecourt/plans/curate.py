@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULT_RULES, Rules
-from forecourt.functions.fields import hardtop_flag
-from forecourt.models import condition
+from forecourt.models import condition, holdout
 from forecourt.models.condition import DEFAULT_CLASSIFIER, ClassifierSettings, ConditionModel
-from forecourt.operators.cleaning import clean_listings
+from forecourt.operators.cleaning import clean_listings, with_hardtop
 from forecourt.operators.history import first_listings
 from forecourt.sources import schemas
 from forecourt.sources.readers import read_table
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, temporary_results
 from forecourt.sources.store import COMMIT_ID
 from forecourt.sources.tables import finished_table, read_prep
 
@@ -29,13 +28,16 @@ def curate_history(
     The classifier learns from the whole history. Stored listings never change, so running again
     adds nothing. Returns one row per stored url; ``is_new`` marks those that this call added.
     """
-    cleaned = clean_listings(read_prep(spark, prep), rules)
-    stop_list = read_table(spark, stop_words, schemas.STOP_WORDS)
-    documents = materialize(condition.as_documents(cleaned, stop_list), "cleaned")
-    model = condition.fit_condition_model(documents, classifier)
-
-    table = finished_table(spark, finished)
-    commit = table.insert_missing(finish_listings(documents, model, rules), ["url"])
+    table, stop_list = finished_table(spark, finished), read_table(spark, stop_words, schemas.STOP_WORDS)
+    stored = table.read().select("url", F.lit(True).alias("is_stored")).distinct()
+    cleaned = holdout.with_roles(clean_listings(read_prep(spark, prep), rules)).join(stored, "url", "left")
+    is_new = F.col("is_stored").isNull()
+    with temporary_results():
+        needed = materialize(cleaned.where(is_new | (F.col("condition_role") == holdout.TRAIN)), "cleaned")
+        # Terms are worked out only where they are used: for training, and for new ads without a condition.
+        documents = condition.as_documents(needed, stop_list)
+        model = condition.fit_condition_model(documents, classifier)
+        commit = table.append(finish_listings(documents.where(is_new), model, rules))
     return first_listings(table.read_with_commits()).select(
         *schemas.LISTING.names, (F.col(COMMIT_ID) == commit).alias("is_new")
     )
@@ -43,5 +45,4 @@ def curate_history(
 
 def finish_listings(documents: DataFrame, model: ConditionModel, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Complete cleaned listings with what their text reveals: the condition and a hardtop."""
-    flagged = documents.withColumn("hardtop_desc", hardtop_flag(F.col("post_text"), rules))
-    return condition.impute_condition(flagged, model).select(schemas.FINISHED_HISTORY.names)
+    return condition.impute_condition(with_hardtop(documents, rules), model).select(schemas.FINISHED_HISTORY.names)

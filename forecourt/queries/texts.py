@@ -102,10 +102,16 @@ def condition_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def condition_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The condition classifier's precision and recall for each label, on the held-out listings."""
+    documents = materialize(_documents(spark, data_dir), "documents")
+    return condition.confusion(documents, condition.fit_condition_model(documents))
+
+
 def condition_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen terms that push the classifier most strongly toward each condition."""
     documents = materialize(_documents(spark, data_dir), "documents")
-    return condition.top_terms(documents, condition.fit_condition_model(documents))
+    return condition.top_terms(condition.fit_condition_model(documents))
 
 
 def condition_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,33 @@
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import numpy as np
 import pytest
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
 from forecourt.models import condition, holdout
+from forecourt.models.condition import ClassifierSettings, ConditionModel
+from forecourt.models.naive_bayes import naive_bayes_scores
 from forecourt.operators import terms
 from forecourt.operators.relational import small_table
 from forecourt.queries import texts
 from forecourt.queries.history import CLEAN_LISTINGS_SQL
 from forecourt.queries.inputs import load, load_listings
-from forecourt.sources.scratch import materialize
-from tests.support import assert_same_rows, by_url, plan_of, rows_of, run_sql
+from forecourt.sources.scratch import checkpoint, materialize
+from tests.support import (
+    assert_same_rows,
+    by_url,
+    is_held_out,
+    plan_of,
+    read_rows,
+    rows_of,
+    run_sql,
+    settings,
+    write_folder,
+)
+
+DOCUMENTS = "url string, condition string, condition_role string, terms array<string>"
 
 
 @pytest.fixture(scope="module")
@@ -28,55 +43,120 @@ def model(documents):
     return condition.fit_condition_model(documents)
 
 
-def gain_over_commonest_label(documents, model):
-    rows = rows_of(condition.holdout_predictions(documents, model))
-    return fmean((row["predicted"] == row["condition"]) - (model.commonest == row["condition"]) for row in rows)
+@pytest.fixture(scope="module")
+def trained(documents):
+    return Counter(row.condition for row in holdout.in_role(documents, holdout.TRAIN).collect())
+
 
+@pytest.fixture(scope="module")
+def vocabulary(documents, trained):
+    return condition.number_terms(terms.fit_vocabulary(holdout.in_role(documents, holdout.TRAIN), trained.total()))
 
-def test_beats_the_commonest_label_without_running_python(documents, model):
-    assert gain_over_commonest_label(documents, model) > 0.2
+
+def test_beats_the_commonest_label_without_running_python(documents, model, trained):
+    rows, commonest = rows_of(condition.holdout_predictions(documents, model)), max(trained, key=trained.get)
+    assert fmean((row["predicted"] == row["condition"]) - (commonest == row["condition"]) for row in rows) > 0.2
     assert "Python" not in plan_of(model.predict(documents))
 
 
-def test_a_vocabulary_beyond_the_limit_is_hashed_and_still_learns(documents):
-    hashed = condition.fit_condition_model(documents, condition.ClassifierSettings(max_features=256))
-    assert isinstance(hashed.vectorizer.stages[0], HashingTF)
-    assert gain_over_commonest_label(documents, hashed) > 0.1
+def test_unseen_terms_never_change_a_prediction(documents, model):
+    unseen = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda number: F.concat(F.md5("url"), number))
+    padded = documents.withColumn("terms", F.concat("terms", unseen))
+    assert by_url(model.predict(padded), "predicted") == by_url(model.predict(documents), "predicted")
 
 
-def test_features_are_the_tfidf_weights(odd_dir, documents, model):
-    vocabulary = model.vectorizer.stages[0].vocabulary
+def test_features_are_the_tfidf_weights_also_without_broadcasting(spark, odd_dir, documents, vocabulary):
+    spelled = dict(vocabulary.select("position", "term").collect())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        vectors = condition.with_features(documents, vocabulary, len(spelled)).select("url", "features").collect()
     found = [
-        {"url": url, "term": vocabulary[index], "weight": float(weight)}
-        for url, vector in model.vectorizer.transform(documents).select("url", "_features").collect()
+        {"url": url, "term": spelled[index], "weight": float(weight)}
+        for url, vector in vectors
         for index, weight in zip(vector.indices, vector.values, strict=True)
     ]
     assert_same_rows(found, run_sql(f"SELECT url, term, weight FROM ({texts.TFIDF_WEIGHTS_SQL})", odd_dir))
 
 
+def test_the_objective_is_close_to_that_of_a_much_longer_fit(documents, vocabulary, model):
+    vectors = condition.with_features(holdout.in_role(documents, holdout.TRAIN), vocabulary, vocabulary.count())
+    vectors = checkpoint(vectors.withColumn("label", (F.col("condition") == "Fair").cast("double")).coalesce(1))
+    signs, matrix = map(np.array, zip(*((2 * row.label - 1, row.features.toArray()) for row in vectors.collect())))
+
+    def objective(slopes, intercept):
+        return np.maximum(1 - signs * (matrix @ slopes + intercept), 0).mean() + 1e-4 / 2 * slopes @ slopes
+
+    own = model.terms.select("term", F.inline("machines")).where("label = 'Fair'").orderBy("term").collect()
+    longer = LinearSVC(regParam=1e-4, tol=1e-9, maxIter=600, standardization=False).fit(vectors)
+    best = objective(longer.coefficients.toArray(), longer.intercept)
+    assert objective(np.array([row.slope for row in own]), own[0].intercept) < 1.05 * best
+
+
+def test_confusion_counts_the_held_out_predictions(spark, odd_dir, documents, model, trained):
+    rows = rows_of(condition.holdout_predictions(documents, model))
+    stated, predicted = (Counter(row[name] for row in rows) for name in ("condition", "predicted"))
+    correct = Counter(row["condition"] for row in rows if row["condition"] == row["predicted"])
+    assert sorted(texts.condition_confusion(spark, odd_dir).collect()) == [
+        (label, trained[label], stated[label], predicted[label], correct[label])
+        + tuple(correct[label] / among[label] if among[label] else None for among in (predicted, stated))
+        for label in sorted(trained + stated)
+    ]
+
+
+def test_a_saved_model_predicts_the_same(spark, documents, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded = ConditionModel.load(spark, str(tmp_path))
+    assert by_url(loaded.predict(documents), "predicted") == by_url(model.predict(documents), "predicted")
+
+
+def test_the_bound_on_training_rows_goes_by_url(spark):
+    kinds = [("Good", "shiny"), ("Fair", "rusty")] * 200
+    rows = [(str(number), label, holdout.TRAIN, [f"own{number}", hint]) for number, (label, hint) in enumerate(kinds)]
+    many = small_table(spark, rows, DOCUMENTS)
+    bounded = condition.fit_condition_model(many, ClassifierSettings(max_training_rows=30, max_iterations=10))
+    chosen = {row.terms[0] for row in many.orderBy(F.xxhash64("url")).limit(30).collect()}
+    assert {row.term for row in bounded.terms.collect()} == chosen | {"shiny", "rusty"}
+    assert all(row.predicted == row.condition for row in bounded.predict(many).collect())
+
+
+def test_naive_bayes_takes_any_number_of_garbled_labels(spark):
+    rows = [(str(number), f"garbled {number}", holdout.TRAIN, ["car", f"own{number}"]) for number in range(1_500)]
+    scores = naive_bayes_scores(small_table(spark, [*rows, ("new", None, holdout.PREDICT, ["own7"])], DOCUMENTS))
+    ranked = scores.orderBy(F.desc("probability")).collect()
+    assert len(ranked) == 1_500 and ranked[0].label == "garbled 7"
+
+
 def test_held_out_labels_and_row_order_influence_nothing(spark, odd_dir, documents):
     hidden = F.when(F.col("condition_role") == holdout.TEST, "Secret").otherwise(F.col("condition"))
     blind = condition.fit_condition_model(documents.withColumn("condition", hidden).repartition(5))
     assert_same_rows(texts.condition_model_holdout(spark, odd_dir), condition.holdout_predictions(documents, blind))
 
 
-def test_top_terms_are_the_largest_coefficients(documents, model):
-    found = defaultdict(list)
-    for row in condition.top_terms(documents, model, count=5).orderBy("rank").collect():
-        found[row.condition].append((row.term, row.weight))
-    for label, machine in model.machines.items():
-        weights = Counter(dict(zip(model.vectorizer.stages[0].vocabulary, machine.coefficients, strict=True)))
-        assert found[label] == [(term, pytest.approx(weight)) for term, weight in weights.most_common(5)]
+def test_top_terms_are_the_largest_coefficients(spark, odd_dir, model):
+    found, slopes = defaultdict(list), defaultdict(list)
+    for row in texts.condition_top_terms(spark, odd_dir).orderBy("rank").collect():
+        found[row.condition].append((-row.weight, row.term, row.listings))
+    for row in model.terms.select("term", "df", F.inline("machines")).where("slope > 0").collect():
+        slopes[row.label].append((-row.slope, row.term, row.df))
+    assert found == {label: sorted(own)[:15] for label, own in slopes.items()}
 
 
-def test_imputation_fills_only_the_gaps(spark, data_dir):
-    stated = {row["url"]: row["condition"] for row in run_sql(CLEAN_LISTINGS_SQL, data_dir)}
-    found = by_url(texts.impute_condition(spark, data_dir))
+def test_imputation_fills_only_the_gaps_and_beats_the_commonest_label(spark, data_dir, tmp_path):
+    truth = {row["url"]: row["condition"] for row in run_sql(CLEAN_LISTINGS_SQL, data_dir)}
+    hidden = [
+        row | {"condition": None} if is_held_out(row["url"]) and row["condition"] != "New" else row
+        for row in read_rows(data_dir, "prep_history")
+    ]
+    folder = write_folder(tmp_path, prep_history=hidden, stop_words=read_rows(data_dir, "stop_words"))
+    stated = {row["url"]: row["condition"] for row in run_sql(CLEAN_LISTINGS_SQL, folder)}
+    found = by_url(texts.impute_condition(spark, folder))
     assert {url: row["stated_condition"] for url, row in found.items()} == stated
     assert all(row["condition"] == stated[url] for url, row in found.items() if stated[url] is not None)
     guessed = [row for url, row in found.items() if stated[url] is None]
     assert {row["condition_estimated"] for row in guessed} == {"Estimated"}
     assert {"Excellent", "Good", "Fair"} <= {row["condition"] for row in guessed} <= set(stated.values()) - {None}
+    commonest = Counter(filter(None, stated.values())).most_common(1)[0][0]
+    known = [(row["condition"], truth[row["url"]]) for row in guessed if truth[row["url"]] is not None]
+    assert fmean((guess == label) - (commonest == label) for guess, label in known) > 0.2
 
 
 @pytest.mark.parametrize(
@@ -92,7 +172,7 @@ def test_imputation_fills_only_the_gaps(spark, data_dir):
 def test_too_little_to_learn_from(spark, training, answers):
     rows = [(str(number), label, holdout.TRAIN, words) for number, (label, words) in enumerate(training)]
     rows += [("empty", None, holdout.PREDICT, []), ("unseen", None, holdout.PREDICT, ["gleaming"])]
-    documents = small_table(spark, rows, "url string, condition string, condition_role string, terms array<string>")
+    documents = small_table(spark, rows, DOCUMENTS)
     filled = by_url(condition.impute_condition(documents, condition.fit_condition_model(documents)), "condition")
     assert filled["empty"] == filled["unseen"] and filled["empty"] in answers
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.models import price_index
 from forecourt.models.depreciation import depreciation_fit
 from forecourt.models.price_index import regional_price_index
 from forecourt.models.segments import market_segments
@@ -46,6 +47,15 @@ def test_regional_price_index_with_constant_factors(spark):
     assert_same_rows(regional_price_index(frame(spark, "finished_history", rows)), ridge_index(rows))
 
 
+def test_regional_price_index_with_more_levels_than_the_small_system_holds(spark, monkeypatch):
+    monkeypatch.setattr(price_index, "DENSE_LEVELS", 4)
+    rows = [listing(str(n), price=2_000 + 97 * n, location=f"town {n % 3}", year=1990 + n % 2) for n in range(40)]
+    # Deliberately garbled conditions and title statuses.
+    rows += [listing(f"odd {n}", price=900 * (n + 2), condition=f"Goodair {n}") for n in range(8)]
+    rows.append(listing("both", condition="Fairair", title_status="Cleansub"))
+    assert_same_rows(regional_price_index(frame(spark, "finished_history", rows)), ridge_index(rows))
+
+
 def trimmed_by_hand(listings: list[dict]) -> list[dict]:
     years = defaultdict(list)
     for row in listings:
