@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.config import Rules
-from forecourt.plans import curate, ingest, loading, refresh, score, upkeep
+from forecourt.plans import appraise, curate, ingest, loading, refresh, score, upkeep
 from forecourt.queries.catalog import all_queries
 from forecourt.session import build_session
 from forecourt.sources.store import Table
@@ -54,11 +54,14 @@ JOBS: dict[str, Callable] = {
     "import-finished": upkeep.import_finished_history,
     "validate": upkeep.validate_prep_history,
     "compact": upkeep.compact_finished_history,
+    "repair-places": upkeep.repair_places,
     "backfill": upkeep.backfill_finished_history,
     "upsert-current": upkeep.upsert_current_listings,
     "merge-versions": upkeep.merge_listing_versions,
     "export-csv": score.export_dashboard_csv,
     "save-model": score.save_price_model,
+    "save-appraiser": appraise.save_appraiser,
+    "appraise": appraise.appraise_ads,
     "stream-ingest": pages.incremental_ingest,
     "stream-fetch-health": pages.fetch_health,
     "stream-fetch-lag": pages.fetch_lag,
@@ -88,6 +91,7 @@ HELP = {
     "metrics": "table to which the model's held-out scores are added",
     "table": "a table that one of the jobs wrote",
     "model": "folder of the saved price model",
+    "appraiser": "folder of the saved models and mileage means",
     "output": "where to write the result",
     "runs": "ids of the runs to process (default: all)",
     "label": "name of this refresh; stages already completed under it are skipped",

@@ -45,6 +45,7 @@ class Rules:
     # Where search pages and listing pages keep their values.
     result_heading: Selector = ("h2",)
     result_link: Selector = ("a", "class", "result-title hdrlnk")
+    next_page_text: str = "next"
     attribute_group: Selector = ("p", "class", "attrgroup")
     title_in_group: Selector = ("span",)
     price_element: Selector = ("span", "class", "price")

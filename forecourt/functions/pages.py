@@ -5,6 +5,7 @@ once and gives null for a null page.
 """
 
 from collections.abc import Callable
+from urllib.parse import urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,7 +17,7 @@ from pyspark.sql.types import ArrayType, DataType
 from forecourt.config import DEFAULT_RULES, Rules
 from forecourt.functions import markup
 from forecourt.functions.markup import Page
-from forecourt.sources.schemas import PAGE_FIELDS, TEXT
+from forecourt.sources.schemas import PAGE_FIELDS, TEXT, columns, optional
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -33,13 +34,47 @@ def anchor_hrefs(html: Column) -> Column:
 
 def result_hrefs(html: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The listing urls on a search page: per result heading, the href of its first result link."""
+    return _from_page(html, _result_reader(rules), ArrayType(TEXT))
+
+
+def search_links(html: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """A struct of a search page's ``result_hrefs`` as ``results``, and the hrefs that lead to the ``next`` page."""
+    results, wanted = _result_reader(rules), rules.next_page_text
+
+    def read(page: Page) -> dict[str, list[str]]:
+        anchors = (anchor for anchor in page.find(("a",)) if page.text(anchor).strip().lower() == wanted)
+        hrefs = (page.attribute(anchor, "href") for anchor in anchors)
+        return {"results": results(page), "next": [href for href in hrefs if href is not None]}
+
+    return _from_page(html, read, columns(optional("results", ArrayType(TEXT)), optional("next", ArrayType(TEXT))))
+
+
+def _result_reader(rules: Rules) -> Callable[[Page], list[str]]:
     heading, link = rules.result_heading, rules.result_link
 
     def read(page: Page) -> list[str]:
         hrefs = (page.attribute(page.first(link, each), "href") for each in page.find(heading))
         return [href for href in hrefs if href is not None]
 
-    return _from_page(html, read, ArrayType(TEXT))
+    return read
+
+
+def resolve_hrefs(url: Column, hrefs: Column) -> Column:
+    """The distinct absolute urls that the hrefs on the page at ``url`` lead to; unresolvable ones give none."""
+
+    def resolve(base: str, href: str) -> str | None:
+        try:
+            target = urljoin(base, href)
+            return target if urlsplit(target).scheme else None
+        except ValueError:
+            return None
+
+    @F.arrow_udf(ArrayType(TEXT))
+    def resolve_all(bases: pa.Array, lists: pa.Array) -> pa.Array:
+        pages = zip(bases.to_pylist(), lists.to_pylist(), strict=True)
+        return pa.array([[resolve(base, href) for href in own] for base, own in pages], pa.list_(pa.string()))
+
+    return F.array_distinct(F.array_compact(resolve_all(url, hrefs)))
 
 
 def listing_fields(html: Column, rules: Rules = DEFAULT_RULES) -> Column:

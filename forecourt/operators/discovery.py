@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from forecourt import config
 from forecourt.config import DEFAULT_RULES, Rules
-from forecourt.functions.pages import anchor_hrefs, result_hrefs
+from forecourt.functions.pages import anchor_hrefs, resolve_hrefs, result_hrefs, search_links
 from forecourt.operators.skew import lookup_join, spread
+from forecourt.sources.scratch import materialize
 
 
 def answered(pages: DataFrame, kind: str) -> DataFrame:
@@ -86,10 +87,9 @@ def discover_listings(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def missing_pages(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Discovered ads without a good capture in their run, with ``attempts`` and ``last_status``."""
-    is_good = (F.col("status") == config.HTTP_OK) & (F.col("html") != "")
     requests = (
         pages.where(F.col("kind") == config.LISTING_PAGE)
-        .select("run_id", "url", "status", "fetched_at", "fetch_id", is_good.alias("is_good"))
+        .select("run_id", "url", "status", "fetched_at", "fetch_id", _is_good().alias("is_good"))
         .groupBy("run_id", "url")
         .agg(
             F.count("*").alias("attempts"),
@@ -104,3 +104,33 @@ def missing_pages(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .where(F.col("successes") == 0)
         .select("run_id", "url", "attempts", "last_status")
     )
+
+
+def truncated_searches(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each link from a search to its ``next_url`` of which the run has no good capture, after so many ``attempts``.
+
+    The ``captures`` that hold the link show ``urls`` distinct ads, at most ``fullest_page`` at a time, which
+    suggests how many the missed page holds.
+    """
+    link = ["run_id", "search_url", "next_url"]
+    parsed = spread(answered(pages, config.SEARCH_PAGE), "fetch_id").select(
+        "run_id", F.col("url").alias("search_url"), F.inline(F.array(search_links(F.col("html"), rules)))
+    )
+    linked = parsed.withColumn("next_url", F.explode(resolve_hrefs(F.col("search_url"), F.col("next"))))
+    linked = linked.where(F.col("next_url") != F.col("search_url"))
+    linked = materialize(linked.select(*link, F.array_distinct("results").alias("results")), "next-links")
+    captures = linked.groupBy(link).agg(F.count("*").alias("captures"), F.max(F.size("results")).alias("fullest_page"))
+    shown = linked.withColumn("url", F.explode_outer("results")).groupBy(link)
+    requests = pages.where(F.col("kind") == config.SEARCH_PAGE).groupBy("run_id", F.col("url").alias("next_url"))
+    requests = requests.agg(F.count("*").alias("attempts"), F.count_if(_is_good()).alias("successes"))
+    links = captures.join(shown.agg(F.count_distinct("url").alias("urls")), link)
+    return (
+        lookup_join(links, requests, ["run_id", "next_url"], "left", spread_by="search_url")
+        .fillna({"attempts": 0, "successes": 0})
+        .where(F.col("successes") == 0)
+        .select(*link, "captures", "urls", F.col("fullest_page").cast("long"), "attempts")
+    )
+
+
+def _is_good() -> Column:
+    return (F.col("status") == config.HTTP_OK) & (F.col("html") != "")

@@ -1,6 +1,6 @@
 """The hand-kept sheet that says where each site is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.fields import url_host
@@ -19,6 +19,28 @@ def with_place(ads: DataFrame, sheet: DataFrame) -> DataFrame:
     return lookup_join(ads.withColumn("host", url_host(F.col("url"))), places, ["host"], "left").drop("host")
 
 
+def loose_host(host: str) -> Column:
+    """A host without the differences that slip into the sheet: case, a port and outer spaces."""
+    return F.trim(F.substring_index(F.lower(host), ":", 1)).alias("loose_host")
+
+
+def with_missing_places(listings: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Fill each null ``location`` and ``state`` from the host's sheet row, or else from a loosely equal one.
+
+    Values that are there stay, and an empty cell fills nothing.
+    """
+    names = ["location", "state"]
+    cells = F.struct(*[F.nullif(name, F.lit("")).alias(name) for name in names])
+    exact = host_places(sheet).select(F.col("url_string").alias("host"), cells.alias("exact"))
+    loose = sheet.groupBy(loose_host("url_string")).agg(F.min_by(cells, "sheet_row").alias("loose"))
+    # A url without a host stands in for it, so that such rows neither match nor pile up on one key.
+    host = F.coalesce(F.nullif(url_host(F.col("url")), F.lit("")), F.concat(F.lit("/"), F.md5("url")))
+    hosted = listings.withColumn("host", host).select("*", loose_host("host"))
+    matched = lookup_join(lookup_join(hosted, exact, ["host"], "left"), loose, ["loose_host"], "left")
+    filled = {name: F.coalesce(name, F.coalesce("exact", "loose")[name]) for name in names}
+    return matched.withColumns(filled).select(listings.columns)
+
+
 def audited_places(sheet: DataFrame) -> DataFrame:
     """``host_places`` with each host's number of ``entries`` and whether they are ``conflicting``."""
     place = F.struct("location", "state")

@@ -33,6 +33,11 @@ def is_usable(rules: Rules = DEFAULT_RULES) -> Column:
     return is_tracked_model(rules) & model_year(F.col("title"), rules).isNotNull()
 
 
+def usable_ads(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``distinct_ads`` of the usable ads alone, so that the others are not shuffled."""
+    return distinct_ads(raw.where(is_usable(rules)))
+
+
 def with_attributes(ads: DataFrame, names: Iterable[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add a column for each of the named attributes of the ``features`` block."""
     return (

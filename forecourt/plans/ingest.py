@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.config import DEFAULT_RULES, Rules
 from forecourt.functions.fields import fingerprint
 from forecourt.operators import extraction
-from forecourt.operators.preparation import distinct_ads, prepare_listings
+from forecourt.operators.preparation import prepare_listings, usable_ads
 from forecourt.operators.relational import in_runs, run_ids
 from forecourt.sources import schemas
 from forecourt.sources.readers import check_stored_schema, read_table
@@ -45,7 +45,7 @@ def ingest_raw_listings(
     """Prepare listings that are already extracted, append them to the prep table, and return it."""
     ads = in_runs(read_table(spark, raw, schemas.RAW_LISTINGS), runs)
     sheet = read_table(spark, lookup, schemas.CITY_LOOKUP)
-    return append_observations(prep_table(spark, prep), prepare_listings(distinct_ads(ads), sheet, rules), ads)
+    return append_observations(prep_table(spark, prep), prepare_listings(usable_ads(ads, rules), sheet, rules), ads)
 
 
 def extract_raw_listings(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.config import DEFAULT_RULES, Rules
-from forecourt.operators import cleaning, history
+from forecourt.operators import cleaning, history, places
 from forecourt.operators.relational import in_runs
 from forecourt.sources import schemas
 from forecourt.sources.readers import read_table
@@ -75,6 +75,16 @@ def compact_finished_history(spark: SparkSession, finished: str) -> DataFrame:
     return table.read()
 
 
+def repair_places(spark: SparkSession, finished: str, lookup: str) -> DataFrame:
+    """Fill the finished table's missing places from the place sheet, and return the table.
+
+    Listings whose host was unknown when they were stored can then reach the dashboard. Every row stays.
+    """
+    table, sheet = finished_table(spark, finished), read_table(spark, lookup, schemas.CITY_LOOKUP)
+    table.replace(places.with_missing_places(read_table(spark, finished, schemas.FINISHED_HISTORY), sheet))
+    return table.read()
+
+
 def backfill_finished_history(spark: SparkSession, prep: str, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store each url as curation after every run would have, under the run that inserts it.
 

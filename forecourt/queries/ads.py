@@ -100,19 +100,22 @@ def attribute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ATTRIBUTE_COVERAGE_SQL = f"""
-    SELECT {_stripped_sql("string_split(line, ':')[1]")} AS name, count(*) AS lines,
-           count(*) FILTER (in_slot AND marked) AS parsed, count(*) FILTER (NOT in_slot) AS misplaced,
-           count(*) FILTER (in_slot AND NOT marked) AS unrecognised
-    FROM (
-        SELECT line, n % 2 = 0 AND n <= 22 AS in_slot,
-               regexp_matches(line, 'condition|cylinders|drive|fuel|transmission|title|odometer|color|size|type')
-                   AS marked
-        FROM (
-            SELECT unnest(pieces) AS line, generate_subscripts(pieces, 1) AS n
-            FROM (SELECT DISTINCT run_id, url, string_split(features, chr(10)) AS pieces FROM raw_listings)
-        )
+    WITH numbered AS (
+        SELECT run_id, url, unnest(block) AS line, generate_subscripts(block, 1) AS n
+        FROM (SELECT DISTINCT run_id, url, string_split(features, chr(10)) AS block FROM raw_listings)
+    ), marked AS (
+        SELECT run_id, url, n, count(*) OVER (PARTITION BY run_id, url, marker) AS sharing
+        FROM numbered JOIN (
+            SELECT unnest(split('condition cylinders drive fuel transmission title odometer color size type', ' '))
+        ) markers(marker) ON contains(line, marker)
+        WHERE n % 2 = 0 AND n <= 22
     )
-    WHERE contains(line, ':') GROUP BY ALL
+    SELECT {_stripped_sql("string_split(line, ':')[1]")} AS name, count(*) AS lines,
+           count(*) FILTER (sharing = 1) AS parsed, count(*) FILTER (sharing > 1) AS collided,
+           count(*) FILTER (n % 2 = 1 OR n > 22) AS misplaced, lines - parsed - collided - misplaced AS unrecognised
+    FROM numbered
+    LEFT JOIN (SELECT run_id, url, n, max(sharing) AS sharing FROM marked GROUP BY ALL) USING (run_id, url, n)
+    WHERE contains(line, ':') GROUP BY name
 """
 
 
@@ -187,7 +190,8 @@ POSTING_CALENDAR_SQL = f"""
 
 def prepare_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads for the tracked model, with year, place, attributes, clean body and mileage."""
-    return preparation.prepare_listings(_ads(spark, data_dir), load(spark, data_dir, "city_lookup"))
+    usable = preparation.usable_ads(load(spark, data_dir, "raw_listings"))
+    return preparation.prepare_listings(usable, load(spark, data_dir, "city_lookup"))
 
 
 PREPARE_LISTINGS_SQL = f"""

@@ -54,6 +54,11 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.queue_missing_pages(spark, location(data_dir, "fetched_pages"), scratch_folder(spark, "queue"))
 
 
+def truncated_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches whose next result page is linked but was never captured."""
+    return discovery.truncated_searches(load(spark, data_dir, "fetched_pages"))
+
+
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the title, price, posting time, body, attributes and headline of every captured ad."""
     return ingest.extract_raw_listings(spark, location(data_dir, "fetched_pages"), scratch_folder(spark, "raw"))

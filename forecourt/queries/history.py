@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, history
-from forecourt.operators.relational import run_ids
+from forecourt.operators.relational import first_per_key, run_ids
 from forecourt.plans import ingest, upkeep
 from forecourt.queries.ads import DOLLARS_SQL, POST_DATE_SQL, PREPARE_LISTINGS_SQL, VERDICT_SQL
-from forecourt.queries.inputs import LISTINGS_SQL, load, location
-from forecourt.reports import lifecycle, quality
+from forecourt.queries.inputs import LISTINGS_SQL, load, load_listings, location
+from forecourt.reports import drift, lifecycle, quality
 from forecourt.sources.schemas import LISTING, OBSERVATION
 from forecourt.sources.scratch import scratch_folder
 
@@ -91,17 +91,79 @@ CLEAN_LISTINGS_SQL = f"""
 
 def mileage_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model year, how many cleaned listings get an estimated mileage and how wrong it tends to be."""
-    return quality.mileage_estimate_error(cleaning.first_valid(load(spark, data_dir, "prep_history")))
+    return quality.mileage_estimate_error(load(spark, data_dir, "prep_history"))
 
 
 MILEAGE_ESTIMATE_ERROR_SQL = f"""
-    SELECT year, count(miles) AS known, count(*) - known AS estimated, sqrt(avg((miles - guess) ** 2)) AS rmse
+    SELECT year, count(miles) AS known, count(*) - known AS estimated, mean_odometer,
+           sqrt(avg((miles - guess) ** 2)) AS rmse
     FROM (
-        SELECT year, if(odometer_imputation = 'Actual Mileage', odometer, NULL) AS miles,
-               (sum(miles) OVER peers - miles) / nullif(count(miles) OVER peers - 1, 0) AS guess
-        FROM ({CLEAN_LISTINGS_SQL}) WINDOW peers AS (PARTITION BY year)
+        SELECT year, if(odometer_imputation = 'Actual Mileage', odometer::DOUBLE, NULL) AS miles, (
+            SELECT sum(o.odometer) // count(*) FROM ({PLAUSIBLE_OBSERVATIONS_SQL}) o
+            WHERE o.year = l.year AND o.url <> l.url AND o.odometer <> 0
+        ) AS guess
+        FROM ({CLEAN_LISTINGS_SQL}) l
     )
-    GROUP BY year
+    JOIN ({MEAN_ODOMETER_BY_YEAR_SQL}) USING (year) GROUP BY year, mean_odometer
+"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the cleaned listings that are not stored yet differ from the stored ones, feature by feature."""
+    stored = load_listings(spark, data_dir)
+    new = cleaning.with_hardtop(clean_listings(spark, data_dir)).join(stored.select("url"), "url", "left_anti")
+    return drift.feature_drift(stored, new)
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH sides AS (
+        SELECT *, 0 AS is_new FROM ({LISTINGS_SQL})
+        UNION ALL BY NAME
+        SELECT *, 1 AS is_new,
+               if(regexp_matches(post_text, '[Hh]ard ?top|Hard Top|RF|rf|PHRT|phrt'), 'Yes', 'No') AS hardtop_desc
+        FROM ({CLEAN_LISTINGS_SQL}) ANTI JOIN finished_history USING (url)
+    ), levels AS (
+        SELECT feature, feature IN ('price', 'year', 'odometer') AS is_number, try_cast(level AS BIGINT) AS x,
+               count(level) FILTER (is_new = 0) AS s, count(level) FILTER (is_new = 1) AS n
+        FROM (
+            SELECT is_new, price::TEXT AS price, year::TEXT AS year, hardtop_desc, title_status, state, generation,
+                   if(odometer_imputation = 'Actual Mileage', odometer::TEXT, NULL) AS odometer,
+                   if(condition_estimated = 'Actual', condition, NULL) AS condition
+            FROM sides
+        ) UNPIVOT INCLUDE NULLS (level FOR feature IN (COLUMNS(* EXCLUDE (is_new))))
+        GROUP BY feature, level
+    ), gaps AS (
+        SELECT *, if(is_number, sum(s) OVER up_to, s) / nullif(sum(s) OVER whole, 0)
+                - if(is_number, sum(n) OVER up_to, n) / nullif(sum(n) OVER whole, 0) AS gap,
+               s = 0 AND (NOT is_number OR sum(s) OVER up_to IN (0, sum(s) OVER whole)) AS is_unseen
+        FROM levels WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x)
+    )
+    SELECT feature, sum(s)::BIGINT AS stored_count, sum(n)::BIGINT AS new_count,
+           if(is_number, max(abs(gap)), sum(abs(gap)) / 2) AS distance,
+           if(count(gap) > 0, sum(n * is_unseen::INT)::BIGINT, NULL) AS unseen
+    FROM gaps GROUP BY feature, is_number
+"""
+
+
+def repair_stored_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the missing places in a copy of the finished history from the sheet, and mark the changed rows."""
+    finished, key = scratch_folder(spark, "finished"), ["run_id", "url"]
+    upkeep.import_finished_history(spark, location(data_dir, "finished_history"), finished)
+    repaired = first_per_key(upkeep.repair_places(spark, finished, location(data_dir, "city_lookup")), key, key)
+    place = F.struct("location", "state")
+    before = first_per_key(load(spark, data_dir, "finished_history"), key, key).select(*key, place.alias("before"))
+    return repaired.join(before, key).withColumn("repaired", place != F.col("before")).drop("before")
+
+
+REPAIR_STORED_PLACES_SQL = """
+    SELECT f.* EXCLUDE (host) REPLACE (
+               coalesce(f.location, nullif(c.location, '')) AS location, coalesce(f.state, nullif(c.state, '')) AS state
+           ),
+           coalesce(f.location IS NULL AND c.location <> '' OR f.state IS NULL AND c.state <> '', false) AS repaired
+    FROM (SELECT DISTINCT *, nullif(string_split(url, '/')[3], '') AS host FROM finished_history) f
+    LEFT JOIN city_lookup c
+        ON trim(string_split(lower(url_string), ':')[1], ' ') = trim(string_split(lower(host), ':')[1], ' ')
+    QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY url_string <> host, sheet_row) = 1
 """
 
 

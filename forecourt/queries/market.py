@@ -8,7 +8,7 @@ from forecourt.operators.cleaning import clean_listings
 from forecourt.queries.ads import PREPARE_LISTINGS_SQL, prepare_listings
 from forecourt.queries.history import CLEAN_LISTINGS_SQL
 from forecourt.queries.inputs import COMPLETE_LISTINGS_SQL, LISTINGS_SQL, load_complete_listings, load_listings
-from forecourt.reports import market, quality, sketches
+from forecourt.reports import market, quality, reposts, sketches
 from forecourt.sources.scratch import materialize
 
 _TRUE_MILEAGES_SQL = f"FROM ({LISTINGS_SQL}) WHERE odometer_imputation = 'Actual Mileage' AND odometer IS NOT NULL"
@@ -224,3 +224,8 @@ COMPARABLE_LISTINGS_SQL = f"""
 def same_car_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ads that offer the same car under different urls."""
     return duplicates.same_car_groups(load_listings(spark, data_dir))
+
+
+def repost_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each car's asking price from one of its urls to the next."""
+    return reposts.repost_price_changes(load_listings(spark, data_dir))

@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULT_RULES, Rules
-from forecourt.functions.attributes import is_attribute_slot
+from forecourt.functions.attributes import attribute_lines, is_attribute_slot
 from forecourt.functions.fields import contains_any, hardtop_flag, url_host
 from forecourt.functions.mileage import scale_mileage, text_mileage, text_mileage_rule
 from forecourt.functions.text import strip_space
-from forecourt.operators.cleaning import VALID, with_verdict
+from forecourt.operators import cleaning
 from forecourt.operators.discovery import planned_results
+from forecourt.operators.places import loose_host
 from forecourt.operators.preparation import is_tracked_model, parse_ads
 from forecourt.operators.relational import first_per_key
 from forecourt.operators.skew import lookup_join, spread
 from forecourt.sources.schemas import PAGE_FIELDS
+from forecourt.sources.scratch import materialize
 
 
 def ingest_funnel(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -28,8 +30,8 @@ def ingest_funnel(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .otherwise(F.col("verdict"))
     )
     parsed = parse_ads(spread(raw), rules)
-    vetted = with_verdict(parsed, rules).select("run_id", "url", verdict.alias("verdict")).distinct()
-    is_valid = F.col("verdict") == VALID
+    vetted = cleaning.with_verdict(parsed, rules).select("run_id", "url", verdict.alias("verdict")).distinct()
+    is_valid = F.col("verdict") == cleaning.VALID
     first_valid_run = F.min(F.when(is_valid, F.col("run_id"))).over(Window.partitionBy("url"))
     is_repeat = F.col("run_id") > first_valid_run
     outcome = F.when(~is_valid, F.col("verdict")).when(is_repeat, "seen_before").otherwise("kept")
@@ -53,18 +55,14 @@ def selector_health(extracted: DataFrame) -> DataFrame:
 
 def unmatched_hosts(raw: DataFrame, sheet: DataFrame) -> DataFrame:
     """The hosts that the place sheet lacks, with their ads and the row that was probably meant."""
-
-    def loosely(host: Column) -> Column:
-        return F.trim(F.substring_index(F.lower(host), ":", 1)).alias("loose_host")
-
     hosts = raw.groupBy(url_host(F.col("url")).alias("host")).agg(
         F.count_distinct("url").alias("ads"),
         F.min("run_id").alias("first_run_id"),
         F.max("run_id").alias("last_run_id"),
     )
     unmatched = hosts.join(sheet.select(F.col("url_string").alias("host")).distinct(), "host", "left_anti")
-    near = sheet.groupBy(loosely(F.col("url_string"))).agg(F.min("sheet_row").alias("near_sheet_row"))
-    loosened = unmatched.select("*", loosely(F.col("host")))
+    near = sheet.groupBy(loose_host("url_string")).agg(F.min("sheet_row").alias("near_sheet_row"))
+    loosened = unmatched.select("*", loose_host("host"))
     return lookup_join(loosened, near, ["loose_host"], "left", spread_by="host").drop("loose_host")
 
 
@@ -114,18 +112,24 @@ def mileage_text_accuracy(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 def attribute_coverage(ads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every ``name`` that sellers use in the attribute block, and what becomes of its ``lines``.
 
-    A line is ``misplaced`` if it is not where attributes are read, ``unrecognised`` if it is there
-    but holds no attribute's marker, and otherwise ``parsed``.
+    A line is ``misplaced`` if it is not where attributes are read, and ``unrecognised`` if it is there
+    but holds no attribute's marker. It has ``collided`` if another line of its ad is read under the same
+    marker, so that their values run together. Otherwise it is ``parsed``.
     """
     line, in_slot = F.col("line"), is_attribute_slot(F.col("number"), rules)
-    is_marked = contains_any(line, [marker for _, marker in rules.attribute_markers])
+    markers = [marker for _, marker in rules.attribute_markers]
+    is_marked, collides = contains_any(line, markers), F.exists("shared", lambda marker: line.contains(marker))
+    shared = F.filter(F.lit(markers), lambda marker: F.size(F.filter("read", lambda own: own.contains(marker))) > 1)
     return (
-        ads.select(F.posexplode(F.split("features", "\n")).alias("number", "line"))
+        ads.withColumn("read", attribute_lines(F.col("features"), rules))
+        .withColumn("shared", shared)
+        .select("shared", F.posexplode(F.split("features", "\n")).alias("number", "line"))
         .where(line.contains(":"))
         .groupBy(strip_space(F.substring_index(line, ":", 1)).alias("name"))
         .agg(
             F.count("*").alias("lines"),
-            F.count_if(in_slot & is_marked).alias("parsed"),
+            F.count_if(in_slot & is_marked & ~collides).alias("parsed"),
+            F.count_if(in_slot & collides).alias("collided"),
             F.count_if(~in_slot).alias("misplaced"),
             F.count_if(in_slot & ~is_marked).alias("unrecognised"),
         )
@@ -151,16 +155,22 @@ def hardtop_evidence(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def mileage_estimate_error(observations: DataFrame) -> DataFrame:
-    """Per model year, how many mileages are ``estimated`` and how far off the year's mean tends to be.
+def mileage_estimate_error(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per model year, the listings whose mileage is ``known`` or ``estimated``, and how good the estimate is.
 
-    ``rmse`` is the error of guessing each ``known`` mileage as the mean of the year's other ones.
-    That guess misses by ``n / (n - 1)`` times the distance from the mean of all, so one pass will do.
+    ``mean_odometer`` is the mean that cleaning fills in. ``rmse`` is how far it would miss each known
+    mileage, had none of that url's own readings gone into it.
     """
-    miles = F.when(F.col("odometer") != 0, F.col("odometer"))
-    known = F.count(miles)
-    return observations.groupBy("year").agg(
-        known.alias("known"),
-        (F.count("*") - known).alias("estimated"),
-        (F.stddev_pop(miles) * F.try_divide(known, known - 1)).alias("rmse"),
+    readings = cleaning.mileage_readings(observations, rules, "url").drop("run_id").distinct()
+    own = materialize(cleaning.mileage_totals(readings, "year", "url"), "mileages")
+    years = own.groupBy("year").agg(F.sum("donors").alias("all_donors"), F.sum("total_miles").alias("all_miles"))
+    miles = F.when(F.col("odometer") != 0, F.col("odometer").cast("double"))
+    guess = F.expr("(all_miles - total_miles) div nullif(all_donors - donors, 0)")
+    # At most one row per year within the year bounds is broadcast.
+    listings = cleaning.first_valid(observations, rules).join(own, ["year", "url"]).join(F.broadcast(years), "year")
+    return listings.groupBy("year").agg(
+        F.count(miles).alias("known"),
+        F.count_if(miles.isNull()).alias("estimated"),
+        F.expr("max(all_miles div nullif(all_donors, 0))").alias("mean_odometer"),
+        F.sqrt(F.avg((miles - guess) ** 2)).alias("rmse"),
     )

@@ -1,15 +1,18 @@
 """Batch jobs: what they store, and that replaying or resuming them stores the same."""
 
+from collections.abc import Iterable
 from datetime import date
 from pathlib import Path
+from statistics import fmean
 
 import pytest
 
 from forecourt import cli
 from forecourt.models.condition import ClassifierSettings
+from forecourt.models.features import FEATURES
 from forecourt.models.price import ForestSettings
-from forecourt.plans import curate, ingest, loading, refresh, upkeep
-from forecourt.queries import ads, dashboard, history
+from forecourt.plans import curate, ingest, loading, refresh, score, upkeep
+from forecourt.queries import ads, dashboard, history, texts
 from forecourt.queries.inputs import LISTINGS_SQL, location
 from forecourt.sources import files
 from forecourt.sources.schemas import DASHBOARD, MODEL_SCORE, SchemaError
@@ -23,6 +26,8 @@ from tests.support import (
     by_url,
     check,
     directory_html,
+    is_held_out,
+    listing,
     listing_html,
     observation,
     page,
@@ -67,6 +72,13 @@ def without_guesses(rows: list[dict]) -> list[dict]:
     return [{name: row[name] for name in row.keys() - {"run_id", "predicted_price"}} for row in fixed]
 
 
+def assert_prices_beat_the_mean(listings: Iterable[dict], priced: Iterable[dict]) -> None:
+    seen = [row["price"] for row in listings if not is_held_out(row["url"])]
+    pairs = [(row["price"], row["predicted_price"]) for row in priced if row["predicted_price"] is not None]
+    assert all(min(seen) <= guess <= max(seen) for _, guess in pairs)
+    assert fmean(abs(price - guess) for price, guess in pairs) < fmean(abs(price - fmean(seen)) for price, _ in pairs)
+
+
 def stop_before_commit(monkeypatch: pytest.MonkeyPatch, table: str) -> None:
     """Make the next write to a table stop once its files are written but not yet committed."""
     create_marker = files.create_marker
@@ -266,6 +278,57 @@ def test_compaction_survives_a_stop_and_changes_no_listing(spark, small_dir, tmp
     for _ in range(2):
         upkeep.compact_finished_history(spark, table.path)
         assert_same_rows(table.read(), run_sql(LISTINGS_SQL, small_dir))
+        assert spark.read.parquet(table.path).count() == table.read().count() and not table.obsolete_folders()
+
+
+def test_an_export_holds_each_url_once_after_a_stop_and_a_rerun(spark, small_dir, tmp_path, monkeypatch):
+    paths = location(small_dir, "finished_history"), location(small_dir, "link_checks"), str(tmp_path / "export")
+    urls = sorted(by_url(score.export_dashboard_csv(spark, *paths)))
+    stop_before_commit(monkeypatch, "export")
+    with pytest.raises(InterruptedError):
+        score.export_dashboard_csv(spark, *paths)
+    score.export_dashboard_csv(spark, *paths)
+    assert sorted(by_url(spark.read.csv(paths[2], header=True, multiLine=True, escape='"'))) == urls
+
+
+def test_repairing_places_fills_only_gaps_and_keeps_every_row(spark, tmp_path, monkeypatch):
+    sheet = [place(1, "North.example.org ", "Loose", "L"), place(2, "north.example.org", "", "NA"), place(3, "")]
+    urls = [ad_url(1), ad_url(2, "NORTH.example.org:80"), "no host"]
+    rows = [listing(url, location=None, state=None) for url in urls * 2] + [listing(ad_url(3), state="")]
+    data = write_folder(tmp_path / "data", finished_history=rows, city_lookup=sheet)
+    paths = str(tmp_path / "finished"), location(data, "city_lookup")
+    upkeep.import_finished_history(spark, location(data, "finished_history"), paths[0])
+    stop_before_commit(monkeypatch, "finished")
+    with pytest.raises(InterruptedError):
+        upkeep.repair_places(spark, *paths)
+    filled = [{"state": "NA"}, {"location": "Loose", "state": "L"}, {}] * 2 + [{}]
+    for _ in range(2):
+        assert_same_rows(upkeep.repair_places(spark, *paths), map(dict.__or__, rows, filled))
+
+
+def test_appraising_uses_only_what_the_histories_teach(spark, data_dir):
+    found = by_url(dashboard.appraise_new_ads(spark, data_dir))
+    prepared = [row | {"row_id": 0} for row in run_sql(ads.PREPARE_LISTINGS_SQL, data_dir)]
+    means = {row["year"]: row["mean_odometer"] for row in run_sql(history.MEAN_ODOMETER_BY_YEAR_SQL, data_dir)}
+    cleaned = run_sql(history.CLEAN_LISTINGS_SQL, data_dir, prep_history=prepared)
+    assert len(cleaned) == len(found)
+    for row in cleaned:
+        own, is_estimated = found[row["url"]], row["odometer_imputation"] == "Estimated Mileage"
+        assert all(own[name] == row[name] for name in own.keys() & row.keys() - {"odometer", "condition"})
+        assert own["odometer"] == (means.get(row["year"]) if is_estimated else row["odometer"])
+        assert own["stated_condition"] == row["condition"] in (None, own["condition"]) and own["condition"]
+        assert (own["predicted_price"] is None) == any(own[name] is None for name in FEATURES)
+    assert_prices_beat_the_mean(run_sql(dashboard.DASHBOARD_LISTINGS_SQL, data_dir), found.values())
+
+
+def test_curating_and_refreshing_with_default_settings(spark, data_dir):
+    merged = rows_of(texts.curate_history(spark, data_dir))
+    assert_same_rows(without_guesses(merged), without_guesses(run_sql(MERGED_SQL, data_dir)))
+    labels = {row["condition"] for row in run_sql(history.CLEAN_LISTINGS_SQL, data_dir)} - {None}
+    assert {row["condition"] for row in merged if row["is_new"]} <= labels
+    board = by_url(dashboard.full_refresh(spark, data_dir))
+    assert all(row.items() <= board[row["url"]].items() for row in run_sql(dashboard.DASHBOARD_LISTINGS_SQL, data_dir))
+    assert_prices_beat_the_mean(board.values(), [row for url, row in board.items() if is_held_out(url)])
 
 
 def test_backfill_can_be_continued_with_later_runs(spark, small_dir, tmp_path):

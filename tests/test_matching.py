@@ -3,6 +3,8 @@
 import random
 import re
 from collections import defaultdict
+from datetime import date
+from itertools import pairwise
 
 import pytest
 
@@ -73,3 +75,18 @@ def test_a_long_chain_and_a_dealer(spark):
     expected = groups_by_flooding(rows)
     assert {row["ads"] for row in expected} == {300, 200, 1}
     assert_same_rows(same_car_groups(frame(spark, "finished_history", rows)), expected)
+
+
+def test_repost_prices_follow_each_group_in_order(spark, odd_dir):
+    listings = {row["url"]: row for row in run_sql(LISTINGS_SQL, odd_dir)}
+    cars, expected = defaultdict(list), []
+    for row in groups_by_flooding(list(listings.values())):
+        if row["ads"] > 1:
+            cars[row["car_url"]].append(listings[row["url"]])
+    for car_url, ads in cars.items():
+        ads.sort(key=lambda ad: (ad["run_id"], ad["post_date"] or date.max, ad["url"]))
+        for number, (before, ad) in enumerate(pairwise([None, *ads]), start=1):
+            step = (before["url"], before["price"], ad["price"] - before["price"]) if before else (None,) * 3
+            own = ad["url"], car_url, number, ad["run_id"], ad["post_date"], ad["price"]
+            expected.append((*own, *step, ad["price"] - ads[0]["price"]))
+    assert sorted(market.repost_price_changes(spark, odd_dir).collect()) == sorted(expected) != []

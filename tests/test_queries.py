@@ -33,5 +33,7 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
     rows = rows_of(QUERIES[name](spark, empty_dir))
     if name == "price_model_score":
         assert [list(row.values()) for row in rows] == [[0, 0, 0, None, None, None, None]]
+    elif name == "feature_drift":
+        assert [list(row.values())[1:] for row in rows] == [[0, 0, None, None]] * 8
     else:
         assert rows == []

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators import skew
+from forecourt.operators.ranges import with_running_totals
 from forecourt.operators.relational import TooManyRowsError, collect_bounded
 from forecourt.queries import ads, crawl, dashboard, history, market
 from forecourt.queries.catalog import all_queries
@@ -33,6 +34,21 @@ def test_a_large_lookup_is_joined_evenly_and_completely(spark, lopsided, monkeyp
     assert max(sizes) < 1.5 * sum(sizes) / 8
 
 
+def test_the_large_side_of_a_salted_join_is_computed_once(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 100)
+    computed = spark.sparkContext.accumulator(0)
+    rows = lopsided.mapInArrow(lambda batches: (computed.add(len(own)) or own for own in batches), lopsided.schema)
+    with settings(spark, {BROADCAST_THRESHOLD: "-1"}):
+        assert len(rows_of(skew.lookup_join(rows, spark.range(9).toDF("key"), ["key"], "left"))) == 30_000
+    assert computed.value == 30_000
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = with_running_totals(spark.range(500).repartition(3), [F.desc("id")], total="id").collect()
+    assert dict(totals) == {number: sum(range(number, 500)) for number in range(500)}
+
+
 def test_a_small_summary_of_a_large_table_is_measured_and_broadcast(spark, lopsided):
     summary = lopsided.where("key < 10").groupBy("key").agg(F.min("url").alias("first"))
     with settings(spark, {BROADCAST_THRESHOLD: "20k"}):
@@ -100,6 +116,10 @@ def test_reports_read_only_their_columns_and_drop_repeats_before_the_shuffle(ful
     assert "post_text" not in full_plan(market.market_cube)
 
 
+def test_ads_for_other_models_are_dropped_before_the_shuffle(full_plan):
+    assert "miata" in full_plan(ads.prepare_listings).partition("Exchange hashpartitioning(run_id")[2]
+
+
 def test_the_check_log_is_not_sorted(full_plan):
     assert "SortAggregate" not in full_plan(dashboard.dashboard_listings)
 
