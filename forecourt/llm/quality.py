@@ -29,6 +29,8 @@ SLOT_BITS = 18
 # Votes by which every estimate is smoothed.
 PRIOR_VOTES = 0.5
 MAX_EM_STEPS = 1_000
+# Shares are taken as if a text had so many more features, so that a few words cannot condemn it.
+PRIOR_LENGTH = 40
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,11 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text with each row of ``votes`` is good."""
         log_odds = np.log(self.vote_rates[1] / self.vote_rates[0])[np.arange(votes.shape[1]), votes]
-        return sigmoid(log_odds.sum(axis=1) + np.log(self.shares[1] / self.shares[0]))
+        return sigmoid(log_odds.sum(axis=1) + self.prior_odds())
+
+    def prior_odds(self) -> float:
+        """The log odds that a text is good before anything is known of it. The scorer starts from them too."""
+        return float(np.log(self.shares[1] / self.shares[0]))
 
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it does not abstain."""
@@ -91,8 +97,8 @@ class QualityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1, how likely a text is good; 0 if it is null or has no word."""
-        shared = SparkSession.active().sparkContext.broadcast(self.weights)
-        return text_column(text, lambda texts: _score_texts(texts, shared.value), DoubleType())
+        shared, offset = SparkSession.active().sparkContext.broadcast(self.weights), self.label_model.prior_odds()
+        return text_column(text, lambda texts: _score_texts(texts, shared.value, offset), DoubleType())
 
 
 def fit_quality_model(docs: DataFrame, settings: QualitySettings = DEFAULT_QUALITY) -> QualityModel:
@@ -116,7 +122,7 @@ def fit_quality_model(docs: DataFrame, settings: QualitySettings = DEFAULT_QUALI
     labelled = voted.join(labels, "pattern")
     sample = training_sample(texts, labelled, settings.max_training_rows, settings.max_training_bytes)
     release(voted)
-    return QualityModel(label_model, _fit_scorer(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings))
+    return QualityModel(label_model, _fit_scorer(sample, label_model.prior_odds(), settings))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -126,9 +132,9 @@ def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = THRE
 
 
 def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Ragged feature slots of four families; a feature's value is its share of its family in the text.
+    """Ragged feature slots of three families; a feature's value is its share of its family in the text.
 
-    They are the words; whether a word and its phrase are new; the shapes of pairs of bytes; and a constant.
+    They are the words; whether a word and its phrase are new; and the shapes of pairs of bytes.
     """
     words, (data, bounds) = find_words(texts), string_bytes(texts)
     hashes, kinds = words.hashes(), byte_kinds(data)
@@ -144,19 +150,23 @@ def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         (slots(hashes), words.bounds),
         (slots(np.arange(-3, 0))[novelty], words.bounds),
         (slots(np.arange(1 << 16))[previous << 8 | shapes], bounds),
-        (slots(np.full(len(texts), -4)), np.arange(len(texts) + 1)),
     ]
 
 
-def _score_texts(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+def _divisors(bounds: np.ndarray) -> np.ndarray:
+    return np.diff(bounds) + PRIOR_LENGTH
+
+
+def _score_texts(texts: pa.Array, weights: np.ndarray, offset: float) -> np.ndarray:
     families = _features(texts)
-    logits = sum(reduce_parts(weights[slots], bounds) / np.maximum(np.diff(bounds), 1) for slots, bounds in families)
+    logits = sum(reduce_parts(weights[slots], bounds) / _divisors(bounds) for slots, bounds in families)
     has_words = np.diff(families[0][1]) > 0
-    return sigmoid(logits) * has_words
+    return sigmoid(logits + offset) * has_words
 
 
-def _fit_scorer(texts: pa.Array, labels: np.ndarray, settings: QualitySettings) -> np.ndarray:
+def _fit_scorer(sample: pa.Table, offset: float, settings: QualitySettings) -> np.ndarray:
     """Penalised logistic regression on soft labels. With no text to learn from, every score is a half."""
+    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
     weights = np.zeros(1 << SLOT_BITS)
     if not len(texts):
         return weights
@@ -165,13 +175,13 @@ def _fit_scorer(texts: pa.Array, labels: np.ndarray, settings: QualitySettings)
         for slots, bounds in _features(texts[chunk]):
             places, counts = np.unique_counts(owners(bounds) << SLOT_BITS | slots)
             text, slot = np.divmod(places, len(weights))
-            cells.append((text + chunk.start, slot, counts / np.diff(bounds)[text]))
+            cells.append((text + chunk.start, slot, counts / _divisors(bounds)[text]))
     rows, columns, values = map(np.concatenate, zip(*cells, strict=True))
     used, columns = np.unique_inverse(columns)
     fitted = np.zeros(len(used))
     optimiser = Adam({"all": fitted}, settings.learning_rate)
     for _ in range(settings.steps):
-        errors = sigmoid(np.bincount(rows, values * fitted[columns], len(texts))) - labels
+        errors = sigmoid(np.bincount(rows, values * fitted[columns], len(texts)) + offset) - labels
         optimiser.step({"all": np.bincount(columns, values * errors[rows]) / len(texts) + settings.penalty * fitted})
     weights[used] = fitted
     return weights
