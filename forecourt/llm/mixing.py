@@ -11,10 +11,11 @@ many tasks, and there may be any number of sources.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import KEY, distinct_documents, key_columns, store
+from forecourt.operators.ranges import with_running_totals
 from forecourt.operators.skew import lookup_join
 from forecourt.sources.scratch import release
 
@@ -66,8 +67,7 @@ class Mix:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: those of ``cycle`` over and over, in code point order with null last."""
-    sources = docs.select("source").distinct().withColumn("one", F.lit(1))
-    ranked = with_running_totals(sources, [F.asc_nulls_last("source")], rank="one")
+    ranked = with_running_totals(docs.select("source").distinct(), [F.asc_nulls_last("source")], rank=F.lit(1))
     return ranked.select("source", F.lit(list(cycle))[((F.col("rank") - 1) % len(cycle)).cast("int")].alias("weight"))
 
 
@@ -130,19 +130,3 @@ def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> tup
     )
     release(sources)
     return store(targets, "targets"), budget
-
-
-def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **totals: str) -> DataFrame:
-    """Add, under each keyword, the sum of the named column over all rows up to this one in ``order``.
-
-    Rows are dealt into ranges, each summed by one task; only the ranges' totals meet in one place.
-    """
-    ranged = store(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
-    sums = ranged.groupBy("range").agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})
-    within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # One row per partition is broadcast.
-    placed = ranged.join(F.broadcast(offsets), "range")
-    running = {name: F.col(name) + F.sum(column).over(within) for name, column in totals.items()}
-    return placed.withColumns(running).drop("range")

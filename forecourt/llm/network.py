@@ -13,7 +13,10 @@ Backward = Callable[[np.ndarray], tuple[Weights, np.ndarray]]
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
-    return 0.5 * np.tanh(0.5 * values) + 0.5
+    result = np.tanh(0.5 * values)
+    result += 1
+    result *= 0.5
+    return result
 
 
 def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> Weights:
@@ -33,15 +36,15 @@ def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> We
     }
 
 
-def forward(weights: Weights, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Backward]:
+def forward(weights: Weights, inputs: np.ndarray, mask: np.ndarray, learning: bool) -> tuple[np.ndarray, Backward]:
     """The logit of each sequence, and a function from the logits' gradients to all others.
 
     ``inputs`` is steps by sequences by features; ``mask`` is false at padding, which gets no attention.
-    The function returns the gradients of the weights and of the inputs.
+    The function returns the gradients of the weights and of the inputs, and works only when ``learning``.
     """
     steps = inputs.transpose(0, 2, 1)
-    rightwards, unwind_rightwards = _recur(weights, 0, steps)
-    leftwards, unwind_leftwards = _recur(weights, 1, steps[::-1])
+    rightwards, unwind_rightwards = _recur(weights, 0, steps, learning)
+    leftwards, unwind_leftwards = _recur(weights, 1, steps[::-1], learning)
     states = np.concatenate([rightwards, leftwards[::-1]], axis=1)
 
     keys = np.tanh(weights["key"] @ states)
@@ -69,7 +72,7 @@ def forward(weights: Weights, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.
     return logits, backward
 
 
-def _recur(weights: Weights, direction: int, steps: np.ndarray) -> tuple[np.ndarray, Backward]:
+def _recur(weights: Weights, direction: int, steps: np.ndarray, learning: bool) -> tuple[np.ndarray, Backward]:
     """The states of one direction's gated recurrent unit after each step, and its way back."""
     from_input, from_state, bias = (weights[name][direction] for name in ("input", "recurrent", "bias"))
     hidden = from_state.shape[1]
@@ -81,7 +84,8 @@ def _recur(weights: Weights, direction: int, steps: np.ndarray) -> tuple[np.ndar
         update, reset, memory = gates[:hidden], gates[hidden:], recalled[-hidden:]
         proposal = np.tanh(driven[-hidden:] + reset * memory)
         states[step + 1] = states[step] + update * (proposal - states[step])
-        tape.append((update, reset, memory, proposal))
+        if learning:
+            tape.append((update, reset, memory, proposal))
 
     def unwind(d_states: np.ndarray) -> tuple[Weights, np.ndarray]:
         d_driven, d_recalled = np.zeros((2, len(steps), 3 * hidden, steps.shape[2]), steps.dtype)

@@ -113,7 +113,8 @@ def _logits(weights: Weights, inputs: np.ndarray, windows: np.ndarray) -> np.nda
     logits = np.empty(len(windows))
     for start in range(0, len(windows), WINDOWS_AT_ONCE):
         steps = windows[start : start + WINDOWS_AT_ONCE].T
-        logits[start : start + WINDOWS_AT_ONCE] = forward(weights, inputs.take(steps, axis=0), steps != PADDING)[0]
+        found, _ = forward(weights, inputs.take(steps, axis=0), steps != PADDING, learning=False)
+        logits[start : start + WINDOWS_AT_ONCE] = found
     return logits
 
 
@@ -163,7 +164,7 @@ def _learn_from(
         steps = index.reshape(-1, settings.window).T
         spelling = Spelling.of(vocabulary, weights["table"])
         inputs = spelling.inputs(weights["embeddings"], evidences[label])
-        logits, backward = forward(weights, inputs[steps], steps != vocabulary.index("").as_py())
+        logits, backward = forward(weights, inputs[steps], steps != vocabulary.index("").as_py(), learning=True)
         error = sigmoid(logits) - label
         explained = (1 - 2 * settings.label_noise) * (1 - np.abs(error))
         of_weights, of_steps = backward(error * explained / (explained + settings.label_noise) / (2 * len(windows)))

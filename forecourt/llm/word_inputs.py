@@ -120,7 +120,8 @@ class Spelling:
         """Pass a ``change`` of the words' inputs on to the embeddings, in place."""
         of_characters = change[:, EMBEDDING_WIDTH : 2 * EMBEDDING_WIDTH] / self._lengths()
         np.add.at(embeddings, self.whole, change[:, :EMBEDDING_WIDTH])
-        np.add.at(embeddings, self.runs, np.repeat(of_characters, np.diff(self.bounds), axis=0))
+        for column, own in zip(embeddings.T, of_characters.T, strict=True):
+            np.add.at(column, self.runs.ravel(), np.tile(np.repeat(own, np.diff(self.bounds)), len(self.runs)))
         embeddings[UNKNOWN] = 0
 
     def _lengths(self) -> np.ndarray:

@@ -46,7 +46,7 @@ def test_probabilities_follow_the_definition(spark):
 
 def test_unseen_texts_get_their_language(spark, identifier):
     rows = labelled(range(1_000, 1_300))
-    found = by_id(identifier.identify(corpus(spark, [(number, text, "misleading") for number, text, _ in rows], SCHEMA)))
+    found = by_id(identifier.identify(corpus(spark, [(*row[:2], "misleading") for row in rows], SCHEMA)))
     assert all(found[number].lang_pred == lang and found[number].score > 0.9 for number, _, lang in rows)
     assert sum(row.rejected for row in found.values()) <= 15
 

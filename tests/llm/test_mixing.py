@@ -46,7 +46,8 @@ def test_sources_come_near_their_capped_targets(mix):
     report = mix.report().collect()
     sizes, taken = summed(report, "size"), summed(report, "taken")
     targets = plain_targets(sizes, WEIGHTS, 1.5 * sizes.total())
-    assert len(report) == len(sized_rows()) and sizes.total() == sum((row[1] or "").count("w") for row in sized_rows()) + 2
+    assert len(report) == len(sized_rows())
+    assert sizes.total() == sum((row[1] or "").count("w") for row in sized_rows()) + 2
     for row in report:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert row.taken == row.copies * row.size and 0 <= row.copies <= 2
@@ -82,4 +83,4 @@ def test_unweighted_and_empty_sources_get_nothing(spark):
     docs = corpus(spark, [(1, "a " * 100_000, "long"), (2, "b b", "unweighted"), (3, "", "empty")], SCHEMA)
     weights = small_table(spark, [("long", 1.0), ("empty", 5.0), ("absent", 2.0)], "source string, weight double")
     report = mixing.plan_mix(docs, weights, mixing.MixSettings(budget=9.0, max_epochs=3)).report().collect()
-    assert sorted((row.doc_id, row.target, row.taken) for row in report) == [(1, 300_000, 300_000), (2, 0, 0), (3, 0, 0)]
+    assert [(row.doc_id, row.target, row.taken) for row in sorted(report)] == [(1, 3e5, 3e5), (2, 0, 0), (3, 0, 0)]

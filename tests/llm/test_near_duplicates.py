@@ -55,9 +55,8 @@ def test_classes_equal_brute_force_with_small_tiles_and_salted_joins(spark, monk
     templated = [prose(2, 40) + " " + prose(seed, 20) for seed in range(10, 22)]
     swapped = [prose(4, 30) + " " + prose(5, 30), prose(5, 30) + " " + prose(4, 30)]
     texts = chain + templated + [edited(text, 3, 1) for text in templated] + swapped + [prose(3, 30)] * 20
-    expected = components(
-        range(len(texts)), (pair for pair in combinations(range(len(texts)), 2) if are_similar(*(texts[n] for n in pair)))
-    )
+    similar = [pair for pair in combinations(range(len(texts)), 2) if are_similar(*(texts[end] for end in pair))]
+    expected = components(range(len(texts)), similar)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = near_duplicate_classes(corpus(spark, enumerate(texts))).collect()
     sizes = Counter(expected.values())

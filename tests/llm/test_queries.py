@@ -59,4 +59,4 @@ def test_token_digests(spark, data_dir):
     found = by_id(queries.token_round_trip(spark, data_dir))
     for number, text in column(data_dir, "documents", "text").items():
         ids = np.array(TIKTOKEN.encode_ordinary(text), "<u4")
-        assert found[number][1:] == (len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        assert found[number][1:] == (len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())))

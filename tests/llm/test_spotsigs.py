@@ -24,7 +24,7 @@ def test_signatures_are_chains_of_content_words_after_anchors(distance):
     texts = [" ".join(words(1, 200) * 2), edited(" ".join(words(1, 200)), 2, 15), "the of a", "alone"]
     expected = [
         {
-            (word, *[later for later in own[place + 1 :] if later not in method.stop_words][distance - 1 :: distance][:3])
+            (word, *[one for one in own[place + 1 :] if one not in method.stop_words][distance - 1 :: distance][:3])
             for place, word in enumerate(own)
             if place == 0 or word in method.anchors
         }

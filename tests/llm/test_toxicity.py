@@ -34,11 +34,11 @@ def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     weights = {name: draw.normal(size=values.shape) / 2 for name, values in network.initial_weights(3, 4, draw).items()}
     inputs, mask, d_logits = draw.normal(size=(5, 2, 3)), np.arange(5)[:, None] < [5, 3], draw.normal(size=2)
-    gradients, d_inputs = network.forward(weights, inputs, mask)[1](d_logits)
+    gradients, d_inputs = network.forward(weights, inputs, mask, learning=True)[1](d_logits)
     for values, gradient in [*((weights[name], gradients[name]) for name in weights), (inputs, d_inputs)]:
-        before, step = network.forward(weights, inputs, mask)[0], 1e-7 * draw.normal(size=values.shape)
+        before, step = network.forward(weights, inputs, mask, False)[0], 1e-7 * draw.normal(size=values.shape)
         values += step
-        change = (network.forward(weights, inputs, mask)[0] - before) @ d_logits
+        change = (network.forward(weights, inputs, mask, False)[0] - before) @ d_logits
         assert change == pytest.approx((gradient * step).sum(), rel=1e-3, abs=1e-13)
 
 
@@ -58,7 +58,8 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 def test_odd_rows_and_the_ends_of_long_texts(spark, model):
     long = prose(5_000, 200) * 1_000
-    docs = [(1, None), (2, ""), (3, "?!"), (4, long), (5, long + " Blorx"), (6, prose(7, 40) + " zugxe"), (None, "blorx")]
+    docs = [(1, None), (2, ""), (3, "?!"), (4, long), (5, long + " Blorx")]
+    docs += [(6, prose(7, 40) + " zugxe"), (None, "blorx")]
     found = by_id(toxicity.toxicity_scores(corpus(spark, docs), model))
     assert [found[number].score for number in (1, 2, 3)] == [0, 0, 0]
     assert [found[number].predicted for number in (4, 5, 6, None)] == [0, 1, 1, 1]
