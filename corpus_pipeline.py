@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import bpe, near_duplicates, passages, queries, toxicity
-from forecourt.llm.corpus import store
-from forecourt.sources.scratch import release
+from forecourt.sources.scratch import scratch_folder, temporary_results
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +60,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, passing each result on as Parquet in shared storage."""
-    docs = queries.read(spark, sf_dir)
+    docs, folder = queries.read(spark, sf_dir), scratch_folder(spark, "stages")
     for name, stage in STAGES:
-        result = store(stage(spark, docs, sf_dir), name)
-        release(docs)
-        docs = result
+        with temporary_results():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
