@@ -16,6 +16,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,19 +121,28 @@ def _common_count(lexicon: DataFrame, room: int) -> int:
 
 
 def _broadcast_words(common: DataFrame) -> Broadcast:
-    """The ``word`` and ``ids`` of each number, the commonest first, and the numbers by sorted word hashes."""
-    table = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    words = pa.concat_arrays([pa.array([b""]), *table["word"].chunks])
-    ids = pa.concat_arrays([pa.array([[]], table["ids"].type), *table["ids"].chunks])
-    hashes = arrays.hash_strings(words)
-    order = np.argsort(hashes).astype(np.int32)
-    shared = {"word": words, "ids": ids, "hashes": hashes[order], "numbers": order}
-    return common.sparkSession.sparkContext.broadcast(shared)
+    """The ``word`` and ``ids`` of each number, the commonest first, as a compressed table for ``_opened``."""
+    table = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")]).select(["word", "ids"])
+    table = pa.concat_tables([pa.table([[b""], [[]]], schema=table.schema), table])
+    packed = pa.BufferOutputStream()
+    pq.write_table(table, packed, compression="zstd")
+    return common.sparkSession.sparkContext.broadcast({"packed": packed.getvalue().to_pybytes()})
+
+
+def _opened(common: Broadcast) -> dict:
+    """The common words' columns, and their ``numbers`` by sorted ``hashes``; each worker unpacks them once."""
+    shared = common.value
+    if "packed" in shared:
+        table = pq.ParquetFile(pa.BufferReader(shared.pop("packed"))).read(use_threads=False)
+        shared |= {name: table[name].combine_chunks() for name in ("word", "ids")}
+        hashes = np.concatenate([arrays.hash_strings(shared["word"][chunk]) for chunk in chunks(shared["word"])])
+        shared |= {"hashes": np.sort(hashes), "numbers": np.argsort(hashes).astype(np.int32)}
+    return shared
 
 
 def _number_words(texts: pa.Array, common: Broadcast) -> tuple[Words, np.ndarray]:
     """The words of ``texts`` and the number of each."""
-    words, table = split_texts(texts), common.value
+    words, table = split_texts(texts), _opened(common)
     hashes = arrays.hash_strings(words.vocabulary)
     numbers = np.full(len(hashes), RARE, np.int32)
     sought = np.argsort(hashes)
@@ -178,7 +188,7 @@ def _read_outlines(outlines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _reassemble(batch: pa.RecordBatch, common: Broadcast) -> Iterator[list[Array]]:
     for chunk in chunks(batch["outline"]):
         numbers, bounds = _read_outlines(batch["outline"][chunk])
-        known, rare = common.value["ids"].take(numbers), batch["rare"][chunk].flatten()
+        known, rare = _opened(common)["ids"].take(numbers), batch["rare"][chunk].flatten()
         is_rare, lengths = numbers == RARE, np.diff(arrays.list_bounds(known))
         lengths[is_rare] = np.diff(arrays.list_bounds(rare))
         from_rare = np.repeat(is_rare, lengths)
