@@ -32,10 +32,10 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
-def chunks(texts: pa.Array) -> list[slice]:
-    """Stretches of whole texts of about ``CHUNK_BYTES`` each."""
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
+    """Stretches of whole texts of about ``chunk_bytes`` each."""
     bounds = bounds_of(pc.binary_length(texts).to_numpy())
-    size = bounds[-1] / max(round(bounds[-1] / CHUNK_BYTES), 1) + 1
+    size = bounds[-1] / max(round(bounds[-1] / chunk_bytes), 1) + 1
     firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1))
     return [slice(start, end) for start, end in pairwise([*firsts.tolist(), len(texts)])]
 

@@ -10,7 +10,7 @@
 Decoding joins ids to the table of token bytes, which the vocabulary bounds and which is broadcast.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -34,6 +34,8 @@ from forecourt.sources.scratch import release
 COMMON_BYTES = 48 << 20
 # A common word's number is its place in the broadcast table. The first place stands for any rare word.
 RARE = 0
+# So many bytes of outlines stand for about a megabyte of text.
+OUTLINE_BYTES = 300_000
 
 
 def encode_documents(docs: DataFrame, ranks: Ranks, common_bytes: int = COMMON_BYTES) -> DataFrame:
@@ -42,6 +44,28 @@ def encode_documents(docs: DataFrame, ranks: Ranks, common_bytes: int = COMMON_B
     No token is special. Ids may be null or repeated, and repeated rows come out as often as they went in.
     ``common_bytes`` changes only the plan. ``docs`` is read three times.
     """
+    return _encode(docs, ranks, common_bytes, lambda ids: [ids], "ids array<int>")
+
+
+def encode_and_decode(docs: DataFrame, ranks: Ranks, common_bytes: int = COMMON_BYTES) -> DataFrame:
+    """``encode_documents``, with the bytes that the ids are ``decoded`` to, and with the ids ``packed``.
+
+    Packed ids are little-endian unsigned 32-bit integers, the layout of a token file. Decoding here, and
+    not in a step of its own, spares every task a second Python process.
+    """
+    tokens = _broadcast_tokens(docs.sparkSession, ranks)
+
+    def finish(ids: pa.ListArray) -> list[Array]:
+        packed = arrays.to_strings(ids.flatten().to_numpy().astype("<u4"), 4 * arrays.list_bounds(ids), binary=True)
+        return [ids, packed, _join_tokens(ids, tokens.value)]
+
+    return _encode(docs, ranks, common_bytes, finish, "ids array<int>, packed binary, decoded binary")
+
+
+def _encode(
+    docs: DataFrame, ranks: Ranks, common_bytes: int, finish: Callable[[pa.ListArray], list[Array]], columns: str
+) -> DataFrame:
+    """Each row's ``doc_id``, and the ``columns`` that ``finish`` makes of its ids."""
     docs = spread(docs.select("doc_id", "text"))
     lexicon = store(build_lexicon(docs, ranks), "lexicon")
     is_common = F.col("count") >= _common_count(lexicon, common_bytes)
@@ -59,8 +83,12 @@ def encode_documents(docs: DataFrame, ranks: Ranks, common_bytes: int = COMMON_B
     outlines = outlines.agg(*(F.first(name).alias(name) for name in ("doc_id", "outline")), F.count("*").alias("rows"))
     copies = F.explode(F.sequence(F.lit(1), "rows"))
     whole = outlines.join(rare_ids, KEY, "left").select("doc_id", "outline", "rare", copies)
-    schema = f"{docs.select('doc_id').schema.toDDL()}, ids array<int>"
-    return map_batches(whole, lambda batch: _reassemble(batch, common), schema)
+
+    def reassemble(batch: pa.RecordBatch) -> Iterator[list[Array]]:
+        for chunk in chunks(batch["outline"], OUTLINE_BYTES):
+            yield [batch["doc_id"][chunk], *finish(_reassemble(batch["outline"][chunk], batch["rare"][chunk], common))]
+
+    return map_batches(whole, reassemble, f"{docs.select('doc_id').schema.toDDL()}, {columns}")
 
 
 def build_lexicon(docs: DataFrame, ranks: Ranks) -> DataFrame:
@@ -85,28 +113,26 @@ def decoded_bytes(ids: Column | str, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for; null if it is null or holds a null or unknown id."""
     spark = SparkSession.active()
     limit_batches(spark)
-    by_id = {rank: token for token, rank in ranks.items()}
-    table = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary()))
+    tokens = _broadcast_tokens(spark, ranks)
 
     @F.arrow_udf("binary")
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        tokens = table.value
-        # Read as unsigned, a negative id is too large as well, and lands on the null in the last row.
-        rows = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(tokens) - 1)
-        joined = pc.binary_join(arrays.to_lists(tokens.take(rows), arrays.list_bounds(lists)), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+    def decode(lists: pa.Array) -> pa.Array:
+        return _join_tokens(lists, tokens.value)
 
-    return join_tokens(ids)
+    return decode(ids)
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the layout of a token file."""
+def _broadcast_tokens(spark: SparkSession, ranks: Ranks) -> Broadcast:
+    """The bytes of each id, and a null in a last row for all other ids."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary()))
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        return arrays.to_strings(lists.flatten().to_numpy().astype("<u4"), 4 * arrays.list_bounds(lists), binary=True)
 
-    return pack(ids)
+def _join_tokens(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    # Read as unsigned, a negative id is too large as well.
+    rows = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(tokens) - 1)
+    joined = pc.binary_join(arrays.to_lists(tokens.take(rows), arrays.list_bounds(lists)), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
 
 
 def _common_count(lexicon: DataFrame, room: int) -> int:
@@ -133,10 +159,11 @@ def _opened(common: Broadcast) -> dict:
     """The common words' columns, and their ``numbers`` by sorted ``hashes``; each worker unpacks them once."""
     shared = common.value
     if "packed" in shared:
-        table = pq.ParquetFile(pa.BufferReader(shared.pop("packed"))).read(use_threads=False)
-        shared |= {name: table[name].combine_chunks() for name in ("word", "ids")}
+        file = pq.ParquetFile(pa.BufferReader(shared.pop("packed")))
+        shared |= {name: file.read([name], use_threads=False)[name].combine_chunks() for name in ("word", "ids")}
         hashes = np.concatenate([arrays.hash_strings(shared["word"][chunk]) for chunk in chunks(shared["word"])])
         shared |= {"hashes": np.sort(hashes), "numbers": np.argsort(hashes).astype(np.int32)}
+        pa.default_memory_pool().release_unused()
     return shared
 
 
@@ -185,13 +212,13 @@ def _read_outlines(outlines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(edges, bounds)
 
 
-def _reassemble(batch: pa.RecordBatch, common: Broadcast) -> Iterator[list[Array]]:
-    for chunk in chunks(batch["outline"]):
-        numbers, bounds = _read_outlines(batch["outline"][chunk])
-        known, rare = _opened(common)["ids"].take(numbers), batch["rare"][chunk].flatten()
-        is_rare, lengths = numbers == RARE, np.diff(arrays.list_bounds(known))
-        lengths[is_rare] = np.diff(arrays.list_bounds(rare))
-        from_rare = np.repeat(is_rare, lengths)
-        ids = np.empty(len(from_rare), np.int32)
-        ids[from_rare], ids[~from_rare] = rare.flatten().to_numpy(), known.flatten().to_numpy()
-        yield [batch["doc_id"][chunk], arrays.to_lists(ids, arrays.bounds_of(lengths)[bounds])]
+def _reassemble(outlines: pa.Array, rare_ids: pa.ListArray, common: Broadcast) -> pa.ListArray:
+    """Each text's ids, from its outline and the ids of its rare words in order."""
+    numbers, bounds = _read_outlines(outlines)
+    known, rare = _opened(common)["ids"].take(numbers), rare_ids.flatten()
+    is_rare, lengths = numbers == RARE, np.diff(arrays.list_bounds(known))
+    lengths[is_rare] = np.diff(arrays.list_bounds(rare))
+    from_rare = np.repeat(is_rare, lengths)
+    ids = np.empty(len(from_rare), np.int32)
+    ids[from_rare], ids[~from_rare] = rare.flatten().to_numpy(), known.flatten().to_numpy()
+    return arrays.to_lists(ids, arrays.bounds_of(lengths)[bounds])

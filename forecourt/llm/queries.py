@@ -57,12 +57,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
-    ranks = vocabulary()
-    return bpe.encode_documents(read(spark, data_dir), ranks).select(
+    return bpe.encode_and_decode(read(spark, data_dir), vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_bytes("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

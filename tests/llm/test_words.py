@@ -33,10 +33,9 @@ def test_local_components(edges):
     assert lowest_reachable(20, ends, other_ends).tolist() == list(components(range(20), edges).values())
 
 
-def test_chunks_hold_every_text_once(monkeypatch):
-    monkeypatch.setattr(batches, "CHUNK_BYTES", 10)
+def test_chunks_hold_every_text_once():
     texts = pa.array(["", "x" * 50, "", "ab", "cdefghijk", "l", ""])
-    pieces = [texts[chunk] for chunk in batches.chunks(texts)]
+    pieces = [texts[chunk] for chunk in batches.chunks(texts, 10)]
     assert len(pieces) > 1 and pa.concat_arrays(pieces) == texts
     assert batches.chunks(texts[:0]) == []
 
