@@ -43,9 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: ``doc_id``, ``ids``, ``n_tokens``, and a digest of the text that the ids decode to."""
-    ranks = queries.vocabulary()
-    return bpe.encode_documents(docs, ranks).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(bpe.decoded_bytes("ids", ranks), 256)}
+    return bpe.encode_and_decode(docs, queries.vocabulary()).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
