@@ -1,46 +1,52 @@
-"""Banded alignment of two sequences by diagonal transitions (Ukkonen, 1985)."""
+"""Banded alignment of two sequences, one column of the band at a time as bit vectors (Myers, 1999)."""
 
 import numpy as np
 
-_UNREACHED = -(2**40)
-_COMPARISONS_AT_ONCE = 1 << 20
+# Near copies lie in a narrow band, so wider ones are tried only when it does not suffice.
+FIRST_BAND = 512
+STRIP_COLUMNS = 1_024
 
 
-def edit_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int | None:
+def edit_distance(
+    first: np.ndarray, second: np.ndarray, limit: int, band: int = FIRST_BAND, strip: int = STRIP_COLUMNS
+) -> int | None:
     """The fewest insertions, deletions and substitutions between two sequences; None if above ``limit``.
 
-    For each number of edits, it keeps how far into ``first`` every diagonal gets. The band holds only
-    the diagonals from which the end is still within the limit, so memory grows with the limit and time
-    with the square of the distance, not with the product of the lengths.
+    ``band`` and ``strip`` change only the time that it takes.
     """
-    goal = len(second) - len(first)
-    if abs(goal) > limit:
-        return None
-    reach = np.full(2 * limit + 3, _UNREACHED)
-    centre = limit + 1
-    reach[centre] = -1
-    for edits in range(limit + 1):
-        low = max(-edits, -len(first), goal - (limit - edits))
-        high = min(edits, len(second), goal + (limit - edits))
-        diagonals = np.arange(low, high + 1)
-        around = reach[centre + low - 1 : centre + high + 2]
-        ends = np.minimum(len(first), len(second) - diagonals)
-        rows = np.minimum(np.maximum(np.maximum(around[1:-1], around[2:]) + 1, around[:-2]), ends)
-        around[1:-1] = _slide(first, second, rows, diagonals, ends)
-        if reach[centre + goal] == len(first):
-            return edits
-    return None
-
-
-def _slide(first: np.ndarray, second: np.ndarray, rows: np.ndarray, shifts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Advance along each diagonal while the sequences agree, in strides that grow."""
-    moving, stride = np.flatnonzero(rows < ends), 1
-    while len(moving):
-        stride = max(min(max(4 * stride, 256 // len(moving)), _COMPARISONS_AT_ONCE // len(moving)), 1)
-        ahead = rows[moving, None] + np.arange(stride)
-        stops = first.take(ahead, mode="clip") != second.take(ahead + shifts[moving, None], mode="clip")
-        stops |= ahead >= ends[moving, None]
-        stopped = stops.any(axis=1)
-        rows[moving] += np.where(stopped, stops.argmax(axis=1), stride)
-        moving = moving[~stopped]
-    return rows
+    rows, columns = first.tolist(), second.tolist()
+    while True:
+        band = min(band, limit)
+        if abs(len(rows) - len(columns)) <= band and (distance := _within_band(rows, columns, band, strip)) <= band:
+            return distance
+        if band == limit:
+            return None
+        band *= 4
+
+
+def _within_band(rows: list[int], columns: list[int], edits: int, strip: int) -> int:
+    """The distance if it is at most ``edits``, and otherwise some greater number.
+
+    Each strip of columns sees only the rows that so few edits can reach. ``rises`` and ``falls`` mark
+    where the distance grows and shrinks down a column, starting from ``above`` at the row ``top``.
+    """
+    goal = len(columns) - len(rows)
+    slack = (edits - abs(goal)) // 2
+    top = bottom = above = rises = falls = 0
+    for start in range(0, max(len(columns), 1), strip):
+        own = columns[start : start + strip]
+        added = min(len(rows), start + len(own) - min(goal, 0) + slack) - bottom
+        dropped = max(0, start - max(goal, 0) - slack) - top
+        rises |= ((1 << added) - 1) << (bottom - top)
+        above += (rises % (1 << dropped)).bit_count() - (falls % (1 << dropped)).bit_count() + len(own)
+        rises, falls, top, bottom = rises >> dropped, falls >> dropped, top + dropped, bottom + added
+
+        everywhere, places = (1 << (bottom - top)) - 1, dict.fromkeys(own, 0)
+        for place, item in enumerate(rows[top:bottom]):
+            if item in places:
+                places[item] |= 1 << place
+        for equal in map(places.get, own):
+            free = (((equal & rises) + rises) ^ rises) | equal | falls
+            grew = (falls | everywhere ^ (free | rises)) << 1 | 1
+            rises, falls = ((rises & free) << 1 | everywhere ^ (free | grew)) & everywhere, grew & free & everywhere
+    return above + rises.bit_count() - falls.bit_count()

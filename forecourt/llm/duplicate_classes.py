@@ -31,9 +31,9 @@ from forecourt.llm.corpus import KEY, distinct_documents, key_columns, store
 from forecourt.operators.skew import lookup_join, spread
 from forecourt.sources.scratch import release
 
-# A block holds about so many documents, or fewer if they have so many items.
-BLOCK_DOCUMENTS = 256
-BLOCK_ITEMS = 500_000
+# A block holds about so many documents, or fewer, down to four, if they have so many items.
+BLOCK_DOCUMENTS = 128
+BLOCK_ITEMS = 40_000
 # Keeps rounding from rejecting a pair that lies exactly on a threshold.
 TOLERANCE = 1e-9
 
@@ -125,7 +125,7 @@ def _link_in_tiles(contents: DataFrame, roots: DataFrame, matcher: Matcher) -> D
 
     A group's heaviest class is its *core*. It gets the last blocks, which form no tiles among themselves.
     """
-    load = F.greatest(F.lit(1 / BLOCK_DOCUMENTS), F.size("items") / BLOCK_ITEMS)
+    load = F.greatest(F.lit(1 / BLOCK_DOCUMENTS), F.least(F.size("items") / BLOCK_ITEMS, F.lit(0.25)))
     loads = with_root(contents.select("node", "anchors", load.alias("load")), roots)
     classes = memberships(loads).groupBy("anchor", "root")
     groups = classes.agg(F.sum("load").alias("load"), F.count("*").alias("count")).groupBy("anchor")

@@ -35,7 +35,9 @@ def are_similar(first: str, second: str) -> bool:
 @given(st.lists(st.integers(0, 2), max_size=25), st.lists(st.integers(0, 2), max_size=25), st.integers(0, 30))
 def test_banded_alignment_equals_the_full_table(first, second, limit):
     distance = plain_distance(first, second)
-    assert edit_distance(np.array(first), np.array(second), limit) == (distance if distance <= limit else None)
+    for band, strip in [(512, 1_024), (1, 1), (3, 4)]:
+        found = edit_distance(np.array(first), np.array(second), limit, band, strip)
+        assert found == (distance if distance <= limit else None)
 
 
 def test_sketches_notice_order_and_repetition():
