@@ -4,21 +4,24 @@ Every unit is normalised to its lower-case words and hashed. Digests are grouped
 the earliest occurrence, by id and then by offset, stays, and the others are *repeats*. Adjacent repeats
 form a passage, which is cut out if it is long enough not to be a heading or a stock phrase.
 
-A passage that was pasted into the middle of a line leaves that line unique. The sentences within
-units are therefore hashed alongside them, and the whole sentences of such a passage go as well.
+A passage that was pasted into the middle of a line leaves that line unique. *Stretches* of a fixed
+number of words are therefore hashed alongside the lines. They are picked by their content, so that all
+occurrences of a passage pick the same ones (winnowing; Schleimer et al., 2003). Where a run of repeated
+stretches begins or ends, a second pass hashes every stretch, which finds the passage's edges to the word.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import list_bounds, owners, parts, string_bytes, to_lists
-from forecourt.llm.batches import Array, chunks, map_texts, whole_text
+from forecourt.llm.arrays import hash_runs, list_bounds, owners, parts, scramble, string_bytes, to_lists
+from forecourt.llm.batches import Array, chunks, map_batches, map_texts, whole_text
 from forecourt.llm.corpus import KEY, distinct_documents, key_columns, store
 from forecourt.llm.words import Words, find_words
 from forecourt.operators.skew import lookup_join, spread
@@ -28,7 +31,7 @@ from forecourt.sources.scratch import release
 LINES, PARAGRAPHS = 1, 2
 DIGEST_BYTES = 12
 
-_UNITS = "units array<struct<digest: binary, first: int, words: int>>"
+_UNITS = "units array<struct<digest: binary, first: int, words: int, is_stretch: boolean>>"
 _CUT = "struct<text: string, spans: array<struct<start: int, end: int>>>"
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 
@@ -40,9 +43,8 @@ class PassageSettings:
     unit: int = LINES
     # With 1, every repeated unit goes.
     min_words: int = 20
-    inner_sentences: bool = True
-    # Shorter sentences recur by chance. They go with a passage, but add nothing to its length.
-    min_sentence_words: int = 4
+    # Twice so many words that an earlier document holds are found wherever they stand. None: only whole units.
+    stretch_words: int | None = 25
 
 
 DEFAULT_PASSAGES = PassageSettings()
@@ -87,60 +89,111 @@ def _cut_documents(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
 def _find_repeats(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """The ``repeats`` of each document that may lose a passage, as first word and number of words; stored."""
-    keyed = spread(docs.select("doc_id", "text")).select(*key_columns(), "text")
-    hashed = store(map_texts(keyed, lambda texts: _hash_units(texts, settings), _UNITS), "units")
+    docs = docs.select("doc_id", "text")
+    keyed = spread(docs).select(*key_columns(), "text")
+    found = [_later_occurrences(map_texts(keyed, lambda texts: _hash_units(texts, settings), _UNITS))]
+    if settings.stretch_words:
+        found.append(_later_occurrences(_stretches_near_edges(docs, found[0], settings.stretch_words)))
+    later = reduce(DataFrame.unionByName, found)
+    repeats = later.groupBy(KEY).agg(F.collect_set(F.struct("first", "words")).alias("repeats"), F.sum("words"))
+    repeats = store(repeats.where(F.col("sum(words)") >= settings.min_words).select(*KEY, "repeats"), "repeats")
+    release(*found)
+    return repeats
+
+
+def _later_occurrences(hashed: DataFrame) -> DataFrame:
+    """Each of the documents' ``units`` that is a repeat, with its ``earliest`` occurrence; stored.
+
+    Stretches overlap, so they count as repeats only of those in other documents.
+    """
+    hashed = store(hashed, "units")
     units, rank = hashed.select(*KEY, F.inline("units")), F.struct(*KEY, "first")
     groups = units.groupBy("digest").agg(F.min(rank).alias("earliest"), F.count("*").alias("count"))
     shared = store(groups.where(F.col("count") > 1), "digests")
-    later = lookup_join(units, shared, ["digest"], spread_by=rank, counts=shared).where(rank != F.col("earliest"))
-    repeats = later.groupBy(KEY).agg(F.collect_set(F.struct("first", "words")).alias("repeats"), F.sum("words"))
-    repeats = store(repeats.where(F.col("sum(words)") >= settings.min_words).select(*KEY, "repeats"), "repeats")
+    is_elsewhere = F.struct(*KEY) != F.col("earliest").dropFields("first")
+    is_repeat = F.when(F.col("is_stretch"), is_elsewhere).otherwise(rank != F.col("earliest"))
+    later = lookup_join(units, shared, ["digest"], spread_by=rank, counts=shared).where(is_repeat)
+    later = store(later.drop("digest", "count").distinct(), "later")
     release(hashed, shared)
-    return repeats
+    return later
+
+
+def _stretches_near_edges(docs: DataFrame, later: DataFrame, length: int) -> DataFrame:
+    """As ``units``, all stretches near the ends of each run of repeated ones, there and where they came from."""
+    first, in_order = F.col("first"), Window.partitionBy(*KEY).orderBy("first")
+    is_inside = (first - F.lag(first).over(in_order) <= length) & (F.lead(first).over(in_order) - first <= length)
+    edges = later.where("is_stretch").withColumn("is_edge", ~is_inside.eqNullSafe(True)).where("is_edge")
+    both_sides = edges.select(F.inline(F.array(F.struct(*KEY, first), "earliest")))
+    wanted = both_sides.groupBy(KEY).agg(F.collect_set(first).alias("edges"))
+    texts = distinct_documents(docs).join(wanted, KEY).select(*KEY, "edges", whole_text("document.text").alias("text"))
+
+    def hash_nearby(batch: pa.RecordBatch) -> Iterator[list[Array]]:
+        *keys, places, own = batch.columns
+        for chunk in chunks(own):
+            yield [*(key[chunk] for key in keys), _hash_near(own[chunk], places[chunk], length)]
+
+    return map_batches(texts, hash_nearby, f"{texts.select(KEY).schema.toDDL()}, {_UNITS}")
 
 
 def _hash_units(texts: pa.Array, settings: PassageSettings) -> list[Array]:
     words, data = find_words(texts), string_bytes(texts)[0]
-    opens_unit = words.follow(data == ord("\n"), settings.unit)
-    edges = np.flatnonzero(opens_unit)
-    spans = np.column_stack([edges[:-1], edges[1:]])
-    if settings.inner_sentences:
-        is_stop = (data == ord(".")) | (data == ord("!")) | (data == ord("?"))
-        edges = np.flatnonzero(opens_unit | words.follow(is_stop[:-1] & (data[1:] <= ord(" "))))
-        sentences = np.column_stack([edges[:-1], edges[1:]])
-        spans = np.concatenate([spans, sentences[~opens_unit[sentences].all(axis=1)]])
-    firsts, ends = spans[np.argsort(spans[:, 0], kind="stable")].T
+    edges = np.flatnonzero(words.follow(data == ord("\n"), settings.unit))
+    firsts, ends = edges[:-1], edges[1:]
+    if settings.stretch_words:
+        picked = _winnow(words, settings.stretch_words)
+        firsts, ends = np.append(firsts, picked), np.append(ends, picked + settings.stretch_words)
+    order = np.argsort(firsts, kind="stable")
+    return [_as_units(words, firsts[order], ends[order], is_stretch=order >= len(edges) - 1)]
+
+
+def _winnow(words: Words, length: int) -> np.ndarray:
+    """The first words of the stretches that have the lowest hash among some ``length`` consecutive ones."""
+    hashes = scramble(hash_runs(words.hashes(), length))
+    # The low half holds the place, so that a minimum tells where it lies.
+    placed = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
+    lowest = placed[length - 1 :].copy()
+    for offset in range(length - 1):
+        np.minimum(lowest, placed[offset : offset + len(lowest)], out=lowest)
+    text = owners(words.bounds)
+    picked = (lowest[text[: len(lowest)] == text[2 * length - 2 :]] & 0xFFFFFFFF).astype(np.int64)
+    return picked[np.diff(picked, prepend=-1) > 0]
+
+
+def _hash_near(texts: pa.Array, places: pa.ListArray, length: int) -> pa.ListArray:
+    """Each text's stretches that begin less than ``length`` words from one of its ``places``."""
+    words, text = find_words(texts), owners(list_bounds(places))[:, None]
+    nearby = words.bounds[text] + places.flatten().to_numpy()[:, None] + np.arange(1 - length, length)
+    firsts = np.unique(nearby[(nearby >= words.bounds[text]) & (nearby + length <= words.bounds[text + 1])])
+    return _as_units(words, firsts, firsts + length, is_stretch=np.ones(len(firsts), bool))
+
+
+def _as_units(words: Words, firsts: np.ndarray, ends: np.ndarray, is_stretch: np.ndarray) -> pa.ListArray:
+    """The runs of words from the ascending ``firsts`` up to ``ends``, digested and listed by text."""
     hashes = memoryview(words.hashes())
     places = zip(firsts.tolist(), ends.tolist(), strict=True)
     digests = [xxhash.xxh3_128_digest(hashes[first:end])[:DIGEST_BYTES] for first, end in places]
     bounds = np.searchsorted(firsts, words.bounds)
-    fields = [pa.array(digests, pa.binary()), firsts - words.bounds[owners(bounds)], ends - firsts]
-    return [to_lists(pa.StructArray.from_arrays(fields, ["digest", "first", "words"]), bounds)]
+    fields = [pa.array(digests, pa.binary()), firsts - words.bounds[owners(bounds)], ends - firsts, is_stretch]
+    return to_lists(pa.StructArray.from_arrays(fields, ["digest", "first", "words", "is_stretch"]), bounds)
 
 
-def _passages(words: Words, opens_unit: np.ndarray, repeats: pa.ListArray, settings: PassageSettings) -> np.ndarray:
+def _passages(words: Words, repeats: pa.ListArray, min_words: int) -> np.ndarray:
     """The runs of repeated words that are long enough, as rows of first word and end."""
     units = repeats.flatten()
     firsts = units.field("first").to_numpy() + words.bounds[owners(list_bounds(repeats))]
     ends = firsts + units.field("words").to_numpy()
-
-    def covered(chosen: np.ndarray | slice) -> np.ndarray:
-        opened, closed = (np.bincount(edge[chosen], minlength=len(opens_unit)) for edge in (firsts, ends))
-        return np.cumsum(opened - closed) > 0
-
-    is_repeated = covered(slice(None))
+    opened, closed = (np.bincount(edge, minlength=len(words.index) + 1) for edge in (firsts, ends))
+    is_repeated = np.cumsum(opened - closed) > 0
     edges = np.union1d(np.flatnonzero(np.diff(is_repeated, prepend=False)), words.bounds)
-    runs = np.column_stack([edges[:-1], edges[1:]])[is_repeated[edges[:-1]]]
-    is_telling = (opens_unit[firsts] & opens_unit[ends]) | (ends - firsts >= settings.min_sentence_words)
-    counted = np.append(0, np.cumsum(covered(is_telling)))
-    return runs[counted[runs[:, 1]] - counted[runs[:, 0]] >= settings.min_words]
+    runs = np.column_stack([edges[:-1], edges[1:]])
+    return runs[is_repeated[edges[:-1]] & (np.diff(edges) >= min_words)]
 
 
 def _cut(texts: pa.Array, repeats: pa.ListArray, settings: PassageSettings) -> Iterator[tuple[str | None, list]]:
     """For each text, what remains (None: all) and the spans that go."""
     words, (data, bounds) = find_words(texts), string_bytes(texts)
     opens_unit = words.follow(data == ord("\n"), settings.unit)
-    passages = _passages(words, opens_unit, repeats, settings)
+    passages = _passages(words, repeats, settings.min_words)
     raw = data.tobytes()
     for text, own in enumerate(parts(passages, np.searchsorted(passages[:, 0], words.bounds))):
         done, offset, kept, spans = bounds[text], 0, [], []

@@ -24,7 +24,7 @@ def test_every_repeated_line_goes_as_by_brute_force(spark, monkeypatch):
             seen.add(unit)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         docs = corpus(spark, reversed(list(enumerate(texts))))
-        found = by_id(repeated_passages(docs, PassageSettings(min_words=1, inner_sentences=False)))
+        found = by_id(repeated_passages(docs, PassageSettings(min_words=1, stretch_words=None)))
     for number, text in enumerate(texts):
         removed = {place for span in found[number].removed_spans for place in range(*span)}
         assert found[number].text == expected[number] == "".join(c for at, c in enumerate(text) if at not in removed)
@@ -48,9 +48,31 @@ def test_passages_go_wherever_they_stand_and_stock_phrases_stay(spark):
     assert {number: row.text for number, row in found.items()} == {number: left for number, (_, left) in cases.items()}
 
 
+def test_passages_pasted_into_sentences_go_to_the_word(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 5)
+    draw = random.Random(3)
+    origin = [f"shared{number}" for number in range(2_000)]
+    texts, expected = [" ".join(origin)] * 2, [" ".join(origin), ""]
+    for number in range(60):
+        own = [f"own{number}x{place}" for place in range(draw.randrange(1, 80))]
+        start, place = draw.choice([0, 700, draw.randrange(1_800)]), draw.randrange(len(own) + 1)
+        pasted = origin[start : start + draw.choice([50, 51, 64, 200])]
+        texts.append(" ".join(own[:place] + pasted + own[place:]))
+        expected.append(" ".join(own))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = by_id(repeated_passages(corpus(spark, enumerate(texts))))
+    assert [found[number].text.strip() for number in range(len(texts))] == expected
+
+
+def test_short_quotations_within_lines_stay(spark):
+    quoted = " ".join(f"quoted{number}" for number in range(24))
+    texts = {number: f"{prose(number, 80)} before{number} {quoted} after{number}" for number in range(20)}
+    assert {number: row.text for number, row in by_id(repeated_passages(corpus(spark, texts.items()))).items()} == texts
+
+
 def test_paragraphs_match_however_they_are_wrapped(spark):
     docs = corpus(spark, [(1, "one two\nthree\n\nfour"), (2, "five\n\nOne\ntwo three\n\nthree")])
-    found = by_id(repeated_passages(docs, PassageSettings(PARAGRAPHS, min_words=1, inner_sentences=False)))
+    found = by_id(repeated_passages(docs, PassageSettings(PARAGRAPHS, min_words=1, stretch_words=None)))
     assert found[2].text == "five\n\nthree"
 
 
