@@ -1,6 +1,7 @@
 """Near-duplicate embeddings by E8 lattice hashing with probing, verified by cosine."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from forecourt.sources.scratch import release
 
 THRESHOLD = 0.95
 BLOCK_VECTORS = 512
+# The cells of all tables far outweigh their vectors, so only so many tables are on disk at a time.
+TABLES_PER_PASS = 4
 
 
 def embedding_duplicates(
@@ -43,7 +46,10 @@ def embedding_duplicates(
     do vectors of different lengths. Repeated rows are copies like any other. Null ids never name a
     component that has another id.
     """
-    given = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    given = vectors.select("vec_id", "embedding")
+    # Single precision is widened only within tasks, which halves what is stored and shuffled.
+    if dict(given.dtypes)["embedding"] != "array<float>":
+        given = given.withColumn("embedding", F.col("embedding").cast("array<double>"))
     rows = map_batches(given, _identify, f"{given.schema.toDDL()}, node binary")
     rows = store(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
     usable = rows.where(F.col("node").isNotNull())
@@ -76,13 +82,13 @@ def _identify(batch: pa.RecordBatch) -> Iterator[list[Array]]:
 
 def _scaled(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Equally long vectors as rows, each scaled by a power of two so that squares stay in range; and their norms."""
-    matrix = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _find_links(nodes: DataFrame, threshold: float, method: LatticeHash) -> DataFrame:
-    """Per ``node`` and tile, the number of its ``links`` there and the lowest ``peer`` they reach; stored."""
+def _anchors_in(nodes: DataFrame, method: LatticeHash, tables: slice) -> DataFrame:
+    """The ``anchors`` that some of the tables give each ``node``; stored."""
 
     def locate(batch: pa.RecordBatch) -> Iterator[list[Array]]:
         lengths = np.diff(list_bounds(batch["embedding"]))
@@ -91,12 +97,23 @@ def _find_links(nodes: DataFrame, threshold: float, method: LatticeHash) -> Data
             for start in range(0, len(alike), BLOCK_VECTORS):
                 block = alike.slice(start, BLOCK_VECTORS)
                 matrix, norms = _scaled(block["embedding"])
-                cells = method.cells(matrix / norms[:, None])
+                cells = method.cells(matrix / norms[:, None], tables)
                 yield [block["node"], to_lists(cells.ravel(), np.arange(len(block) + 1) * cells[0].size)]
 
     located = store(map_batches(nodes.select("node", "embedding"), locate, "node binary, cells array<long>"), "cells")
     entries = located.select("node", F.posexplode("cells").alias("place", "bucket"))
     anchors = find_anchors(entries.withColumn("is_home", F.col("place") % (1 + method.probes) == 0))
+    release(located)
+    return anchors
+
+
+def _find_links(nodes: DataFrame, threshold: float, method: LatticeHash) -> DataFrame:
+    """Per ``node`` and tile, the number of its ``links`` there and the lowest ``peer`` they reach; stored."""
+    starts = range(0, method.tables, TABLES_PER_PASS)
+    passes = [_anchors_in(nodes, method, slice(start, start + TABLES_PER_PASS)) for start in starts]
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("anchors")))).alias("anchors")
+    anchors = store(reduce(DataFrame.union, passes).groupBy("node").agg(merged), "anchors")
+    release(*passes)
 
     sizes = store(memberships(anchors).groupBy("anchor").count(), "groups")
     contents = anchors.join(nodes.select("node", "embedding", F.col("count").alias("copies")), "node")
@@ -107,7 +124,7 @@ def _find_links(nodes: DataFrame, threshold: float, method: LatticeHash) -> Data
         lambda tile: _compare(tile, threshold), "node binary, links long, peer binary"
     )
     links = store(links, "links")
-    release(located, anchors, sizes)
+    release(anchors, sizes)
     return links
 
 

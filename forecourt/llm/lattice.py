@@ -61,11 +61,12 @@ class LatticeHash:
                 return method
             method = replace(method, lattices=method.lattices + 1)
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """For each unit vector and table, the hash of its own cell and then of those that it probes."""
-        random = np.random.default_rng([self.seed, units.shape[1]])
+    def cells(self, units: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
+        """For each unit vector and each of the ``tables``, the hash of its own cell and of those that it probes."""
         found = []
-        for salt in random.integers(2**63, size=self.tables, dtype=np.uint64):
+        for table in range(self.tables)[tables]:
+            random = np.random.default_rng([self.seed, units.shape[1], table])
+            salt = random.integers(2**63, dtype=np.uint64)
             projection = random.normal(size=(units.shape[1], 8 * self.lattices)) / self.cell_width
             found.append(self._visited(units @ projection + random.uniform(0, 2, 8 * self.lattices)) + salt)
         return np.stack(found, axis=1)

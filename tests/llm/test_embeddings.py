@@ -43,6 +43,19 @@ def test_links_equal_brute_force_across_many_tiles(spark, monkeypatch):
     assert sorted(map(tuple, found)) == [(own, linked[own].sum() - 1, root, own == root) for own, root in roots.items()]
 
 
+def test_tables_give_the_same_cells_in_any_pass():
+    vectors, method = units(np.random.default_rng(3).normal(size=(50, 16))), LatticeHash()
+    assert np.array_equal(method.cells(vectors, slice(4, 8)), method.cells(vectors)[:, 4:8])
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    pair = np.array([[1.0, 0.0], [0.95, 0.31]], np.float32).astype(float)
+    cosine = units(pair)[0] @ units(pair)[1]
+    vectors = corpus(spark, enumerate(pair.tolist()), "vec_id long, embedding array<float>")
+    for margin, links in ((-1e-12, 1), (1e-12, 0)):
+        assert {row.n_links for row in embeddings.embedding_duplicates(vectors, cosine + margin).collect()} == {links}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e-200, 2e-200]), (21, [1e200, 2e200]), (22, [-1.0, -2.0])]

@@ -4,12 +4,14 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from forecourt.llm import queries
 from tests.llm.support import by_id
 from tests.llm.test_bpe import TIKTOKEN
+from tests.llm.test_embeddings import units
 
 ALL_QUERIES = [
     queries.toxicity_scores,
@@ -55,6 +57,16 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert len(found) == len(languages) and np.mean([row.rejected for row in found]) < 0.05
 
 
+def test_embedding_links_near_the_threshold_against_all_pairs(spark, data_dir, tmp_path):
+    sample = units(np.array(list(column(data_dir, "embeddings", "embedding").values())))
+    noisy = sample + 0.32 * units(np.random.default_rng(0).normal(size=sample.shape))
+    matrix = units(np.concatenate([sample, noisy]))
+    pq.write_table(pa.table({"vec_id": range(len(matrix)), "embedding": list(matrix)}), tmp_path / "embeddings.parquet")
+    links = np.array([row.n_links for row in sorted(queries.embedding_duplicates(spark, str(tmp_path)).collect())])
+    expected = (matrix @ matrix.T >= 0.95).sum(axis=1) - 1
+    assert (links <= expected).all() and links.sum() >= 0.97 * expected.sum() > 0
+
+
 def test_token_digests(spark, data_dir):
     found = by_id(queries.token_round_trip(spark, data_dir))
     for number, text in column(data_dir, "documents", "text").items():
