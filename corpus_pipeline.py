@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import bpe, near_duplicates, passages, queries, toxicity
+from forecourt.sources.files import remove_own_folder
 from forecourt.sources.scratch import scratch_folder, temporary_results
 
 
@@ -58,10 +59,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, passing each result on as Parquet in shared storage."""
-    docs, folder = queries.read(spark, sf_dir), scratch_folder(spark, "stages")
+    """Apply all stages to the folder's documents, passing each result on as Parquet in shared storage.
+
+    A stage's result is freed once the next one is written, so at most two are stored at a time.
+    """
+    docs, previous = queries.read(spark, sf_dir), None
     for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
         with temporary_results():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/rows")
+        if previous:
+            remove_own_folder(spark, previous)
+        docs, previous = spark.read.parquet(f"{folder}/rows"), folder
     return docs
