@@ -76,6 +76,11 @@ def test_paragraphs_match_however_they_are_wrapped(spark):
     assert found[2].text == "five\n\nthree"
 
 
+def test_a_table_without_any_word_is_unchanged(spark):
+    texts = {1: None, 2: "", 3: "?!\n", 4: "?!\n"}
+    assert {number: row.text for number, row in by_id(repeated_passages(corpus(spark, texts.items()))).items()} == texts
+
+
 def test_odd_rows(spark):
     long, tied = prose(3, 100_000), prose(4, 40)
     rows = [(1, None), (2, ""), (3, "\n?!\n"), (None, f"late\n{SHARED}"), (4, SHARED), (4, SHARED), (5, SHARED)]

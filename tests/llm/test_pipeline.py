@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from forecourt.llm import queries
+from forecourt.sources import scratch
 from tests.llm.support import corpus, edited, prose
 from tests.llm.test_bpe import TIKTOKEN
 from tests.llm.test_toxicity import insulting
@@ -15,13 +16,15 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SHARED = prose(1, 60, "de")
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
     texts = {number: insulting(number) if number % 4 == 0 else prose(number, 120) for number in range(400)}
     texts |= {401: texts[1], 402: edited(texts[2], 1, 2), 3: f"{texts[3]}\n{SHARED}", 5: f"{SHARED}\n{texts[5]}"}
     documents = {"doc_id": list(texts), "text": list(texts.values()), "source": ["only"] * len(texts)}
     pq.write_table(pa.table(documents), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"doc_id": range(400), "toxic": [1, 0, 0, 0] * 100}), tmp_path / "labels.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [folder.name.split("-")[1] for folder in (tmp_path / "shared").iterdir()] == ["tokens"]
 
     copies = Counter(row.doc_id for row in found)
     passed = {row.doc_id for row in queries.toxicity_scores(spark, str(tmp_path)).collect() if not row.predicted}
