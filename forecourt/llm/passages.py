@@ -8,6 +8,7 @@ A passage that was pasted into the middle of a line leaves that line unique. *St
 number of words are therefore hashed alongside the lines. They are picked by their content, so that all
 occurrences of a passage pick the same ones (winnowing; Schleimer et al., 2003). Where a run of repeated
 stretches begins or ends, a second pass hashes every stretch, which finds the passage's edges to the word.
+Only where passages of different origins overlap may less than a stretch remain at an edge.
 """
 
 from collections.abc import Iterator
@@ -119,12 +120,14 @@ def _later_occurrences(hashed: DataFrame) -> DataFrame:
 
 
 def _stretches_near_edges(docs: DataFrame, later: DataFrame, length: int) -> DataFrame:
-    """As ``units``, all stretches near the ends of each run of repeated ones, there and where they came from."""
+    """As ``units``, all stretches just outside each run of repeated ones, there and where they came from."""
     first, in_order = F.col("first"), Window.partitionBy(*KEY).orderBy("first")
-    is_inside = (first - F.lag(first).over(in_order) <= length) & (F.lead(first).over(in_order) - first <= length)
-    edges = later.where("is_stretch").withColumn("is_edge", ~is_inside.eqNullSafe(True)).where("is_edge")
-    both_sides = edges.select(F.inline(F.array(F.struct(*KEY, first), "earliest")))
-    wanted = both_sides.groupBy(KEY).agg(F.collect_set(first).alias("edges"))
+    opens = ~(first - F.lag(first).over(in_order) <= length).eqNullSafe(True)
+    closes = ~(F.lead(first).over(in_order) - first <= length).eqNullSafe(True)
+    outwards = later.where("is_stretch").withColumn("shifts", F.array(F.when(opens, 1 - length), F.when(closes, 1)))
+    edges = outwards.withColumn("shift", F.explode("shifts")).dropna(subset="shift")
+    both_sides = edges.select("shift", F.inline(F.array(F.struct(*KEY, first), "earliest")))
+    wanted = both_sides.groupBy(KEY).agg(F.collect_set(first + F.col("shift")).alias("edges"))
     texts = distinct_documents(docs).join(wanted, KEY).select(*KEY, "edges", whole_text("document.text").alias("text"))
 
     def hash_nearby(batch: pa.RecordBatch) -> Iterator[list[Array]]:
@@ -160,9 +163,9 @@ def _winnow(words: Words, length: int) -> np.ndarray:
 
 
 def _hash_near(texts: pa.Array, places: pa.ListArray, length: int) -> pa.ListArray:
-    """Each text's stretches that begin less than ``length`` words from one of its ``places``."""
+    """The ``length - 1`` stretches from each of a text's ``places`` on, as far as they lie within it."""
     words, text = find_words(texts), owners(list_bounds(places))[:, None]
-    nearby = words.bounds[text] + places.flatten().to_numpy()[:, None] + np.arange(1 - length, length)
+    nearby = words.bounds[text] + places.flatten().to_numpy()[:, None] + np.arange(length - 1)
     firsts = np.unique(nearby[(nearby >= words.bounds[text]) & (nearby + length <= words.bounds[text + 1])])
     return _as_units(words, firsts, firsts + length, is_stretch=np.ones(len(firsts), bool))
 
