@@ -91,6 +91,36 @@ def test_the_objective_is_close_to_that_of_a_much_longer_fit(documents, vocabula
     assert objective(np.array([row.slope for row in own]), own[0].intercept) < 1.05 * best
 
 
+def test_rare_terms_stay_out_of_the_solver_and_are_fitted_as_well(spark, monkeypatch):
+    kinds = ([("Good", "shiny")] * 4 + [("Fair", "rusty")] * 4 + [("Good", "rusty"), ("Fair", "shiny")]) * 60
+    rows = [
+        (str(number), label, holdout.TRAIN, [hint] * 9 + [f"own{number}", f"pair{number // 2}"])
+        for number, (label, hint) in enumerate(kinds)
+    ]
+    many, chosen = small_table(spark, rows, DOCUMENTS), ClassifierSettings(penalty=0.04)
+    widths, fit = [], LinearSVC.fit
+    monkeypatch.setattr(LinearSVC, "fit", lambda own, rows: widths.append(rows.first().features.size) or fit(own, rows))
+
+    def objective(model):
+        machine = model.terms.select("term", "idf", F.inline("machines")).where("label = 'Fair'")
+        margin = F.sum(F.col("weight") * F.col("slope")) + F.first("intercept")
+        margins = dict(terms.tfidf_weights(many, machine).groupBy("url").agg(margin).collect())
+        slopes = np.array([row.slope for row in machine.collect()])
+        assert len(slopes) == 902
+        loss = fmean(max(0, 1 - margins[url] * (1 if label == "Fair" else -1)) for url, label, *_ in rows)
+        return loss + chosen.penalty / 2 * slopes @ slopes
+
+    apart = condition.fit_condition_model(many, chosen)
+    assert widths == [2, 2]
+    # A text on the wrong side pulls on its own term with all its weight.
+    misleading = terms.tfidf_weights(many, apart.terms).where("term = 'own8'").first()
+    full = misleading.weight / (chosen.penalty * len(rows))
+    assert {own.label: own.slope for own in misleading.machines} == pytest.approx({"Good": full, "Fair": -full})
+    monkeypatch.setattr(condition, "RARE_SLOPE", 0)
+    assert objective(apart) < 1.003 * objective(condition.fit_condition_model(many, chosen))
+    assert widths[2:] == [902, 902]
+
+
 def test_confusion_counts_the_held_out_predictions(spark, odd_dir, documents, model, trained):
     rows = rows_of(condition.holdout_predictions(documents, model))
     stated, predicted = (Counter(row[name] for row in rows) for name in ("condition", "predicted"))
