@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import skew
+from forecourt.operators import skew, terms
 from forecourt.operators.ranges import with_running_totals
 from forecourt.operators.relational import TooManyRowsError, collect_bounded
 from forecourt.queries import ads, crawl, dashboard, history, market
@@ -43,6 +43,20 @@ def test_the_large_side_of_a_salted_join_is_computed_once(spark, lopsided, monke
     assert computed.value == 30_000
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_more_terms_are_weighted_in_more_tasks(spark, monkeypatch, threshold):
+    words = F.transform(F.sequence(F.lit(1), F.lit(10)), lambda step: (F.col("id") * step % 997).cast("string"))
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    documents = spark.range(200 * tasks).select(F.col("id").cast("string").alias("url"), words.alias("terms"))
+    vocabulary = terms.fit_vocabulary(documents, 200 * tasks)
+    expected = rows_of(terms.tfidf_weights(documents, vocabulary))
+    monkeypatch.setattr(terms, "OCCURRENCES_PER_TASK", 2_000)
+    with settings(spark, {BROADCAST_THRESHOLD: threshold}):
+        found = rows_of(terms.tfidf_weights(documents, vocabulary).withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row.pop("task") for row in found).values()) < 1.5 * 2_000
+    assert_same_rows(found, expected)
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = with_running_totals(spark.range(500).repartition(3), [F.desc("id")], total="id").collect()
