@@ -36,6 +36,9 @@ COMMON_BYTES = 48 << 20
 RARE = 0
 # So many bytes of outlines stand for about a megabyte of text.
 OUTLINE_BYTES = 300_000
+# A word carries the mark of its text and position, a hash with so many values, or that of several places.
+PLACE_MARKS = 256
+SEVERAL_PLACES = -1
 
 
 def encode_documents(docs: DataFrame, ranks: Ranks, common_bytes: int = COMMON_BYTES) -> DataFrame:
@@ -68,7 +71,7 @@ def _encode(
     """Each row's ``doc_id``, and the ``columns`` that ``finish`` makes of its ids."""
     docs = spread(docs.select("doc_id", "text"))
     lexicon = store(build_lexicon(docs, ranks), "lexicon")
-    is_common = F.col("count") >= _common_count(lexicon, common_bytes)
+    is_common = _is_common(lexicon, common_bytes)
     common = _broadcast_words(lexicon.where(is_common))
     uncommon = store(lexicon.where(~is_common), "rare-words")
     release(lexicon)
@@ -92,21 +95,32 @@ def _encode(
 
 
 def build_lexicon(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """Each distinct ``word`` of the corpus, as bytes, with its ``count`` and its ``ids``."""
+    """Each distinct ``word`` of the corpus, as bytes, with its ``count`` and its ``ids``.
+
+    ``recurs`` marks words used more than once, not counting copies of a text. Places are told apart
+    by a short hash, so it can miss a word of very few places.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def count(batch: pa.RecordBatch) -> Iterator[list[Array]]:
         for chunk in chunks(batch[0]):
             words = split_texts(batch[0][chunk])
-            yield [words.vocabulary, np.bincount(words.index)]
+            hashes = batch["hash"][chunk].to_numpy()[arrays.owners(words.bounds)]
+            marks = (hashes + arrays.places_within(words.bounds)) % PLACE_MARKS
+            one_mark = np.empty(len(words.vocabulary), marks.dtype)
+            one_mark[words.index] = marks
+            one_mark[words.index[marks != one_mark[words.index]]] = SEVERAL_PLACES
+            yield [words.vocabulary, np.bincount(words.index), one_mark]
 
     def encode(batch: pa.RecordBatch) -> Iterator[list[Array]]:
         known = shared.value
         yield [*batch.columns, [encode_word(word, known) for word in batch["word"].to_numpy(zero_copy_only=False)]]
 
-    counts = map_batches(docs.select(whole_text()), count, "word binary, count long")
-    distinct = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    return map_batches(distinct, encode, "word binary, count long, ids array<int>")
+    hashed = docs.select(whole_text(), F.hash("text").alias("hash"))
+    counts = map_batches(hashed, count, "word binary, count long, mark int")
+    recurs = (F.min("mark") == SEVERAL_PLACES) | (F.min("mark") < F.max("mark"))
+    distinct = counts.groupBy("word").agg(F.sum("count").alias("count"), recurs.alias("recurs"))
+    return map_batches(distinct, encode, "word binary, count long, recurs boolean, ids array<int>")
 
 
 def decoded_bytes(ids: Column | str, ranks: Ranks) -> Column:
@@ -135,12 +149,17 @@ def _join_tokens(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     return pc.if_else(lists.is_valid(), joined, None)
 
 
+def _is_common(lexicon: DataFrame, room: int) -> Column:
+    """Whether a word is broadcast. A word used once never is, however many copies of its text there are."""
+    return F.col("recurs") & (F.col("count") >= _common_count(lexicon.where("recurs"), room))
+
+
 def _common_count(lexicon: DataFrame, room: int) -> int:
-    """The lowest count from which on all words fit into ``room`` bytes. A word used once is never common."""
+    """The lowest count from which on all words fit into ``room`` bytes."""
     size = F.octet_length("word") + 4 * F.size("ids") + 20
     # Counts keep their six highest bits, so there are fewer than two thousand steps.
     step = F.pow(2, F.greatest(F.floor(F.log2("count")) - 5, F.lit(0))).cast("long")
-    steps = lexicon.where(F.col("count") > 1).groupBy(F.col("count") - F.col("count") % step).agg(F.sum(size))
+    steps = lexicon.groupBy(F.col("count") - F.col("count") % step).agg(F.sum(size))
     steps = sorted(steps.collect(), reverse=True)
     totals = accumulate(size for _, size in steps)
     return min((count for (count, _), total in zip(steps, totals, strict=True) if total <= room), default=2**63 - 1)

@@ -49,6 +49,16 @@ def test_lexicon_holds_each_word_once(spark):
     assert sorted((row.word, row["count"]) for row in lexicon.collect()) == [(b" be", 2), (b" or", 1), (b"to", 2)]
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_copies_of_a_text_do_not_make_its_words_common(spark, monkeypatch, partitions):
+    sent, send = [], bpe._broadcast_words
+    monkeypatch.setattr(bpe, "_broadcast_words", lambda words: sent.extend(words.collect()) or send(words))
+    rows = [(1, "to be or not"), (1, "to be or not"), (2, "to be or not"), (3, "to be sure"), (4, None)]
+    found = bpe.encode_documents(corpus(spark, rows).repartition(partitions), RANKS).collect()
+    assert sorted(row.word for row in sent) == [b" be", b"to"]
+    assert sorted(found) == [(doc_id, TIKTOKEN.encode_ordinary(text or "")) for doc_id, text in rows]
+
+
 def test_unknown_ids_decode_to_null(spark):
     lists = [[RANKS[b"a"]], [], None, [None], [-1], [RANKS[b"a"], 10**6]]
     decoded = corpus(spark, [(ids,) for ids in lists], "tokens array<int>").select(bpe.decoded_bytes("tokens", RANKS))
