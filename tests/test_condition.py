@@ -121,6 +121,36 @@ def test_rare_terms_stay_out_of_the_solver_and_are_fitted_as_well(spark, monkeyp
     assert widths[2:] == [902, 902]
 
 
+def test_a_wide_vocabulary_reaches_the_solver_in_bundles_and_gives_the_joint_fit(spark, monkeypatch):
+    # Each of 4,000 equally common terms leans to one label, so those in bundles matter as much as the others.
+    random = np.random.default_rng(7)
+    held = random.integers(4_000, size=(3_000, 12))
+    signs = np.sign((held % 2 - 0.5).sum(axis=1) + random.normal(size=len(held)))
+    rows = [
+        (str(number), "Fair" if sign > 0 else "Good", holdout.TRAIN, [f"term{term}" for term in own] + [hint] * 4)
+        for number, (sign, own) in enumerate(zip(signs, held, strict=True))
+        for hint in ["rusty" if (sign > 0) == (number % 10 > 0) else "shiny"]
+    ]
+    many, chosen = small_table(spark, rows, DOCUMENTS), ClassifierSettings(penalty=0.002)
+    widths, fit = [], LinearSVC.fit
+    monkeypatch.setattr(LinearSVC, "fit", lambda own, rows: widths.append(rows.first().features.size) or fit(own, rows))
+
+    def objective(model):
+        machine = model.terms.select("term", "idf", F.inline("machines")).where("label = 'Fair'").collect()
+        machine, losses = {row.term: row for row in machine}, []
+        assert set(machine) == {term for row in rows for term in row[-1]}
+        for sign, (*_, words) in zip(signs, rows, strict=True):
+            raw, slopes = np.array([(n * machine[own].idf, machine[own].slope) for own, n in Counter(words).items()]).T
+            losses.append(max(0, 1 - sign * (raw @ slopes / np.linalg.norm(raw) + machine["rusty"].intercept)))
+        return fmean(losses) + chosen.penalty / 2 * sum(row.slope**2 for row in machine.values())
+
+    bundled = objective(condition.fit_condition_model(many, chosen))
+    assert max(widths) < 2_060
+    monkeypatch.setattr(condition, "UNBUNDLED_TERMS", 10_000)
+    assert bundled < objective(condition.fit_condition_model(many, chosen)) + chosen.tolerance
+    assert widths[-1] > 3_990
+
+
 def test_confusion_counts_the_held_out_predictions(spark, odd_dir, documents, model, trained):
     rows = rows_of(condition.holdout_predictions(documents, model))
     stated, predicted = (Counter(row[name] for row in rows) for name in ("condition", "predicted"))
