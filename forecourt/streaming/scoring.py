@@ -1,5 +1,9 @@
 """Pricing listings as they arrive, with a model that was trained once."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,11 @@ from forecourt.streaming.feed import Feed
 from forecourt.streaming.listings import first_so_far
 
 SCORES = columns(URL, RUN_ID, required("price", BIGINT), optional(PREDICTION, DOUBLE))
+# A task orders so many Arrow batches at a time, which bounds its memory.
+BATCHES_PER_SORT = 16
+
+# Mileage, which few cars share, comes last. The state is left out, as a split singles out only one of many.
+_LIKENESS = ("year", "condition", "hardtop_desc", "title_status", "odometer")
 
 
 def price_scoring(spark: SparkSession, feed: Feed, model: str, output: str) -> DataFrame:
@@ -24,6 +33,19 @@ def price_scoring(spark: SparkSession, feed: Feed, model: str, output: str) -> D
     lacks_feature = F.greatest(*[F.col(name).isNull() for name in FEATURES])
     # Filling the gaps lets one pass over a batch yield both scores and withdrawals.
     scorable = oldest.withColumn("withdrawn", lacks_feature).fillna(0, list(NUMBERS))
-    scored = PriceModel.load(spark, model).predict(scorable)
+    scored = PriceModel.load(spark, model).predict(alike_together(scorable))
     feed.drain(scored, lambda changed: table.upsert(changed, delete_where=F.col("withdrawn")))
     return table.read()
+
+
+def alike_together(listings: DataFrame) -> DataFrame:
+    """The same rows with similar cars next to each other, also on a stream, which Spark does not sort.
+
+    Such cars take the same paths through the trees, so the processor finds those nodes in its cache.
+    """
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, BATCHES_PER_SORT):
+            yield from pa.Table.from_batches(some).sort_by([(name, "ascending") for name in _LIKENESS]).to_batches()
+
+    return listings.mapInArrow(order, listings.schema.toNullable())

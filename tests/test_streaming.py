@@ -3,6 +3,7 @@
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -152,6 +153,30 @@ def test_an_older_row_replaces_or_withdraws_a_score(spark, feed, deliver, output
     assert arrive(listing("a", year=1990), listing("b", odometer=None), listing("c", run_id=6)) == {"a": (1, 2_000)}
 
 
+def test_similar_cars_are_scored_one_after_another_at_unchanged_prices(spark, feed, deliver, output, tmp_path):
+    cars = [
+        listing(str(n), year=1990 + n % 5, odometer=90_000 - n, price=2_000 + 1_000 * (n % 5) - n) for n in range(200)
+    ]
+    listed = frame(spark, "finished_history", cars)
+    model = fit_forest(listed, ForestSettings(trees=2))
+    model.save(spark, str(tmp_path / "model"))
+    deliver("finished_history", cars)
+    scores = scoring.price_scoring(spark, feed, str(tmp_path / "model"), output)
+    assert by_url(scores, "predicted_price") == by_url(model.predict(listed), "predicted_price")
+    # These prices rise with the year and then with the mileage, so they show the order of scoring.
+    per_task = [pq.ParquetFile(path).read()["price"].to_pylist() for path in Path(output).rglob("*.parquet")]
+    assert sum(map(len, per_task)) == len(cars) and all(prices == sorted(prices) for prices in per_task)
+
+
+def test_ordering_cars_in_bounded_pieces_keeps_every_row(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BATCHES_PER_SORT", 2)
+    per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    categories = [f"if(id % 3 = 0, null, 'x') AS {name}" for name in ("condition", "hardtop_desc", "title_status")]
+    cars = spark.range(2 * per_batch + 7, numPartitions=1).selectExpr("id", "-id AS year", "0 AS odometer", *categories)
+    found, given = scoring.alike_together(cars).collect(), cars.collect()
+    assert found == [*reversed(given[:-7]), *reversed(given[-7:])]
+
+
 def test_replay_delivers_every_row_once_in_several_batches(spark, data_dir, tmp_path):
     checks = load(spark, data_dir, "link_checks")
     feed, sizes = replay(checks, str(tmp_path)), []
